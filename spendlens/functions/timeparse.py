@@ -25,7 +25,7 @@ def iso_utc(c: Column | str) -> Column:
     clock = F.regexp_extract(s, ISO_TIME_PATTERN, 2)
     fraction = F.regexp_extract(s, ISO_TIME_PATTERN, 3)
     offset = F.regexp_extract(s, ISO_TIME_PATTERN, 4)
-    micros = F.substring(F.rpad(F.substring(F.concat(fraction, F.lit(".")), 2, 64), 6, "0"), 1, 6)
+    micros = F.rpad(F.substring(fraction, 2, 64), 6, "0")
     zone = F.when((offset == "") | (offset == "Z"), F.lit("+00:00")).otherwise(offset)
     canonical = F.concat_ws("", date, F.lit(" "), clock, F.lit("."), micros, zone)
     return F.when(s.rlike(ISO_TIME_PATTERN),
