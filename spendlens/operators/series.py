@@ -142,11 +142,17 @@ def add_target(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     return df.withColumn(TARGET, F.lead(COST).over(ordered_window(keys)))
 
 
-def forecasting_features(hourly: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+def forecasting_features(hourly: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, validate: bool = True) -> DataFrame:
     """Modelling table of validated series: 7 measures, 8 calendar values, 6 changes,
-    cost lag and next-hour target.  A series of n rows gives n - 2 rows."""
+    cost lag and next-hour target.  A series of n rows gives n - 2 rows.
+
+    With ``validate=False`` the previous and next rows are the neighbouring observed rows,
+    whatever their distance (for series with known gaps, such as a signal built from
+    traces with outages)."""
     w = ordered_window(keys)
-    base = validated(hourly.select(*_keys(keys), TIME, *BASE_MEASURES), keys)
+    base = hourly.select(*_keys(keys), TIME, *BASE_MEASURES)
+    if validate:
+        base = validated(base, keys)
     feats = add_target(add_changes(add_calendar(base), keys), keys)
     feats = feats.withColumn("_rn", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(series_window(keys)))
     return (feats.filter((F.col("_rn") > 1) & (F.col("_rn") < F.col("_n")))

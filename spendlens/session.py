@@ -55,3 +55,11 @@ def job_output(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 def store_location(spark: SparkSession, store: str) -> str:
     """A stable location for an append-only store (for example the prediction log)."""
     return f"{shared_root(spark)}/spendlens/stores/{store}"
+
+
+def materialize(df):
+    """Cut the lineage of a frame that several jobs reuse: a reliable checkpoint in the
+    session's checkpoint directory when one is set, else an in-memory cache."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.cache()
