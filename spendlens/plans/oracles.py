@@ -518,3 +518,258 @@ ORACLE_SQL = {
     "vm_buckets": VM_BUCKETS_SQL,
     "stream_vm_buckets": VM_BUCKETS_SQL,
 }
+
+FEATURES_SQL = VALID_ROWS + f"""
+, f AS (
+  SELECT series_id, time_bucket, cpu_mean, memory_mean_gb, disk_activity_kbps, network_activity_kbps, active_vms,
+    resource_cost_index, estimated_cost_index, {CALENDAR},
+    cpu_mean - lag(cpu_mean) OVER w AS cpu_change, memory_mean_gb - lag(memory_mean_gb) OVER w AS memory_change,
+    disk_activity_kbps - lag(disk_activity_kbps) OVER w AS disk_change,
+    network_activity_kbps - lag(network_activity_kbps) OVER w AS network_change,
+    active_vms - lag(active_vms) OVER w AS active_vms_change,
+    resource_cost_index - lag(resource_cost_index) OVER w AS resource_cost_change,
+    lag(estimated_cost_index) OVER w AS cost_lag_1,
+    lead(estimated_cost_index) OVER w AS target_next_hour_cost,
+    row_number() OVER w AS rn, count(*) OVER (PARTITION BY series_id) AS n
+  FROM valid WINDOW w AS (PARTITION BY series_id ORDER BY time_bucket)),
+features AS (SELECT * EXCLUDE (rn, n) FROM f WHERE rn > 1 AND rn < n),
+numbered AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY series_id ORDER BY time_bucket) - 1 AS INTEGER) AS position,
+         count(*) OVER (PARTITION BY series_id) AS m FROM features),
+sized AS (SELECT *, floor(CAST(m AS DOUBLE) * CAST(0.7 AS DOUBLE)) AS n_train,
+                    floor(CAST(m AS DOUBLE) * CAST(0.15 AS DOUBLE)) AS n_val FROM numbered),
+splits AS (
+  SELECT * EXCLUDE (m, n_train, n_val),
+    CASE WHEN position < n_train THEN 'train' WHEN position < n_train + n_val THEN 'validation' ELSE 'test' END AS split
+  FROM sized WHERE n_train > 0 AND n_val > 0 AND m - n_train - n_val > 0)
+"""
+
+FORECASTING_FEATURES_SQL = FEATURES_SQL + "SELECT * FROM features"
+
+CHRONOLOGICAL_SPLIT_SQL = FEATURES_SQL + """
+SELECT series_id, time_bucket, position, split, split <> 'test' AS in_refit FROM splits
+"""
+
+SPLIT_SUMMARY_SQL = FEATURES_SQL + """
+SELECT series_id, split, count(*) AS rows, min(time_bucket) AS start_time, max(time_bucket) AS end_time,
+       avg(target_next_hour_cost) AS target_mean, stddev_samp(target_next_hour_cost) AS target_std,
+       min(target_next_hour_cost) AS target_min, max(target_next_hour_cost) AS target_max
+FROM splits GROUP BY series_id, split
+"""
+
+PERSISTENCE_BACKTEST_SQL = FEATURES_SQL + """
+, e AS (SELECT series_id, split, target_next_hour_cost AS a, estimated_cost_index AS p FROM splits)
+SELECT series_id, split, count(*) AS rows, avg(abs(a - p)) AS mae, sqrt(avg((a - p) * (a - p))) AS rmse,
+       avg(a - p) AS bias,
+       CASE WHEN var_pop(a) * count(*) <> 0 THEN 1 - sum((a - p) * (a - p)) / (var_pop(a) * count(*)) END AS r2
+FROM e GROUP BY series_id, split
+"""
+
+ROLLING_MEAN_SQL = FEATURES_SQL + """
+, r AS (
+  SELECT series_id, split, target_next_hour_cost AS a,
+    CASE WHEN count(estimated_cost_index) OVER w6 = 6 THEN avg(estimated_cost_index) OVER w6 END AS p
+  FROM splits WINDOW w6 AS (PARTITION BY series_id ORDER BY time_bucket ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING))
+"""
+
+ROLLING_MEAN_BACKTEST_SQL = ROLLING_MEAN_SQL + """
+SELECT series_id, split, count(*) AS rows, avg(abs(a - p)) AS mae, sqrt(avg((a - p) * (a - p))) AS rmse,
+       avg(a - p) AS bias
+FROM r WHERE split IN ('validation', 'test') AND p IS NOT NULL GROUP BY series_id, split
+"""
+
+GENERALIZATION_GAP_SQL = ROLLING_MEAN_SQL + """
+, both_models AS (
+  SELECT series_id, 'persistence' AS model, split, abs(target_next_hour_cost - estimated_cost_index) AS e FROM splits
+  UNION ALL
+  SELECT series_id, 'rolling_mean_6' AS model, split, abs(a - p) AS e FROM r WHERE p IS NOT NULL),
+g AS (SELECT series_id, model, avg(e) FILTER (WHERE split = 'validation') AS validation_mae,
+             avg(e) FILTER (WHERE split = 'test') AS test_mae FROM both_models GROUP BY series_id, model)
+SELECT series_id, model, validation_mae, test_mae, test_mae - validation_mae AS gap,
+       CASE WHEN validation_mae <> 0 THEN (test_mae - validation_mae) / validation_mae * 100 END AS gap_pct,
+       test_mae <= validation_mae AS acceptable
+FROM g WHERE validation_mae IS NOT NULL AND test_mae IS NOT NULL
+"""
+
+ROLLING_ERROR_SQL_BODY = FEATURES_SQL + """
+, t AS (SELECT series_id, time_bucket, abs(target_next_hour_cost - estimated_cost_index) AS abs_error
+        FROM splits WHERE split = 'test'),
+re AS (
+  SELECT series_id, time_bucket, abs_error, abs_error * abs_error AS sq_error,
+    avg(abs_error) OVER w AS rolling_mae_24, sqrt(avg(abs_error * abs_error) OVER w) AS rolling_rmse_24
+  FROM t WINDOW w AS (PARTITION BY series_id ORDER BY time_bucket ROWS BETWEEN 23 PRECEDING AND CURRENT ROW))
+"""
+
+ROLLING_ERROR_SQL = ROLLING_ERROR_SQL_BODY + "SELECT * FROM re"
+
+SUSTAINED_DEGRADATION_SQL = ROLLING_ERROR_SQL_BODY + """
+, b AS (SELECT *, avg(abs_error) OVER (PARTITION BY series_id) AS reference_mae FROM re),
+b2 AS (SELECT *, CASE WHEN rolling_mae_24 > 1.2 * reference_mae THEN 1 ELSE 0 END AS breach FROM b),
+al AS (SELECT *, sum(breach) OVER (PARTITION BY series_id ORDER BY time_bucket ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) = 6
+              AS alert FROM b2)
+SELECT series_id, any_value(reference_mae) AS reference_mae, sum(breach) AS breach_count,
+       count(*) FILTER (WHERE alert) AS alert_count, min(time_bucket) FILTER (WHERE alert) AS first_alert_time,
+       arg_min(rolling_mae_24, time_bucket) FILTER (WHERE alert) AS first_alert_mae
+FROM al GROUP BY series_id
+"""
+
+LAG_ROLLING_FEATURES_SQL = VALID_ROWS + """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT series_id, time_bucket, estimated_cost_index,
+    lag(estimated_cost_index, 1) OVER w AS cost_lag_1, lag(estimated_cost_index, 2) OVER w AS cost_lag_2,
+    lag(estimated_cost_index, 3) OVER w AS cost_lag_3, lag(estimated_cost_index, 6) OVER w AS cost_lag_6,
+    lag(estimated_cost_index, 12) OVER w AS cost_lag_12, lag(estimated_cost_index, 24) OVER w AS cost_lag_24,
+    avg(estimated_cost_index) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS rolling_mean_3,
+    avg(estimated_cost_index) OVER (w ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) AS rolling_mean_6,
+    stddev_samp(estimated_cost_index) OVER (w ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) AS rolling_std_6,
+    row_number() OVER w AS rn
+  FROM valid WINDOW w AS (PARTITION BY series_id ORDER BY time_bucket)) WHERE rn > 24
+"""
+
+STANDARDIZE_SIGNALS_SQL = VALID_ROWS + "SELECT series_id, time_bucket, " + ", ".join(
+    f"CASE WHEN stddev_pop({m}) OVER s = 0 THEN 0.0 ELSE ({m} - avg({m}) OVER s) / stddev_pop({m}) OVER s END AS {m}"
+    for m in MEASURES) + " FROM valid WINDOW s AS (PARTITION BY series_id)"
+
+
+def _fin(m: str) -> str:
+    return f"CASE WHEN isfinite({m}) THEN {m} END"
+
+
+MIN_MAX_SCALED_SIGNALS_SQL = "SELECT series_id, time_bucket, " + ", ".join(
+    f"""CASE WHEN {_fin(m)} IS NULL THEN NULL
+         WHEN max({_fin(m)}) OVER s = min({_fin(m)}) OVER s THEN 0.0
+         ELSE ({_fin(m)} - min({_fin(m)}) OVER s) / (max({_fin(m)}) OVER s - min({_fin(m)}) OVER s) END AS {m}"""
+    for m in MEASURES) + " FROM hourly_signals WINDOW s AS (PARTITION BY series_id)"
+
+HOURLY_INTEGRITY_SQL = f"""
+WITH per_time AS (
+  SELECT series_id, time_bucket, count(*) AS n,
+    sum({" + ".join(f"CASE WHEN {m} IS NULL THEN 1 ELSE 0 END" for m in MEASURES)}) AS nulls,
+    sum({" + ".join(f"CASE WHEN {m} IS NOT NULL AND NOT isfinite({m}) THEN 1 ELSE 0 END" for m in MEASURES)}) AS nonfinite,
+    sum({" + ".join(f"CASE WHEN isfinite({m}) AND {m} < 0 THEN 1 ELSE 0 END" for m in MEASURES)}) AS negative
+  FROM hourly_signals GROUP BY series_id, time_bucket),
+steps AS (
+  SELECT *, epoch_us(time_bucket) - epoch_us(lag(time_bucket) OVER (PARTITION BY series_id ORDER BY time_bucket)) AS step
+  FROM per_time),
+s AS (
+  SELECT series_id, sum(n) AS rows,
+         floor((epoch_us(max(time_bucket)) - epoch_us(min(time_bucket))) / 3600000000) + 1 AS expected,
+         sum(n - 1) AS dups, sum(nulls) AS nulls, sum(nonfinite) AS nonfinite, sum(negative) AS negative,
+         count(*) FILTER (WHERE step IS NOT NULL AND step <> 3600000000) AS bad_steps
+  FROM steps GROUP BY series_id)
+SELECT series_id, c.name AS "check", CAST(c.observed AS BIGINT) AS observed,
+       CASE WHEN c.name = 'rows' THEN CASE WHEN rows <> expected THEN 'FAIL' ELSE 'PASS' END
+            WHEN c.observed > 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM s, LATERAL (VALUES ('columns', 0), ('rows', rows), ('duplicate_times', dups), ('missing', nulls),
+                        ('non_numeric', 0), ('non_finite', nonfinite), ('negative', negative),
+                        ('non_hourly_steps', bad_steps)) AS c(name, observed)
+"""
+
+INFERENCE_FEATURES_BODY = f"""
+WITH d AS (SELECT DISTINCT * FROM hourly_signals),
+u AS (SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY series_id, time_bucket) AS copies FROM d) WHERE copies = 1),
+g AS (SELECT *, {" AND ".join(f"coalesce(isfinite({m}) AND {m} >= 0, false)" for m in MEASURES)} AS good FROM u),
+p AS (
+  SELECT g.*, {CALENDAR},
+    cpu_mean - lag(cpu_mean) OVER w AS cpu_change, memory_mean_gb - lag(memory_mean_gb) OVER w AS memory_change,
+    disk_activity_kbps - lag(disk_activity_kbps) OVER w AS disk_change,
+    network_activity_kbps - lag(network_activity_kbps) OVER w AS network_change,
+    active_vms - lag(active_vms) OVER w AS active_vms_change,
+    resource_cost_index - lag(resource_cost_index) OVER w AS resource_cost_change,
+    lag(estimated_cost_index) OVER w AS cost_lag_1,
+    epoch_us(time_bucket) - epoch_us(lag(time_bucket) OVER w) = 3600000000 AND lag(good) OVER w AND good AS pair
+  FROM g WINDOW w AS (PARTITION BY series_id ORDER BY time_bucket)),
+inference AS (
+  SELECT series_id, time_bucket, cpu_mean, memory_mean_gb, disk_activity_kbps, network_activity_kbps, active_vms,
+    resource_cost_index, estimated_cost_index, CAST(hour AS DOUBLE) AS hour, CAST(day_of_week AS DOUBLE) AS day_of_week,
+    CAST(day_of_month AS DOUBLE) AS day_of_month, CAST(is_weekend AS DOUBLE) AS is_weekend, hour_sin, hour_cos,
+    dow_sin, dow_cos, cpu_change, memory_change, disk_change, network_change, active_vms_change,
+    resource_cost_change, cost_lag_1
+  FROM p WHERE pair)
+"""
+
+INFERENCE_FEATURES_SQL = INFERENCE_FEATURES_BODY + "SELECT * FROM inference"
+
+SCORE_TELEMETRY_SQL = INFERENCE_FEATURES_BODY + """
+, champion AS (SELECT DISTINCT registered_model, alias, version FROM model_versions WHERE alias = 'champion')
+SELECT series_id, time_bucket, time_bucket + INTERVAL 1 HOUR AS forecast_for, estimated_cost_index AS predicted_next_hour_cost,
+       champion.registered_model, champion.alias, champion.version
+FROM inference, champion WHERE isfinite(estimated_cost_index) AND estimated_cost_index >= 0
+"""
+
+DISTRIBUTION_SHIFT_SQL = FEATURES_SQL + """
+, long AS (SELECT series_id, split, f.feature, f.value FROM splits, LATERAL (VALUES """ + ", ".join(
+    f"('{m}', {m})" for m in MEASURES + ["target_next_hour_cost"]) + """) AS f(feature, value))
+SELECT series_id, feature,
+  avg(value) FILTER (WHERE split = 'train') AS train_mean, stddev_samp(value) FILTER (WHERE split = 'train') AS train_std,
+  min(value) FILTER (WHERE split = 'train') AS train_min, max(value) FILTER (WHERE split = 'train') AS train_max,
+  avg(value) FILTER (WHERE split = 'test') AS test_mean, stddev_samp(value) FILTER (WHERE split = 'test') AS test_std,
+  min(value) FILTER (WHERE split = 'test') AS test_min, max(value) FILTER (WHERE split = 'test') AS test_max,
+  avg(value) FILTER (WHERE split = 'test') - avg(value) FILTER (WHERE split = 'train') AS mean_shift
+FROM long GROUP BY series_id, feature
+"""
+
+VERSION_LEADERBOARD_SQL = f"""
+WITH m AS ({MODEL_VERSION_METRICS_SQL}), b AS (SELECT max(mae) FILTER (WHERE version = '1') AS base FROM m)
+SELECT version, CAST(row_number() OVER (ORDER BY mae, version) AS INTEGER) AS rank, mae,
+       (base - mae) / base * 100 AS improvement_pct, mae < base AS accepted,
+       row_number() OVER (ORDER BY mae, version) = 1 AS is_best
+FROM m, b
+"""
+
+RETRAINING_DATASET_SQL = f"""
+WITH c AS (SELECT {LOG_REASON_CASE} AS reason FROM prediction_log),
+l AS ({LATEST_PER_PREDICTION_SQL}),
+t AS (SELECT (SELECT count(*) FROM c) AS total, (SELECT count(*) FROM l) AS accepted,
+             (SELECT coalesce(sum(duplicates), 0) FROM l) AS dups)
+SELECT 'total_records' AS metric, total AS value FROM t
+UNION ALL SELECT 'accepted_records', accepted FROM t
+UNION ALL SELECT 'rejected_records', total - accepted FROM t
+UNION ALL SELECT 'duplicate_prediction_id', dups FROM t
+""" + "".join(f"UNION ALL SELECT '{r}', (SELECT count(*) FROM c WHERE reason = '{r}')\n" for r in [
+    "incomplete_status", "model_version_mismatch", "data_quality_failed", "invalid_prediction_id", "invalid_timestamp",
+    "invalid_feature", "invalid_target"]) + "UNION ALL SELECT 'enough_records', CASE WHEN accepted >= 200 THEN 1 ELSE 0 END FROM t"
+
+PROFILE_CHECK_SQL = """
+WITH p AS (
+  SELECT d.*, m.version IS NOT NULL AS known FROM drift_profiles d
+  LEFT JOIN (SELECT DISTINCT registered_model, version FROM model_versions) m
+    ON d.registered_model = m.registered_model AND d.model_version = m.version),
+c AS (
+  SELECT *, CASE
+    WHEN NOT known THEN 'unknown_model'
+    WHEN coalesce(len(internal_bin_edges), 0) = 0 THEN 'no_edges'
+    WHEN NOT list_bool_and(list_transform(internal_bin_edges, lambda e: coalesce(isfinite(e), false))) THEN 'edges_not_finite'
+    WHEN len(internal_bin_edges) > 1 AND NOT list_bool_and(list_transform(range(1, len(internal_bin_edges)),
+         lambda i: internal_bin_edges[i + 1] > internal_bin_edges[i])) THEN 'edges_not_rising'
+    WHEN len(expected_bin_proportions) <> len(internal_bin_edges) + 1 THEN 'share_count'
+    WHEN NOT coalesce(abs(list_sum(expected_bin_proportions) - 1) <= 1e-6, false) THEN 'shares_not_summing'
+    WHEN NOT list_bool_and(list_transform(expected_bin_proportions, lambda x: coalesce(isfinite(x) AND x >= 0, false)))
+      THEN 'bad_shares'
+    WHEN NOT (moderate > 0 AND moderate < significant) THEN 'bad_thresholds'
+    WHEN NOT (minimum_production_samples >= 1) THEN 'bad_minimum' END AS problem
+  FROM p)
+SELECT registered_model, model_version, feature, problem IS NULL AS valid, problem FROM c
+"""
+
+ORACLE_SQL.update({
+    "forecasting_features": FORECASTING_FEATURES_SQL,
+    "chronological_split": CHRONOLOGICAL_SPLIT_SQL,
+    "split_summary": SPLIT_SUMMARY_SQL,
+    "persistence_backtest": PERSISTENCE_BACKTEST_SQL,
+    "rolling_mean_backtest": ROLLING_MEAN_BACKTEST_SQL,
+    "generalization_gap": GENERALIZATION_GAP_SQL,
+    "rolling_error": ROLLING_ERROR_SQL,
+    "sustained_degradation": SUSTAINED_DEGRADATION_SQL,
+    "lag_rolling_features": LAG_ROLLING_FEATURES_SQL,
+    "standardize_signals": STANDARDIZE_SIGNALS_SQL,
+    "min_max_scaled_signals": MIN_MAX_SCALED_SIGNALS_SQL,
+    "hourly_integrity": HOURLY_INTEGRITY_SQL,
+    "inference_features": INFERENCE_FEATURES_SQL,
+    "score_telemetry": SCORE_TELEMETRY_SQL,
+    "stream_telemetry_score": SCORE_TELEMETRY_SQL,
+    "distribution_shift": DISTRIBUTION_SHIFT_SQL,
+    "version_leaderboard": VERSION_LEADERBOARD_SQL,
+    "retraining_dataset": RETRAINING_DATASET_SQL,
+    "profile_check": PROFILE_CHECK_SQL,
+})
