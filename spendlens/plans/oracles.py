@@ -773,3 +773,169 @@ ORACLE_SQL.update({
     "retraining_dataset": RETRAINING_DATASET_SQL,
     "profile_check": PROFILE_CHECK_SQL,
 })
+
+DECILE_LIST = "[" + ", ".join(f"{i / 10}" for i in range(1, 10)) + "]"
+
+REFERENCE_PROFILE_BUILD_SQL = FEATURES_SQL + f"""
+, tr AS (SELECT series_id, estimated_cost_index AS v FROM splits WHERE split = 'train' AND isfinite(estimated_cost_index)),
+st AS (SELECT series_id, count(*) AS n, min(v) AS minimum, max(v) AS maximum, avg(v) AS mean, stddev_pop(v) AS sd,
+              list_sort(list_distinct(quantile_cont(v, {DECILE_LIST}))) AS q
+       FROM tr GROUP BY series_id HAVING count(*) >= 30),
+e AS (SELECT *, CASE WHEN len(q) < 3 THEN [mean - greatest(abs(mean) * 0.01, 1e-6), mean + greatest(abs(mean) * 0.01, 1e-6)]
+                     ELSE q END AS edges FROM st),
+b AS (SELECT tr.series_id, len(list_filter(e.edges, lambda x: x <= tr.v)) AS bin FROM tr JOIN e USING (series_id)),
+c AS (SELECT series_id, bin, count(*) AS cnt FROM b GROUP BY series_id, bin),
+spine AS (SELECT series_id, n, unnest(range(0, len(edges) + 1)) AS bin FROM e),
+shares AS (SELECT spine.series_id, list(coalesce(c.cnt, 0) / spine.n ORDER BY spine.bin) AS props
+           FROM spine LEFT JOIN c ON spine.series_id = c.series_id AND spine.bin = c.bin GROUP BY spine.series_id)
+SELECT e.series_id, 'estimated_cost_index' AS feature, n AS training_sample_count, minimum, maximum, mean,
+       sd AS standard_deviation, edges AS internal_bin_edges, props AS expected_bin_proportions
+FROM e JOIN shares USING (series_id)
+"""
+
+CHAMPION_PROFILE = """
+champion AS (SELECT DISTINCT registered_model, version, production_test_mae FROM model_versions WHERE alias = 'champion'),
+profile AS (SELECT DISTINCT ON (d.registered_model, d.model_version, d.feature) d.* FROM drift_profiles d
+            JOIN champion c ON d.registered_model = c.registered_model AND d.model_version = c.version
+            WHERE d.feature = 'estimated_cost_index'),
+vals AS (""" + CLEAN_FEATURE_VALUES_SQL + """),
+binned AS (SELECT v.series_id, len(list_filter(p.internal_bin_edges, lambda e: e <= v.value)) AS bin
+           FROM vals v, profile p),
+counts AS (SELECT series_id, bin, count(*) AS row_count FROM binned GROUP BY series_id, bin),
+totals AS (SELECT series_id, count(*) AS n FROM vals GROUP BY series_id),
+spine AS (SELECT t.series_id, t.n, u.bin, u.expected_share
+          FROM totals t, profile p,
+          LATERAL (SELECT generate_subscripts(p.expected_bin_proportions, 1) - 1 AS bin,
+                          unnest(p.expected_bin_proportions) AS expected_share) u),
+psi_bins AS (
+  SELECT s.series_id, CAST(s.bin AS INTEGER) AS bin, coalesce(c.row_count, 0) AS row_count, s.expected_share,
+         coalesce(c.row_count, 0) / s.n AS actual_share,
+         (greatest(coalesce(c.row_count, 0) / s.n, 1e-6) - greatest(s.expected_share, 1e-6))
+           * ln(greatest(coalesce(c.row_count, 0) / s.n, 1e-6) / greatest(s.expected_share, 1e-6)) AS term
+  FROM spine s LEFT JOIN counts c ON s.series_id = c.series_id AND s.bin = c.bin)
+"""
+
+PSI_BINS_SQL = "WITH " + CHAMPION_PROFILE + "SELECT * FROM psi_bins"
+
+DRIFT_BODY = CHAMPION_PROFILE + """,
+series AS (SELECT DISTINCT series_id FROM prediction_log),
+psi AS (SELECT series_id, sum(term) AS psi, any_value(n) AS n FROM psi_bins JOIN totals USING (series_id)
+        GROUP BY series_id),
+drift AS (
+  SELECT s.series_id, coalesce(psi.n, 0) AS sample_count,
+         CASE WHEN coalesce(psi.n, 0) >= p.minimum_production_samples THEN psi.psi END AS psi,
+         CASE WHEN coalesce(psi.n, 0) < p.minimum_production_samples THEN 'insufficient_data'
+              WHEN psi.psi < p.moderate THEN 'stable' WHEN psi.psi < p.significant THEN 'moderate'
+              ELSE 'significant' END AS status
+  FROM series s LEFT JOIN psi USING (series_id), profile p),
+completed AS (SELECT * FROM (""" + RECENT_COMPLETED_SQL + """)
+              WHERE isfinite(predicted_next_hour_cost) AND isfinite(actual_next_hour_cost)),
+perf_stats AS (
+  SELECT series_id, count(*) AS n, avg(abs(actual_next_hour_cost - predicted_next_hour_cost)) AS mae,
+    sqrt(avg((actual_next_hour_cost - predicted_next_hour_cost) ^ 2)) AS rmse,
+    avg(actual_next_hour_cost - predicted_next_hour_cost) AS bias,
+    avg(abs(actual_next_hour_cost - predicted_next_hour_cost) / abs(actual_next_hour_cost) * 100)
+      FILTER (WHERE actual_next_hour_cost <> 0) AS mape
+  FROM completed GROUP BY series_id),
+performance AS (
+  SELECT s.series_id, coalesce(ps.n, 0) AS sample_count, ps.mae, ps.rmse, ps.bias, ps.mape,
+         c.production_test_mae AS baseline_mae, 1.2 * c.production_test_mae AS limit_mae,
+         (ps.mae - c.production_test_mae) / c.production_test_mae * 100 AS degradation_pct,
+         CASE WHEN coalesce(ps.n, 0) < 30 THEN 'insufficient_data' WHEN ps.mae > 1.2 * c.production_test_mae
+              THEN 'degraded' ELSE 'stable' END AS status
+  FROM series s LEFT JOIN perf_stats ps USING (series_id), champion c)
+"""
+
+DRIFT_REPORT_SQL = "WITH " + DRIFT_BODY + """
+SELECT series_id, sample_count, psi, status, status IN ('moderate', 'significant') AS drift_detected,
+       status = 'significant' AS retraining_recommended FROM drift
+"""
+
+PERFORMANCE_REPORT_SQL = "WITH " + DRIFT_BODY + "SELECT * FROM performance"
+
+RETRAINING_DECISION_SQL = "WITH " + DRIFT_BODY + """
+, j AS (SELECT coalesce(d.series_id, p.series_id) AS series_id, coalesce(d.status, 'unavailable') AS ds,
+               coalesce(p.status, 'unavailable') AS ps
+        FROM drift d FULL OUTER JOIN performance p USING (series_id))
+SELECT series_id, ds AS drift_status, ps AS performance_status,
+  CASE WHEN ds = 'significant' OR ps = 'degraded' THEN 'trigger_retraining' WHEN ds = 'moderate' THEN 'monitor_closely'
+       WHEN ds IN ('unavailable', 'insufficient_data') AND ps IN ('unavailable', 'insufficient_data') THEN 'wait_for_data'
+       ELSE 'no_retraining' END AS decision,
+  CASE WHEN ds = 'significant' OR ps = 'degraded' THEN
+         list_filter([CASE WHEN ds = 'significant' THEN 'drift_significant' END,
+                      CASE WHEN ps = 'degraded' THEN 'performance_degraded' END], lambda x: x IS NOT NULL)
+       WHEN ds = 'moderate' THEN ['drift_moderate'] ELSE [] END AS reasons
+FROM j
+"""
+
+NONFINITE_MARKED = ("regexp_replace(payload, ':\\s*(-?Infinity|NaN)\\s*([,}])', ': \"__nonfinite__\\1\"\\2', 'g')")
+
+
+def request_checks_sql(minimum: str, maximum: str | None, prefixed: bool) -> str:
+    name = "estimated_cost_index"
+
+    def tag(e: str) -> str:
+        return f"'{e}:{name}'" if prefixed else f"'{e}'"
+
+    over = f" OR v > {maximum}" if maximum else ""
+    range_error = "out_of_range" if prefixed else "below_minimum"
+    return f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM score_requests),
+m AS (SELECT *, {NONFINITE_MARKED} AS p2 FROM r),
+t0 AS (SELECT *, coalesce(json_valid(p2), false) AS parses FROM m),
+t1 AS (SELECT *, CASE WHEN parses THEN p2 ELSE '[]' END AS p3 FROM t0),
+t AS (SELECT *, parses AND json_type(p3) = 'OBJECT' AS ok FROM t1),
+t2 AS (SELECT *, CASE WHEN ok THEN p3 ELSE '{{}}' END AS p4 FROM t),
+k AS (SELECT *, json_keys(p4) AS keys, json_type(p4, '$.{name}') AS jt,
+             json_extract_string(p4, '$.{name}') AS js FROM t2),
+v AS (SELECT *, jt IS NOT NULL AS present,
+             jt IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR (jt = 'VARCHAR' AND js LIKE '__nonfinite__%') AS numeric,
+             CASE WHEN jt IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(js AS DOUBLE)
+                  WHEN jt = 'VARCHAR' AND js LIKE '__nonfinite__%' THEN CAST(replace(js, '__nonfinite__', '') AS DOUBLE)
+             END AS v FROM k),
+e AS (SELECT *, CASE WHEN NOT ok THEN ['invalid_payload']
+                     WHEN NOT present THEN [{tag('missing')}] WHEN NOT numeric THEN [{tag('non_numeric')}]
+                     WHEN NOT isfinite(v) THEN [{tag('non_finite')}] WHEN v < {minimum}{over} THEN [{tag(range_error)}]
+                     ELSE [] END AS errors,
+             CASE WHEN ok THEN list_transform(list_sort(list_filter(keys, lambda x: x <> '{name}')),
+                                              lambda x: 'unexpected:' || x) ELSE [] END AS warnings
+      FROM v)
+"""
+
+
+VALIDATE_REQUEST_FEATURES_SQL = request_checks_sql("0", "100", True) + """
+SELECT request_id, len(errors) = 0 AS passed,
+       CAST(CASE WHEN ok AND present AND numeric THEN 1 ELSE 0 END AS INTEGER) AS checked_feature_count, errors, warnings
+FROM e
+"""
+
+SCORE_REQUESTS_BATCH_SQL = request_checks_sql("0", None, False) + """
+, champion AS (SELECT DISTINCT registered_model, alias, version, forecast_horizon FROM model_versions WHERE alias = 'champion')
+SELECT request_id, series_id, submitted_at, CASE WHEN ok AND isfinite(v) THEN v END AS estimated_cost_index,
+       len(errors) = 0 AS passed, errors, warnings,
+       CASE WHEN len(errors) = 0 AND isfinite(v) AND v >= 0 THEN v END AS predicted_next_hour_cost,
+       champion.registered_model, champion.alias, champion.version, '1_hour' AS forecast_horizon,
+       CASE WHEN len(errors) = 0 THEN 'awaiting_actual' ELSE 'rejected' END AS status
+FROM e, champion
+"""
+
+STREAM_ACTUALS_SQL = ATTACH_ACTUALS_SQL.replace(
+    "arg_max_null(prediction.predicted_next_hour_cost,",
+    "arg_max_null(struct_pack(p := prediction.predicted_next_hour_cost, t := prediction_timestamp_utc),").replace(
+    "           FILTER (WHERE status = 'awaiting_actual') AS newest_pred",
+    "           FILTER (WHERE status = 'awaiting_actual') AS newest").replace(
+    "         p.newest_pred\n", "         p.newest.p AS newest_pred, p.newest.t AS pred_time\n").replace(
+    "FROM o\n", "FROM o WHERE outcome = 'applied' AND received_timestamp_utc <= pred_time + INTERVAL 48 HOUR\n")
+
+ORACLE_SQL.update({
+    "reference_profile_build": REFERENCE_PROFILE_BUILD_SQL,
+    "psi_bins": PSI_BINS_SQL,
+    "drift_report": DRIFT_REPORT_SQL,
+    "performance_report": PERFORMANCE_REPORT_SQL,
+    "retraining_decision": RETRAINING_DECISION_SQL,
+    "stream_monitor": RETRAINING_DECISION_SQL,
+    "validate_request_features": VALIDATE_REQUEST_FEATURES_SQL,
+    "score_requests_batch": SCORE_REQUESTS_BATCH_SQL,
+    "stream_score": SCORE_REQUESTS_BATCH_SQL,
+    "stream_actuals": STREAM_ACTUALS_SQL,
+})
