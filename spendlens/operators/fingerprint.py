@@ -12,17 +12,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SLICES = 4
 _SLICE_HEX = 15
 
 
+def _zone_free(df: DataFrame, c: str):
+    """Times as epoch numbers, so the JSON text does not depend on the session time zone."""
+    kind = df.schema[c].dataType
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(c).cast("timestamp")).alias(c)
+    if isinstance(kind, T.DateType):
+        return F.unix_date(F.col(c)).alias(c)
+    return F.col(c)
+
+
 def fingerprint(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key (or one row for the whole table): row_count and a 64-hex fingerprint of the
     multiset of rows over the non-key columns (sorted by name)."""
     ks = list(keys)
     cols = sorted(c for c in df.columns if c not in ks)
-    row_hash = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    row_hash = F.sha2(F.to_json(F.struct(*[_zone_free(df, c) for c in cols])), 256)
     slices = [F.conv(F.substring(row_hash, 1 + i * _SLICE_HEX, _SLICE_HEX), 16, 10).cast("decimal(38,0)")
               for i in range(_SLICES)]
     hashed = df.select(*ks, *[s.alias(f"_h{i}") for i, s in enumerate(slices)])

@@ -171,9 +171,12 @@ def attach_actuals(log: DataFrame, actuals: DataFrame) -> DataFrame:
     id; both sides are hash-partitioned on the id, so the join adds no exchange.
     """
     awaiting = F.col("status") == "awaiting_actual"
+    # Newest awaiting record per id (a null time is oldest).  max_by keeps a fixed-width
+    # buffer, so this stays a hash aggregation with map-side partial results.
+    order = F.when(awaiting, F.coalesce(F.unix_micros("prediction_timestamp_utc"), F.lit(-(2 ** 62))))
     per_id = log.groupBy("prediction_id").agg(
         F.bool_or(awaiting).alias("_awaiting"),
-        F.max(F.when(awaiting, F.struct(F.col("prediction_timestamp_utc").alias("t"), _pred().alias("p")))).alias("_newest"))
+        F.max_by(_pred(), order).alias("_p"), F.max_by(F.col("prediction_timestamp_utc"), order).alias("_t"))
     a = F.col("actual_next_hour_cost")
     valid = a.isNotNull() & ~F.isnan(a) & (a >= 0)
     ranked = actuals.withColumn("_valid", valid).withColumn(
@@ -186,11 +189,11 @@ def attach_actuals(log: DataFrame, actuals: DataFrame) -> DataFrame:
                .when(F.col("_order") > 1, F.lit("duplicate"))
                .otherwise(F.lit("applied")))
     applied = outcome == "applied"
-    predicted = F.when(applied, F.col("_newest.p"))
+    predicted = F.when(applied, F.col("_p"))
     return joined.select("prediction_id", "actual_next_hour_cost", "received_timestamp_utc",
                          outcome.alias("outcome"), predicted.alias("predicted_next_hour_cost"),
                          F.when(applied, F.abs(predicted - a)).alias("absolute_error"),
-                         F.when(applied, F.col("_newest.t")).alias("prediction_timestamp_utc"))
+                         F.when(applied, F.col("_t")).alias("prediction_timestamp_utc"))
 
 
 def complete_log(log: DataFrame, applied: DataFrame) -> DataFrame:

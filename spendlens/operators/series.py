@@ -112,14 +112,16 @@ def validated(df: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Rows of the series that pass ``validate_hourly``.
 
     Computed with window aggregates over the series so that the caller's ordered window
-    on the same keys reuses the exchange.  Duplicate times are detected by a rank: with
-    distinct times the dense rank of the last row equals the row count.
+    on the same keys reuses the exchange and the sort: the time-ordered rank comes first,
+    so every later window finds its input already clustered and sorted.  Duplicate times
+    are detected by that rank: with distinct times the dense rank of the last row equals
+    the row count.
     """
-    w = series_window(keys)
     aggs = _validation_aggregates(df)
-    with_aggs = df.withColumns({n: c.over(w) for n, c in aggs.items()})
-    distinct_times = F.max(F.col("_dense")).over(w)
-    with_aggs = with_aggs.withColumn("_dense", F.dense_rank().over(ordered_window(keys)))
+    ranked = df.withColumn("_dense", F.dense_rank().over(ordered_window(keys)))
+    whole = ordered_window(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    with_aggs = ranked.withColumns({n: c.over(whole) for n, c in aggs.items()})
+    distinct_times = F.max(F.col("_dense")).over(whole)
     failure = _validation_failure(df, distinct_times)
     return (with_aggs.withColumn("_failure", failure).filter(F.col("_failure").isNull())
             .drop(*aggs.keys(), "_dense", "_failure"))
@@ -210,17 +212,18 @@ def extreme_hours(hourly: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, k: int
     """The k cheapest and k dearest hours per series (exact duplicate rows count once).
 
     Rows are repartitioned by the series keys once; de-duplication and both rankings run
-    on that partitioning, and the rank filter becomes a per-partition top-k.
+    on that partitioning, so the whole job has a single exchange.
     """
     ks = _keys(keys)
     distinct = hourly.repartition(*ks).dropDuplicates().filter(is_finite(COST)).select(*ks, TIME, COST)
     w_asc = Window.partitionBy(*ks).orderBy(F.col(COST).asc(), F.col(TIME).asc())
     w_desc = Window.partitionBy(*ks).orderBy(F.col(COST).desc(), F.col(TIME).asc())
-    cheap = distinct.withColumn("rank", F.row_number().over(w_asc)).filter(F.col("rank") <= k) \
-        .withColumn("kind", F.lit("cheapest"))
-    dear = distinct.withColumn("rank", F.row_number().over(w_desc)).filter(F.col("rank") <= k) \
-        .withColumn("kind", F.lit("dearest"))
-    return cheap.unionByName(dear).select(*ks, "kind", F.col("rank").cast("int"), TIME, COST)
+    ranked = (distinct.withColumns({"_up": F.row_number().over(w_asc), "_down": F.row_number().over(w_desc)})
+              .filter((F.col("_up") <= k) | (F.col("_down") <= k)))
+    kinds = F.array(F.struct(F.lit("cheapest").alias("kind"), F.col("_up").alias("rank")),
+                    F.struct(F.lit("dearest").alias("kind"), F.col("_down").alias("rank")))
+    return (ranked.select(*ks, TIME, COST, F.inline(kinds)).filter(F.col("rank") <= k)
+            .select(*ks, "kind", F.col("rank").cast("int"), TIME, COST))
 
 
 def inference_features(hourly: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:

@@ -939,3 +939,98 @@ ORACLE_SQL.update({
     "stream_score": SCORE_REQUESTS_BATCH_SQL,
     "stream_actuals": STREAM_ACTUALS_SQL,
 })
+
+FLEET_BODY = f"""
+WITH buckets AS ({VM_BUCKETS_SQL}),
+fleet AS (
+  SELECT trace_set, bucket_start, avg(cpu_usage_pct) AS cpu_mean, avg(mem_usage_kb) / (1024.0 * 1024.0) AS memory_mean_gb,
+         avg(disk_activity_kbps) AS disk_activity_kbps, avg(network_activity_kbps) AS network_activity_kbps,
+         count(*) FILTER (WHERE active) AS active_vms
+  FROM buckets GROUP BY trace_set, bucket_start),
+scaled AS (
+  SELECT *, """ + " + ".join(
+    f"""{w} * (CASE WHEN {c} IS NULL THEN NULL WHEN max({c}) OVER t = min({c}) OVER t THEN 0.0
+              ELSE ({c} - min({c}) OVER t) / (max({c}) OVER t - min({c}) OVER t) END)"""
+    for w, c in [("0.40", "cpu_mean"), ("0.30", "memory_mean_gb"), ("0.15", "disk_activity_kbps"),
+                 ("0.15", "network_activity_kbps")]) + """ AS resource_cost_index
+  FROM fleet WINDOW t AS (PARTITION BY trace_set)),
+fleet_index AS (
+  SELECT *, CASE WHEN max(resource_cost_index) OVER t = min(resource_cost_index) OVER t THEN NULL
+                 ELSE 100 * (resource_cost_index - min(resource_cost_index) OVER t)
+                      / (max(resource_cost_index) OVER t - min(resource_cost_index) OVER t) END AS estimated_cost_index
+  FROM scaled WINDOW t AS (PARTITION BY trace_set))
+"""
+
+FLEET_COST_INDEX_5MIN_SQL = FLEET_BODY + """
+SELECT trace_set, bucket_start, cpu_mean, memory_mean_gb, disk_activity_kbps, network_activity_kbps, active_vms,
+       resource_cost_index, estimated_cost_index FROM fleet_index
+"""
+
+TELEMETRY_HOURLY_SIGNAL_SQL = FLEET_BODY + """
+, hourly AS (
+  SELECT trace_set, time_bucket(INTERVAL 1 HOUR, bucket_start) AS time_bucket, avg(cpu_mean) AS cpu_mean,
+         avg(memory_mean_gb) AS memory_mean_gb, avg(disk_activity_kbps) AS disk_activity_kbps,
+         avg(network_activity_kbps) AS network_activity_kbps, avg(CAST(active_vms AS DOUBLE)) AS active_vms,
+         avg(resource_cost_index) AS resource_cost_index, avg(estimated_cost_index) AS estimated_cost_index
+  FROM fleet_index GROUP BY 1, 2),
+bounds AS (SELECT trace_set, min(time_bucket) AS lo, max(time_bucket) AS hi FROM hourly GROUP BY trace_set),
+spine AS (SELECT trace_set, lo, hi, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS time_bucket FROM bounds)
+SELECT s.trace_set, s.time_bucket, h.cpu_mean, h.memory_mean_gb, h.disk_activity_kbps, h.network_activity_kbps,
+       h.active_vms, h.resource_cost_index, h.estimated_cost_index
+FROM spine s LEFT JOIN hourly h ON s.trace_set = h.trace_set AND s.time_bucket = h.time_bucket
+WHERE s.time_bucket <> s.lo AND s.time_bucket <> s.hi
+"""
+
+VM_FEATURES_BODY = f"""
+WITH summary AS ({VM_SUMMARY_SQL}),
+f AS (
+  SELECT vm_id, (epoch_us(end_time) - epoch_us(start_time)) / 3600000000.0 AS span_hours, cpu_max - cpu_mean AS burst_gap,
+         disk_read_mean_kbps + disk_write_mean_kbps AS disk_total,
+         network_received_mean_kbps + network_transmitted_mean_kbps AS network_total,
+         disk_read_mean_kbps + disk_write_mean_kbps + network_received_mean_kbps + network_transmitted_mean_kbps AS io_total,
+         cpu_mean / 100 AS cpu_mean_ratio, cpu_max / 100 AS cpu_peak_ratio, memory_mean_gb,
+         CASE WHEN disk_read_mean_kbps + disk_write_mean_kbps > 0
+              THEN disk_read_mean_kbps / (disk_read_mean_kbps + disk_write_mean_kbps) ELSE 0.0 END AS read_ratio,
+         CASE WHEN network_received_mean_kbps + network_transmitted_mean_kbps > 0
+              THEN network_received_mean_kbps / (network_received_mean_kbps + network_transmitted_mean_kbps) ELSE 0.0 END
+              AS receive_ratio
+  FROM summary),
+features AS (
+  SELECT *, """ + " + ".join(
+    f"""{w} * (CASE WHEN {c} IS NULL THEN NULL WHEN max({c}) OVER () = min({c}) OVER () THEN 0.0
+              ELSE ({c} - min({c}) OVER ()) / (max({c}) OVER () - min({c}) OVER ()) END)"""
+    for w, c in [("0.40", "cpu_mean_ratio"), ("0.30", "memory_mean_gb"), ("0.15", "read_ratio"),
+                 ("0.15", "receive_ratio")]) + """ AS vm_cost_index
+  FROM f)
+"""
+
+VM_FEATURE_INDEX_SQL = VM_FEATURES_BODY + "SELECT * FROM features"
+
+VM_COST_INDEX_SUMMARY_SQL = VM_FEATURES_BODY + """
+SELECT count(vm_cost_index) AS count, min(vm_cost_index) AS min, avg(vm_cost_index) AS mean,
+       quantile_cont(vm_cost_index, 0.5) AS median, max(vm_cost_index) AS max, stddev_samp(vm_cost_index) AS std,
+       count(*) FILTER (WHERE vm_cost_index < 0.001) AS near_zero_count
+FROM features WHERE vm_cost_index IS NOT NULL
+"""
+
+COST_HISTOGRAM_SQL = ENRICHED_CHARGES + """
+, v AS (SELECT 'linear' AS scale, BilledCost AS x FROM enriched WHERE BilledCost > 0
+        UNION ALL SELECT 'log1p' AS scale, ln(1 + BilledCost) AS x FROM enriched WHERE BilledCost > 0),
+b AS (SELECT scale, min(x) AS lo, max(x) AS hi FROM v GROUP BY scale),
+s AS (SELECT scale, lo, hi, (hi - lo) / 100.0 AS width FROM (SELECT * FROM (VALUES ('linear'), ('log1p')) t(scale)) LEFT JOIN b USING (scale)),
+binned AS (SELECT v.scale, CASE WHEN s.hi = s.lo THEN 0 ELSE least(CAST(floor((v.x - s.lo) / s.width) AS INTEGER), 99) END AS bin
+           FROM v JOIN s USING (scale)),
+counts AS (SELECT scale, bin, count(*) AS n FROM binned GROUP BY scale, bin),
+spine AS (SELECT s.*, CAST(unnest(range(0, 100)) AS INTEGER) AS bin FROM s)
+SELECT spine.scale, spine.bin, lo + spine.bin * width AS bin_start, lo + (spine.bin + 1) * width AS bin_end,
+       coalesce(counts.n, 0) AS row_count
+FROM spine LEFT JOIN counts USING (scale, bin)
+"""
+
+ORACLE_SQL.update({
+    "fleet_cost_index_5min": FLEET_COST_INDEX_5MIN_SQL,
+    "telemetry_hourly_signal": TELEMETRY_HOURLY_SIGNAL_SQL,
+    "vm_feature_index": VM_FEATURE_INDEX_SQL,
+    "vm_cost_index_summary": VM_COST_INDEX_SUMMARY_SQL,
+    "cost_histogram": COST_HISTOGRAM_SQL,
+})
