@@ -1034,3 +1034,50 @@ ORACLE_SQL.update({
     "vm_cost_index_summary": VM_COST_INDEX_SUMMARY_SQL,
     "cost_histogram": COST_HISTOGRAM_SQL,
 })
+
+QUANTILES_0_TO_1 = "[" + ", ".join(f"{i / 10}" for i in range(11)) + "]"
+
+TWO_SAMPLE_CTES = """
+, long AS (SELECT series_id, split, f.feature, f.value FROM splits, LATERAL (VALUES """ + ", ".join(
+    f"('{m}', {m})" for m in MEASURES) + f""") AS f(feature, value) WHERE split IN ('train', 'test')),
+edges AS (SELECT series_id, feature,
+                 list_sort(list_distinct(quantile_cont(value, {QUANTILES_0_TO_1}) FILTER (WHERE split = 'train'))) AS e,
+                 count(*) FILTER (WHERE split = 'train') AS ne, count(*) FILTER (WHERE split = 'test') AS na
+          FROM long GROUP BY series_id, feature),
+binned AS (
+  SELECT l.series_id, l.feature, l.split,
+         CASE WHEN l.value = e[len(e)] THEN len(e) - 2 ELSE len(list_filter(e, lambda x: x <= l.value)) - 1 END AS bin
+  FROM long l JOIN edges USING (series_id, feature)
+  WHERE len(e) >= 3 AND l.value >= e[1] AND l.value <= e[len(e)]),
+counts AS (SELECT series_id, feature, bin, count(*) FILTER (WHERE split = 'train') AS ce,
+                  count(*) FILTER (WHERE split = 'test') AS ca FROM binned GROUP BY series_id, feature, bin),
+shares AS (SELECT c.series_id, c.feature,
+                  CASE WHEN ce / ne = 0 THEN 1e-6 ELSE ce / ne END AS ex, CASE WHEN ca / na = 0 THEN 1e-6 ELSE ca / na END AS ac
+           FROM counts c JOIN edges USING (series_id, feature)),
+terms AS (SELECT series_id, feature, sum((ac - ex) * ln(ac / ex)) AS psi FROM shares GROUP BY series_id, feature),
+two_sample AS (
+  SELECT edges.series_id, edges.feature, coalesce(terms.psi, 0.0) AS psi,
+         CAST(row_number() OVER (PARTITION BY edges.series_id ORDER BY coalesce(terms.psi, 0.0) DESC, edges.feature)
+              AS INTEGER) AS rank
+  FROM edges LEFT JOIN terms USING (series_id, feature))
+"""
+
+TWO_SAMPLE_PSI_SQL = FEATURES_SQL + TWO_SAMPLE_CTES + "SELECT * FROM two_sample"
+
+MULTI_FEATURE_POLICY_SQL = ROLLING_ERROR_SQL_BODY + TWO_SAMPLE_CTES + """
+, b AS (SELECT *, avg(abs_error) OVER (PARTITION BY series_id) AS reference_mae FROM re),
+b2 AS (SELECT *, CASE WHEN rolling_mae_24 > 1.2 * reference_mae THEN 1 ELSE 0 END AS breach FROM b),
+al AS (SELECT series_id, count(*) FILTER (WHERE alert) AS alerts FROM (
+         SELECT *, sum(breach) OVER (PARTITION BY series_id ORDER BY time_bucket
+                                     ROWS BETWEEN 5 PRECEDING AND CURRENT ROW) = 6 AS alert FROM b2) GROUP BY series_id),
+d AS (SELECT series_id, list_sort(list(feature) FILTER (WHERE psi > 0.25)) AS drifted FROM two_sample GROUP BY series_id)
+SELECT d.series_id, CAST(len(coalesce(drifted, [])) AS INTEGER) AS drifted_feature_count,
+       coalesce(drifted, []) AS drifted_features, coalesce(al.alerts > 0, false) AS degradation_alert,
+       len(coalesce(drifted, [])) > 0 OR coalesce(al.alerts > 0, false) AS trigger
+FROM d LEFT JOIN al USING (series_id)
+"""
+
+ORACLE_SQL.update({
+    "two_sample_psi": TWO_SAMPLE_PSI_SQL,
+    "multi_feature_policy": MULTI_FEATURE_POLICY_SQL,
+})
