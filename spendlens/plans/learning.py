@@ -18,6 +18,7 @@ from spendlens.operators import explain as ex
 from spendlens.operators import isoforest as iso
 from spendlens.operators import learning as ml
 from spendlens.operators import series as ser
+from spendlens.operators import treeshap as ts
 from spendlens.operators.fingerprint import fingerprint
 from spendlens.operators.series import BASE_MEASURES, COST, MODEL_FEATURES, TARGET, TIME
 from spendlens.operators import monitoring as mon
@@ -217,27 +218,34 @@ def anomaly_contrast(spark: SparkSession, folder: str) -> DataFrame:
         F.min(v).alias("min"), F.max(v).alias("max"))
 
 
-def _linear_model(spark: SparkSession, folder: str, features):
+def feature_attributions(spark: SparkSession, folder: str, trees: int = REGISTERED_TREES) -> DataFrame:
+    """Additive Shapley attributions of two forecasters fitted on the pooled training split,
+    for every modelling row and feature: the linear model (coefficient x (value - training
+    mean)) and the sampled boosted trees (exact Tree SHAP).  For each row and model the
+    attributions sum to the prediction minus the base value."""
     table = materialize(split_table(spark, folder))
-    cand = ml.Candidate("linear", ml.linear, features)
-    fitted = ml.fit_candidate(cand, table, F.col("split") == "train")
-    if fitted.model is None:
-        raise RuntimeError(f"linear model failed: {fitted.error}")
-    return table, fitted.model
-
-
-def feature_attributions(spark: SparkSession, folder: str) -> DataFrame:
-    """Additive attributions of the linear forecaster (fitted on the pooled training split)
-    for every modelling row and feature: coefficient x (value - training mean)."""
-    table, model = _linear_model(spark, folder, MODEL_FEATURES)
-    return ex.linear_attributions(table, list(model.coefficients), float(model.intercept), MODEL_FEATURES,
-                                  table.filter(F.col("split") == "train"))
+    train = F.col("split") == "train"
+    lin = ml.fit_candidate(ml.Candidate("linear", ml.linear), table, train)
+    gbt = ml.fit_candidate(ml.Candidate("gbt_sampled", ml.gbt(trees, rows=0.8, cols="0.8")), table, train)
+    parts = []
+    if lin.model is not None:
+        parts.append(ex.linear_attributions(table, list(lin.model.coefficients), float(lin.model.intercept),
+                                            MODEL_FEATURES, table.filter(train)).withColumn("model", F.lit("linear")))
+    if gbt.model is not None:
+        parts.append(ts.tree_attributions(table, gbt.model, MODEL_FEATURES).withColumn("model", F.lit("gbt_sampled")))
+    if not parts:
+        raise RuntimeError(f"no forecaster could be fitted: {lin.error}; {gbt.error}")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("series_id", TIME, "model", "feature", "value", "attribution", "base_value", "prediction")
 
 
 def model_explanation(spark: SparkSession, folder: str, k: int = 5, trees: int = REGISTERED_TREES) -> DataFrame:
     """Top features of each registered model version: persistence is unsupported, a linear
     model is ranked by mean absolute attribution (reported with its signed coefficient),
-    boosted trees by split-gain importance."""
+    boosted trees by mean absolute Tree SHAP attribution (split-gain importance if the
+    attributions cannot be computed)."""
     models = read_table(spark, folder, "model_versions").dropDuplicates(["registered_model", "version"]).collect()
     table = materialize(split_table(spark, folder))
     train = table.filter(F.col("split") == "train")
@@ -258,11 +266,16 @@ def model_explanation(spark: SparkSession, folder: str, k: int = 5, trees: int =
         elif m["model_kind"] == "boosted_trees" and feats:
             fitted = ml.fit_candidate(ml.Candidate("gbt", ml.gbt(trees, rows=0.8, cols="0.8"), feats), table,
                                       F.col("split") == "train")
-            imp = list(fitted.model.featureImportances.toArray())
-            ranked = sorted(zip(feats, imp), key=lambda t: (-t[1], t[0]))[:k]
-            rows = spark.createDataFrame([(f, float(s)) for f, s in ranked], "feature string, score double")
-            parts.append(rows.select(*head, F.lit(True).alias("supported"), F.lit("tree_importance").alias("method"),
-                                     "feature", "score", F.lit(None).cast("double").alias("coefficient")))
+            try:
+                top = ex.top_by_mean_abs(ts.tree_attributions(table, fitted.model, feats), k)
+                method = "mean_abs_attribution"
+            except Exception:
+                imp = list(fitted.model.featureImportances.toArray())
+                ranked = sorted(zip(feats, imp), key=lambda t: (-t[1], t[0]))[:k]
+                top = spark.createDataFrame([(f, float(s)) for f, s in ranked], "feature string, score double")
+                method = "tree_importance"
+            parts.append(top.select(*head, F.lit(True).alias("supported"), F.lit(method).alias("method"),
+                                    "feature", "score", F.lit(None).cast("double").alias("coefficient")))
         else:
             parts.append(spark.range(1).select(*head, F.lit(False).alias("supported"), F.lit(None).cast("string").alias("method"),
                                                F.lit(None).cast("string").alias("feature"),

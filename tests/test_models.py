@@ -101,3 +101,63 @@ def test_attach_actuals_outcomes_on_made_up_rows(spark):
     assert out[("a", -1.0)]["outcome"] == "invalid_actual"
     assert out[("b", 5.0)]["outcome"] == "not_awaiting"
     assert out[("zzz", 5.0)]["outcome"] == "unknown_id"
+
+
+def _conditional(tree, x, subset, j=0):
+    """E[f(x) | x_S] with the tree's covers: the brute-force definition behind Tree SHAP."""
+    if tree["left"][j] < 0:
+        return tree["value"][j]
+    f = tree["feature"][j]
+    left, right = tree["left"][j], tree["right"][j]
+    if f in subset:
+        return _conditional(tree, x, subset, left if x[f] <= tree["threshold"][j] else right)
+    c = tree["cover"]
+    return (c[left] * _conditional(tree, x, subset, left) + c[right] * _conditional(tree, x, subset, right)) / c[j]
+
+
+def test_tree_shap_equals_brute_force_shapley_values():
+    import itertools
+    import math as m
+
+    import numpy as np
+
+    from spendlens.operators import treeshap as ts
+    rng = np.random.default_rng(3)
+
+    def random_tree(depth, n_features):
+        tree = {k: [] for k in ("left", "right", "feature", "threshold", "value", "cover")}
+
+        def grow(d, cover):
+            idx = len(tree["left"])
+            for k in tree:
+                tree[k].append(0)
+            tree["cover"][idx] = float(cover)
+            tree["value"][idx] = float(rng.normal())
+            if d == depth or cover < 2:
+                tree["left"][idx] = tree["right"][idx] = tree["feature"][idx] = -1
+                return idx
+            tree["feature"][idx] = int(rng.integers(n_features))
+            tree["threshold"][idx] = float(rng.normal())
+            share = int(rng.integers(1, cover))
+            tree["left"][idx] = grow(d + 1, share)
+            tree["right"][idx] = grow(d + 1, cover - share)
+            return idx
+
+        grow(0, 100)
+        return tree
+
+    n = 4
+    for _ in range(5):
+        tree = random_tree(3, n)
+        x = rng.normal(size=n)
+        phi = np.zeros(n)
+        ts.tree_shap(x, tree, phi)
+        for i in range(n):
+            others = [f for f in range(n) if f != i]
+            want = 0.0
+            for size in range(n):
+                for s in itertools.combinations(others, size):
+                    weight = m.factorial(size) * m.factorial(n - size - 1) / m.factorial(n)
+                    want += weight * (_conditional(tree, x, set(s) | {i}) - _conditional(tree, x, set(s)))
+            assert phi[i] == pytest.approx(want, abs=1e-9)
+        assert phi.sum() + ts.expected_value(tree) == pytest.approx(_conditional(tree, x, set(range(n))))
