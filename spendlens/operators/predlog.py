@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import is_finite
+from spendlens.operators.common import global_stats
 from spendlens.operators.forecast import metric_aggregates
 
 # Rejection reasons of the retraining dataset, in the order they are tested.
@@ -77,11 +78,9 @@ def retraining_report(classified: DataFrame, latest: DataFrame, min_records: int
     """Long-form report: totals, rejections by reason (0 when none), duplicates and whether
     enough records remain."""
     per_reason = {r: F.count_if(F.col("reason") == r) for r in LOG_REASONS}
-    totals = classified.agg(F.count(F.lit(1)).alias("total_records"),
-                            *[c.alias(r) for r, c in per_reason.items()])
-    acc = latest.agg(F.count(F.lit(1)).alias("accepted_records"),
-                     F.coalesce(F.sum("duplicates"), F.lit(0)).cast("bigint").alias("duplicate_prediction_id"))
-    one = totals.join(acc, how="cross")
+    acc = global_stats(latest, n=F.count(F.lit(1)), d=F.coalesce(F.sum("duplicates"), F.lit(0)).cast("bigint"))
+    one = classified.agg(F.count(F.lit(1)).alias("total_records"), *[c.alias(r) for r, c in per_reason.items()]) \
+        .withColumns({"accepted_records": acc["n"], "duplicate_prediction_id": acc["d"]})
     metrics = ([("total_records", F.col("total_records")), ("accepted_records", F.col("accepted_records")),
                 ("rejected_records", F.col("total_records") - F.col("accepted_records")),
                 ("duplicate_prediction_id", F.col("duplicate_prediction_id"))]

@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists",
                 fmt: str = "parquet") -> None:
+    """Write ``df``.  A partitioned write is first rebalanced on the partition columns, so
+    each output partition is written by a few tasks (AQE splits a hot partition value and
+    merges small ones) instead of every task writing a small file for every value."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
