@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import decimal_text, iso_utc, nan_to_null, utc_date
 from spendlens.operators.common import global_stats, require_columns, stack, sum_or_zero
+from spendlens.operators.quantiles import exact_quantiles, join_on_keys
 
 # Columns every billing export must carry.
 CHARGE_KEY_COLUMNS = ["ChargePeriodStart", "ChargePeriodEnd", "BilledCost", "ServiceName",
@@ -97,20 +98,17 @@ def reconcile(rollup: DataFrame, detail: DataFrame, rollup_col: str = "net_cost"
 def cost_by(charges: DataFrame, dim: str = "ServiceName") -> DataFrame:
     """Per group: total, mean and median cost, rows, and share of the net grand total.
 
-    The median is exact.  Rows are first reduced to (group, cost, copies) so the exact
-    percentile holds distinct costs rather than every row of a hot group.
+    The median is exact and distributed (``exact_quantiles``): a group holding a large
+    share of the rows is spread over many sorted partitions instead of one task.
     """
     c = F.col("BilledCost")
-    per_value = charges.groupBy(dim, "BilledCost").agg(F.count(F.lit(1)).alias("n"))
-    weight = F.when(c.isNotNull(), F.col("n"))
-    grouped = per_value.groupBy(dim).agg(
-        sum_or_zero(c * F.col("n")).alias("total_cost"),
-        (F.sum(c * F.col("n")) / F.sum(weight)).alias("mean_cost"),
-        F.percentile(c, F.lit(0.5), F.col("n")).alias("median_cost"),
-        F.sum("n").alias("row_count"),
-    )
+    grouped = charges.groupBy(dim).agg(
+        sum_or_zero(c).alias("total_cost"), F.avg(c).alias("mean_cost"), F.count(F.lit(1)).alias("row_count"))
+    median = exact_quantiles(charges.select(dim, "BilledCost"), [dim], "BilledCost", [0.5], ["median_cost"])
     total = global_stats(charges, t=F.sum("BilledCost"))["t"]
-    return grouped.withColumn("pct_of_net_total", F.col("total_cost") / total * 100)
+    return (join_on_keys(grouped, median, [dim])
+            .select(dim, "total_cost", "mean_cost", "median_cost", "row_count",
+                    (F.col("total_cost") / total * 100).alias("pct_of_net_total")))
 
 
 def signed_cost_by(charges: DataFrame, dim: str = "ServiceName") -> DataFrame:
@@ -228,25 +226,23 @@ def cost_histogram(charges: DataFrame, bins: int = 100) -> DataFrame:
 def describe(df: DataFrame, measures: dict[str, str]) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear interpolation) and max per measure.
 
-    Moments come from one streaming aggregate.  For the exact quartiles each measure is
-    first reduced to (value, copies), a partial aggregation that copes with hot values,
-    so the percentile state holds distinct values rather than every row.
+    Moments come from one aggregation; the quartiles from ``exact_quantiles``, which sorts
+    the values across partitions instead of holding them in one task.
     """
     parts = []
     for label, column in measures.items():
         v = F.col(column)
-        counted = df.filter(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        q = global_stats(counted, q=F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
-                                                   F.col("n")))["q"]
+        q = exact_quantiles(df.select(column), [], column, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+        qs = global_stats(q, p25=F.first("p25"), p50=F.first("p50"), p75=F.first("p75"))
         parts.append(df.agg(
             F.lit(label).alias("measure"), F.count(v).alias("count"), F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"), F.min(v).cast("double").alias("min"), q.alias("q"),
-            F.max(v).cast("double").alias("max")))
+            F.stddev_samp(v).alias("std"), F.min(v).cast("double").alias("min"),
+            qs["p25"].cast("double").alias("p25"), qs["p50"].cast("double").alias("p50"),
+            qs["p75"].cast("double").alias("p75"), F.max(v).cast("double").alias("max")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("measure", "count", "mean", "std", "min",
-                      F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
+    return out
 
 
 def missing_profile(raw: DataFrame) -> DataFrame:

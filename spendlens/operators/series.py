@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import calendar_columns, is_finite
 from spendlens.functions.calendar import CALENDAR_FEATURES
+from spendlens.operators.quantiles import exact_quantiles, join_on_keys
 
 TIME = "time_bucket"
 COST = "estimated_cost_index"
@@ -337,7 +338,11 @@ def standardize(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = DEFAUL
 def value_summary(df: DataFrame, value: str, keys: Sequence[str] = DEFAULT_KEYS, near_zero: float = 0.001) -> DataFrame:
     """count, min, mean, exact median, max, sample std and near-zero count of finite values."""
     v = F.col(value)
-    return (df.filter(is_finite(value)).groupBy(*_keys(keys))
-            .agg(F.count(F.lit(1)).alias("count"), F.min(v).alias("min"), F.avg(v).alias("mean"),
-                 F.median(v).alias("median"), F.max(v).alias("max"), F.stddev_samp(v).alias("std"),
-                 F.count_if(v < near_zero).alias("near_zero_count")))
+    finite_rows = df.filter(is_finite(value))
+    stats = (finite_rows.groupBy(*_keys(keys))
+             .agg(F.count(F.lit(1)).alias("count"), F.min(v).alias("min"), F.avg(v).alias("mean"),
+                  F.max(v).alias("max"), F.stddev_samp(v).alias("std"),
+                  F.count_if(v < near_zero).alias("near_zero_count")))
+    median = exact_quantiles(finite_rows.select(*_keys(keys), value), _keys(keys), value, [0.5], ["median"])
+    return join_on_keys(stats, median, _keys(keys)).select(
+        *_keys(keys), "count", "min", "mean", "median", "max", "std", "near_zero_count")

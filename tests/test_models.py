@@ -161,3 +161,19 @@ def test_tree_shap_equals_brute_force_shapley_values():
                     want += weight * (_conditional(tree, x, set(s) | {i}) - _conditional(tree, x, set(s)))
             assert phi[i] == pytest.approx(want, abs=1e-9)
         assert phi.sum() + ts.expected_value(tree) == pytest.approx(_conditional(tree, x, set(range(n))))
+
+
+def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
+    import numpy as np
+
+    from spendlens.operators.quantiles import exact_quantiles
+    rng = random.Random(5)
+    # Made-up values: one group holds most rows and many exact ties; a null group; a single value.
+    rows = [("hot", rng.choice([0.0, 0.0, 1.5, rng.random() * 10])) for _ in range(5000)]
+    rows += [(None, float(i)) for i in range(6)] + [("single", 7.0), ("hot", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    qs = [0.0, 0.1, 0.5, 0.9, 0.99, 1.0]
+    got = {r["g"]: [r[f"q{i}"] for i in range(len(qs))] for r in exact_quantiles(df, ["g"], "v", qs).collect()}
+    for g in ("hot", None, "single"):
+        values = np.array([v for k, v in rows if k == g and v is not None])
+        assert got[g] == pytest.approx(list(np.quantile(values, qs)))
