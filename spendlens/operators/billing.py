@@ -46,6 +46,22 @@ def non_usage(charges: DataFrame) -> DataFrame:
     return charges.filter(~F.col("ChargeCategory").eqNullSafe("Usage"))
 
 
+def filter_charges(charges: DataFrame, non_usage_only: bool = False, sign: str | None = None,
+                   day: str | None = None) -> DataFrame:
+    """Select charges: category other than 'Usage' (null counts as non-usage), positive or
+    negative cost, and one UTC charge date; every filter is optional."""
+    out = non_usage(charges) if non_usage_only else charges
+    if sign == "positive":
+        out = out.filter(F.col("BilledCost") > 0)
+    elif sign == "negative":
+        out = out.filter(F.col("BilledCost") < 0)
+    elif sign is not None:
+        raise ValueError("sign must be 'positive', 'negative' or None")
+    if day is not None:
+        out = out.filter(F.col("ChargeDate") == F.to_date(F.lit(day)))
+    return out
+
+
 def duplicate_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row: rows beyond the first among rows equal in ``columns`` (null equals null)."""
     cols = list(columns or df.columns)

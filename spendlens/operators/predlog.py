@@ -206,3 +206,22 @@ def complete_log(log: DataFrame, applied: DataFrame) -> DataFrame:
                           F.abs(_pred() - F.col("_a")).alias("absolute_error"), F.col("_r").alias("received_timestamp_utc"))
     return j.withColumns({"actual": F.when(hit, new_actual).otherwise(F.col("actual")),
                           "status": F.when(hit, F.lit("completed")).otherwise(F.col("status"))}).drop("_a", "_r")
+
+
+def frame_parity(a: DataFrame, b: DataFrame, on: Sequence[str], value: str = "predicted_next_hour_cost",
+                 atol: float = 1e-6, rtol: float = 1e-6) -> DataFrame:
+    """Compare two scorings of the same rows (for example before and after a model reload):
+    rows on one side only, rows whose values differ beyond atol + rtol * |b|, the largest
+    absolute difference, and parity when nothing differs."""
+    left = a.select(*on, F.col(value).alias("_a"), F.lit(True).alias("_in_a"))
+    right = b.select(*on, F.col(value).alias("_b"), F.lit(True).alias("_in_b"))
+    j = left.join(right, list(on), "full_outer")
+    both = F.col("_in_a").isNotNull() & F.col("_in_b").isNotNull()
+    diff = F.abs(F.col("_a") - F.col("_b"))
+    same = (F.col("_a").isNull() & F.col("_b").isNull()) | (diff <= F.lit(atol) + F.lit(rtol) * F.abs(F.col("_b")))
+    out = j.agg(F.count_if(both).alias("compared_rows"), F.count_if(F.col("_in_b").isNull()).alias("only_in_a"),
+                F.count_if(F.col("_in_a").isNull()).alias("only_in_b"),
+                F.count_if(both & ~F.coalesce(same, F.lit(False))).alias("mismatched_rows"),
+                F.max(F.when(both, diff)).alias("max_abs_diff"))
+    return out.withColumn("parity", (F.col("mismatched_rows") == 0) & (F.col("only_in_a") == 0)
+                          & (F.col("only_in_b") == 0))

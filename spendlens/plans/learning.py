@@ -2,7 +2,7 @@
 refit and gate, the retraining job, anomaly scans and model explanations.
 
 Models are fitted once on the pooled training rows of all series and evaluated per
-series.  Registered runs use 10 trees per boosted model to bound run time; the operators
+series.  The jobs default to 10 trees per boosted model to bound run time; the operators
 default to the 300-tree presets.
 """
 
@@ -29,7 +29,7 @@ from spendlens.session import job_output, materialize, store_location
 from spendlens.sources import read_table
 from spendlens.sources.sinks import append_new
 
-REGISTERED_TREES = 10
+JOB_TREES = 10
 # Feature sets compared on the same rows: base measures, base plus cost lags and trailing
 # statistics, resource measures only, and the full model features.
 LAG_FEATURES = ["cost_lag_1", "cost_lag_2", "cost_lag_3", "cost_lag_6", "cost_lag_12", "cost_lag_24",
@@ -42,11 +42,11 @@ FEATURE_SETS = {
 }
 
 
-def candidates(trees: int = REGISTERED_TREES) -> list[ml.Candidate]:
+def candidates(trees: int = JOB_TREES) -> list[ml.Candidate]:
     return ml.default_candidates(trees)
 
 
-def fit_candidates(spark: SparkSession, folder: str, trees: int = REGISTERED_TREES) -> DataFrame:
+def fit_candidates(spark: SparkSession, folder: str, trees: int = JOB_TREES) -> DataFrame:
     """Fit the boosted-tree presets and the linear model on the pooled training split and
     score each series' validation and test splits (training split included)."""
     table = materialize(split_table(spark, folder))
@@ -54,7 +54,7 @@ def fit_candidates(spark: SparkSession, folder: str, trees: int = REGISTERED_TRE
     return metrics
 
 
-def compare_feature_sets(spark: SparkSession, folder: str, trees: int = REGISTERED_TREES) -> DataFrame:
+def compare_feature_sets(spark: SparkSession, folder: str, trees: int = JOB_TREES) -> DataFrame:
     """Validation MAE of the same learner on four feature sets, with persistence on the
     same rows."""
     lags = ser.lag_rolling_features(hourly(spark, folder), KEYS).drop(COST, "cost_lag_1")
@@ -82,14 +82,14 @@ def compare_feature_sets(spark: SparkSession, folder: str, trees: int = REGISTER
 # node (child weight) and minimum split gain.
 SEARCH_SPACE = {"trees": (100, 800), "depth": (2, 8), "rate": ("log", 0.01, 0.15), "rows": (0.6, 1.0),
                 "cols": (0.6, 1.0), "min_instances": (1, 10), "min_gain": (0.0, 2.0)}
-REGISTERED_SEARCH_SPACE = dict(SEARCH_SPACE, trees=(5, 15), depth=(2, 6))
+JOB_SEARCH_SPACE = dict(SEARCH_SPACE, trees=(5, 15), depth=(2, 6))
 
 
 def hyperparameter_search(spark: SparkSession, folder: str, trials: int = 4, seed: int = 42) -> DataFrame:
     """Seeded random search minimising the pooled validation MAE (chronological split; no
     cross-validation, which would mix future into past)."""
     table = materialize(split_table(spark, folder))
-    configs = ml.random_configs(trials, seed, REGISTERED_SEARCH_SPACE)
+    configs = ml.random_configs(trials, seed, JOB_SEARCH_SPACE)
     parts = []
     for i, cfg in enumerate(configs):
         cand = ml.Candidate(f"trial_{i}", ml.gbt(cfg["trees"], cfg["depth"], cfg["rate"], cfg["rows"],
@@ -109,14 +109,14 @@ def hyperparameter_search(spark: SparkSession, folder: str, trials: int = 4, see
     return ranked.withColumn("is_best", F.col("rank") == 1)
 
 
-def select_challenger(spark: SparkSession, folder: str, trees: int = REGISTERED_TREES) -> DataFrame:
+def select_challenger(spark: SparkSession, folder: str, trees: int = JOB_TREES) -> DataFrame:
     """Fit each candidate, disqualify failures, pick the lowest validation MAE, refit on
     train + validation, score against persistence on test and gate (2 %, 30 rows)."""
     table = materialize(split_table(spark, folder))
     return ml.select_challenger(table, candidates(trees) + [ml.Candidate("train_mean", None)], KEYS)
 
 
-def refit_gain(spark: SparkSession, folder: str, trees: int = REGISTERED_TREES) -> DataFrame:
+def refit_gain(spark: SparkSession, folder: str, trees: int = JOB_TREES) -> DataFrame:
     """Test metrics of the sampled boosted-tree learner fitted on train only and refitted on
     train + validation, and the percent gain of each over the other and over persistence."""
     table = materialize(split_table(spark, folder))
@@ -141,7 +141,7 @@ def refit_gain(spark: SparkSession, folder: str, trees: int = REGISTERED_TREES)
                     gain("persistence_mae", "refit_mae").alias("refit_gain_over_persistence_pct"))
 
 
-def retraining_job(spark: SparkSession, folder: str, min_rows: int = 202, trees: int = REGISTERED_TREES,
+def retraining_job(spark: SparkSession, folder: str, min_rows: int = 202, trees: int = JOB_TREES,
                    audit_path: str | None = None) -> DataFrame:
     """Per series: skipped when the monitoring decision does not trigger retraining; blocked
     under ``min_rows`` hourly rows; else features, split, fingerprint, challenger selection
@@ -178,7 +178,7 @@ def retraining_job(spark: SparkSession, folder: str, min_rows: int = 202, trees:
                       f"{base}/staged")
 
 
-def telemetry_to_promotion(spark: SparkSession, folder: str, trees: int = REGISTERED_TREES) -> DataFrame:
+def telemetry_to_promotion(spark: SparkSession, folder: str, trees: int = JOB_TREES) -> DataFrame:
     """Raw VM traces to an hourly signal per trace set, then features over its observed hours
     (hours without data are skipped, lags follow the observed rows), a chronological split,
     challenger selection and the promotion gate per trace set."""
@@ -218,7 +218,7 @@ def anomaly_contrast(spark: SparkSession, folder: str) -> DataFrame:
         F.min(v).alias("min"), F.max(v).alias("max"))
 
 
-def feature_attributions(spark: SparkSession, folder: str, trees: int = REGISTERED_TREES) -> DataFrame:
+def feature_attributions(spark: SparkSession, folder: str, trees: int = JOB_TREES) -> DataFrame:
     """Additive Shapley attributions of two forecasters fitted on the pooled training split,
     for every modelling row and feature: the linear model (coefficient x (value - training
     mean)) and the sampled boosted trees (exact Tree SHAP).  For each row and model the
@@ -241,7 +241,7 @@ def feature_attributions(spark: SparkSession, folder: str, trees: int = REGISTER
     return out.select("series_id", TIME, "model", "feature", "value", "attribution", "base_value", "prediction")
 
 
-def model_explanation(spark: SparkSession, folder: str, k: int = 5, trees: int = REGISTERED_TREES) -> DataFrame:
+def model_explanation(spark: SparkSession, folder: str, k: int = 5, trees: int = JOB_TREES) -> DataFrame:
     """Top features of each registered model version: persistence is unsupported, a linear
     model is ranked by mean absolute attribution (reported with its signed coefficient),
     boosted trees by mean absolute Tree SHAP attribution (split-gain importance if the
