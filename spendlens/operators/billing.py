@@ -379,3 +379,15 @@ def provider_summary(history: DataFrame, providers: Sequence[str]) -> DataFrame:
                     F.coalesce("total_cost_usd", F.lit(0.0)).alias("total_cost_usd"),
                     F.coalesce("service_totals", F.create_map().cast("map<string,double>")).alias("service_totals"),
                     "time_range_start", "time_range_end"))
+
+
+def daily_provider_cost(history: DataFrame) -> DataFrame:
+    """Per UTC day, provider (trimmed, upper case; null kept) and service: net cost, positive
+    cost and rows of the normalised cost history.  Sums follow IEEE arithmetic, so an
+    infinite cost makes its day infinite."""
+    c = F.col("cost_usd")
+    return (history.withColumns({"usage_date": utc_date("time_bucket"),
+                                 "provider_name": F.upper(F.trim(F.col("provider")))})
+            .groupBy("usage_date", "provider_name", "service")
+            .agg(F.sum(c).alias("net_cost_usd"), sum_or_zero(F.when(c > 0, c)).alias("positive_cost_usd"),
+                 F.count(F.lit(1)).alias("row_count")))

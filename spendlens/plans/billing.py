@@ -146,3 +146,9 @@ def daily_service_cost(spark: SparkSession, folder: str, out_dir: str | None = N
     """Daily net and positive cost per service, written partitioned by ChargeDate."""
     table = ops.daily_service_cost(charges(spark, folder))
     return write_and_read(table, out_dir or job_output(spark, "daily_service_cost"), ["ChargeDate"])
+
+
+def daily_provider_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily net and positive cost per provider and service from the normalised cost
+    history, the history's counterpart of the daily service table."""
+    return ops.daily_provider_cost(ops.prepare_cost_history(read_table(spark, folder, "cost_history")))

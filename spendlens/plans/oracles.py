@@ -1081,3 +1081,13 @@ ORACLE_SQL.update({
     "two_sample_psi": TWO_SAMPLE_PSI_SQL,
     "multi_feature_policy": MULTI_FEATURE_POLICY_SQL,
 })
+
+DAILY_PROVIDER_COST_SQL = f"""
+WITH h AS ({COST_HISTORY_INGEST_SQL})
+SELECT CAST(time_bucket AS DATE) AS usage_date, upper(trim(provider)) AS provider_name, service,
+       sum(cost_usd) AS net_cost_usd, coalesce(sum(cost_usd) FILTER (WHERE cost_usd > 0), 0) AS positive_cost_usd,
+       count(*) AS row_count
+FROM h GROUP BY 1, 2, 3
+"""
+
+ORACLE_SQL["daily_provider_cost"] = DAILY_PROVIDER_COST_SQL

@@ -28,6 +28,7 @@ QUERIES = {
     "top_charges": billing.top_charges,
     "non_usage_charges": billing.non_usage_charges,
     "daily_service_cost": billing.daily_service_cost,
+    "daily_provider_cost": billing.daily_provider_cost,
     "hourly_validation": series.hourly_validation,
     "calendar_features": series.calendar_features,
     "next_hour_target": series.next_hour_target,
