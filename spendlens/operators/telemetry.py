@@ -35,17 +35,40 @@ def clean_samples(samples: DataFrame) -> DataFrame:
             .withColumn("sample_time", F.timestamp_seconds("timestamp_ms")))
 
 
+def _partials(rows: DataFrame, keys: list[str], sums: dict[str, str], extra: dict) -> DataFrame:
+    """Per (keys, trace_set): row count, sums and counts of the averaged columns and the
+    partial extremes.  Taking the text trace_set as a grouping key keeps this aggregation
+    over the raw rows in fixed-width (hash) buffers."""
+    return rows.groupBy(*keys, "trace_set").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.sum(c).alias(f"_s_{name}") for name, c in sums.items()],
+        *[F.count(c).alias(f"_c_{name}") for name, c in sums.items()],
+        *[agg(col).alias(f"_x_{name}") for name, (agg, col, _) in extra.items()])
+
+
+def _combine(partials: DataFrame, keys: list[str], sums: dict[str, str], extra: dict) -> DataFrame:
+    """Combine partial aggregates per keys; the minimum of the text trace_set (a sort-based
+    aggregate) only runs on these reduced rows."""
+    return partials.groupBy(*keys).agg(
+        F.min("trace_set").alias("trace_set"), F.sum("_n").alias("rows"),
+        *[(F.sum(f"_s_{name}") / F.sum(f"_c_{name}")).alias(name) for name in sums],
+        *[combine(f"_x_{name}").alias(name) for name, (_, _, combine) in extra.items()])
+
+
+def _two_level(rows: DataFrame, keys: list[str], sums: dict[str, str], extra: dict) -> DataFrame:
+    return _combine(_partials(rows, keys, sums, extra), keys, sums, extra)
+
+
 def vm_summary(samples: DataFrame) -> DataFrame:
     """Per VM: samples, first and last time, CPU mean and peak, mean memory, disk and network rates."""
     s = clean_samples(samples)
-    out = s.groupBy("vm_id").agg(
-        F.min("trace_set").alias("trace_set"), F.count(F.lit(1)).alias("rows"),
-        F.min("sample_time").alias("start_time"), F.max("sample_time").alias("end_time"),
-        F.avg("cpu_usage_pct").alias("cpu_mean"), F.max("cpu_usage_pct").alias("cpu_max"),
-        F.avg("mem_usage_kb").alias("memory_mean_kb"),
-        F.avg("disk_read_kbps").alias("disk_read_mean_kbps"), F.avg("disk_write_kbps").alias("disk_write_mean_kbps"),
-        F.avg("net_rx_kbps").alias("network_received_mean_kbps"),
-        F.avg("net_tx_kbps").alias("network_transmitted_mean_kbps"))
+    out = _two_level(
+        s, ["vm_id"],
+        {"cpu_mean": "cpu_usage_pct", "memory_mean_kb": "mem_usage_kb", "disk_read_mean_kbps": "disk_read_kbps",
+         "disk_write_mean_kbps": "disk_write_kbps", "network_received_mean_kbps": "net_rx_kbps",
+         "network_transmitted_mean_kbps": "net_tx_kbps"},
+        {"start_time": (F.min, "sample_time", F.min), "end_time": (F.max, "sample_time", F.max),
+         "cpu_max": (F.max, "cpu_usage_pct", F.max)})
     return out.withColumn("memory_mean_gb", F.col("memory_mean_kb") / F.lit(KB_PER_GB)).select(
         "vm_id", "trace_set", "rows", "start_time", "end_time", "cpu_mean", "cpu_max", "memory_mean_kb",
         "memory_mean_gb", "disk_read_mean_kbps", "disk_write_mean_kbps", "network_received_mean_kbps",
@@ -89,20 +112,45 @@ def vm_features(summary: DataFrame) -> DataFrame:
     return f.withColumn("vm_cost_index", index)
 
 
-def vm_buckets(samples: DataFrame, seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """Per VM and time bucket: samples, mean CPU % and memory (nulls skipped), mean disk and
-    network activity (a null part counts as 0) and whether any CPU reading was > 0."""
+def bucket_rows(samples: DataFrame, seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Cleaned samples as bucket inputs: VM, trace set, bucket start, CPU %, memory, disk
+    activity and network activity (a null part counts as 0) and whether CPU was > 0."""
     s = clean_samples(samples)
     disk = F.coalesce(F.col("disk_read_kbps"), F.lit(0.0)) + F.coalesce(F.col("disk_write_kbps"), F.lit(0.0))
     net = F.coalesce(F.col("net_rx_kbps"), F.lit(0.0)) + F.coalesce(F.col("net_tx_kbps"), F.lit(0.0))
-    return (s.withColumn("bucket_start", floor_to_seconds("sample_time", seconds))
-            .groupBy("vm_id", "bucket_start")
-            .agg(F.min("trace_set").alias("trace_set"), F.count(F.lit(1)).alias("samples"),
-                 F.avg("cpu_usage_pct").alias("cpu_usage_pct"), F.avg("mem_usage_kb").alias("mem_usage_kb"),
-                 F.avg(disk).alias("disk_activity_kbps"), F.avg(net).alias("network_activity_kbps"),
-                 F.coalesce(F.bool_or(F.col("cpu_usage_pct") > 0), F.lit(False)).alias("active"))
-            .select("vm_id", "trace_set", "bucket_start", "samples", "cpu_usage_pct", "mem_usage_kb",
-                    "disk_activity_kbps", "network_activity_kbps", "active"))
+    return s.select("vm_id", "trace_set", floor_to_seconds("sample_time", seconds).alias("bucket_start"),
+                    F.col("cpu_usage_pct").alias("cpu"), F.col("mem_usage_kb").alias("mem"), disk.alias("disk"),
+                    net.alias("net"), (F.col("cpu_usage_pct") > 0).alias("act"))
+
+
+BUCKET_KEYS = ["vm_id", "bucket_start"]
+BUCKET_MEANS = {"cpu_usage_pct": "cpu", "mem_usage_kb": "mem", "disk_activity_kbps": "disk",
+                "network_activity_kbps": "net"}
+
+
+def _bucket_extra():
+    return {"active": (F.bool_or, "act", F.bool_or)}
+
+
+def bucket_partials(rows: DataFrame) -> DataFrame:
+    """Partial sums and counts per VM, bucket and trace set; any number of partial tables
+    over disjoint rows combine into the same buckets."""
+    return _partials(rows, BUCKET_KEYS, BUCKET_MEANS, _bucket_extra())
+
+
+def combine_bucket_partials(partials: DataFrame) -> DataFrame:
+    """Per VM and bucket: samples, mean CPU % and memory (nulls skipped), mean disk and
+    network activity and whether any CPU reading was > 0."""
+    out = _combine(partials, BUCKET_KEYS, BUCKET_MEANS, _bucket_extra())
+    return out.select("vm_id", "trace_set", "bucket_start", F.col("rows").alias("samples"), "cpu_usage_pct",
+                      "mem_usage_kb", "disk_activity_kbps", "network_activity_kbps",
+                      F.coalesce(F.col("active"), F.lit(False)).alias("active"))
+
+
+def vm_buckets(samples: DataFrame, seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """Per VM and time bucket: samples, mean CPU % and memory (nulls skipped), mean disk and
+    network activity (a null part counts as 0) and whether any CPU reading was > 0."""
+    return combine_bucket_partials(bucket_partials(bucket_rows(samples, seconds)))
 
 
 def fleet_series(buckets: DataFrame, keys: Sequence[str] = ("trace_set",)) -> DataFrame:
