@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import series as ser
 from spendlens.operators import telemetry as tel
-from spendlens.session import job_output
+from spendlens.session import job_output, materialize
 from spendlens.sources import read_table
 from spendlens.sources.sinks import write_and_read
 
@@ -32,7 +32,8 @@ def vm_feature_index(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 
 def vm_cost_index_summary(spark: SparkSession, folder: str) -> DataFrame:
-    feats = tel.vm_features(tel.vm_summary(samples(spark, folder))).withColumn("_all", F.lit(1))
+    # One row per VM, read several times by the summary: cut its lineage once.
+    feats = materialize(tel.vm_features(tel.vm_summary(samples(spark, folder)))).withColumn("_all", F.lit(1))
     out = ser.value_summary(feats, "vm_cost_index", ["_all"])
     return out.select("count", "min", "mean", "median", "max", "std", "near_zero_count")
 
