@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.session import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -35,6 +37,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: Column | str, qs:
     srt = (vals.repartitionByRange("_k", "_v", "_h").sortWithinPartitions("_k", "_v", "_h")
            .withColumn("_id", F.monotonically_increasing_id())
            .withColumns({"_pid": F.shiftrightunsigned("_id", 33), "_ix": F.col("_id").bitwiseAND(F.lit(_LOW_BITS))}))
+    # The positions are read twice (block counts, then the picked ranks); checkpointing the
+    # narrow sorted projection pins one partitioning for both, also across lost executors.
+    srt = materialize(srt.select("_k", *ks, "_v", "_pid", "_ix"))
     blocks = srt.groupBy("_pid", "_k").agg(F.count(F.lit(1)).alias("_c"), F.min("_ix").alias("_first"),
                                            *[F.first(k).alias(k) for k in ks])
     w = Window.partitionBy("_k").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
