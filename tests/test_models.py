@@ -177,3 +177,44 @@ def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
     for g in ("hot", None, "single"):
         values = np.array([v for k, v in rows if k == g and v is not None])
         assert got[g] == pytest.approx(list(np.quantile(values, qs)))
+
+
+def test_vectorised_tree_shap_equals_the_recursive_one():
+    import numpy as np
+
+    from spendlens.operators import treeshap as ts
+    rng = np.random.default_rng(11)
+
+    def random_tree(depth, n_features):
+        tree = {k: [] for k in ("left", "right", "feature", "threshold", "value", "cover")}
+
+        def grow(d, cover):
+            idx = len(tree["left"])
+            for k in tree:
+                tree[k].append(0)
+            tree["cover"][idx] = float(cover)
+            tree["value"][idx] = float(rng.normal())
+            if d == depth or cover < 2:
+                tree["left"][idx] = tree["right"][idx] = tree["feature"][idx] = -1
+                return idx
+            tree["feature"][idx] = int(rng.integers(n_features))
+            tree["threshold"][idx] = float(rng.normal())
+            share = int(rng.integers(1, cover))
+            tree["left"][idx] = grow(d + 1, share)
+            tree["right"][idx] = grow(d + 1, cover - share)
+            return idx
+
+        grow(0, 500)
+        return tree
+
+    ensemble = [(1.0, random_tree(5, 4)), (0.1, random_tree(4, 4)), (0.1, random_tree(3, 4))]
+    x = rng.normal(size=(40, 4))
+    # A value exactly on a threshold goes left, as in the fitted trees.
+    x[0, ensemble[0][1]["feature"][0]] = ensemble[0][1]["threshold"][0]
+    fast, base = ts.shap_values(x, ensemble)
+    for r in range(x.shape[0]):
+        slow = np.zeros(4)
+        for weight, tree in ensemble:
+            ts.tree_shap(x[r], tree, slow, weight)
+        assert fast[r] == pytest.approx(slow, abs=1e-10)
+    assert base == pytest.approx(sum(w * ts.expected_value(t) for w, t in ensemble))
