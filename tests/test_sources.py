@@ -107,3 +107,17 @@ def test_frame_parity(spark):
     assert r["max_abs_diff"] == pytest.approx(0.5) and not r["parity"]
     assert frame_parity(a, a, ["k"]).collect()[0]["parity"]
 
+
+
+def test_filter_charges(spark):
+    import datetime as dt
+
+    from spendlens.operators.billing import filter_charges
+    d1, d2 = dt.date(2026, 3, 31), dt.date(2026, 4, 1)
+    rows = spark.createDataFrame([("Usage", 1.0, d1), ("usage", -1.0, d1), (None, 2.0, d2), ("Credit", -3.0, d2)],
+                                 "ChargeCategory string, BilledCost double, ChargeDate date")
+    assert filter_charges(rows, non_usage_only=True).count() == 3
+    assert filter_charges(rows, sign="negative").count() == 2
+    assert filter_charges(rows, non_usage_only=True, sign="positive", day="2026-04-01").count() == 1
+    with pytest.raises(ValueError):
+        filter_charges(rows, sign="zero")
