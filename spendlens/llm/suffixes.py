@@ -164,6 +164,38 @@ def without_repeated_strings(docs: DataFrame, window: int = 100) -> DataFrame:
     return cut_strings(docs, repeated_strings(docs, window))
 
 
+def cut_documents(docs: DataFrame, window: int = 100) -> DataFrame:
+    """``docs`` with repeated strings cut from their texts; a character is cut whole or not at all."""
+    import pyarrow as pa
+
+    names = docs.columns
+
+    def whole(text: bytes, at: int) -> bool:
+        return at >= len(text) or text[at] & 0xC0 != 0x80
+
+    def cut(text: str | None, spans: list[dict] | None) -> str | None:
+        if not spans or text is None:
+            return text
+        data = text.encode()
+        removed, _ = kept_parts(spans, len(data))
+        out, at = [], 0
+        for a, b in removed:
+            while not whole(data, a):
+                a += 1
+            while not whole(data, b):
+                b -= 1
+            out.append(data[at:a])
+            at = b
+        return b"".join([*out, data[at:]]).decode()
+
+    def run(batches):
+        for b in batches:
+            texts = pa.array(map(cut, b["text"].to_pylist(), b["strings_to_cut"].to_pylist()), pa.string())
+            yield pa.record_batch([texts if c == "text" else b[c] for c in names], names)
+    spans = repeated_strings(docs, window).select(F.col("doc_id").alias("cut_id"), F.col("spans").alias("strings_to_cut"))
+    return docs.join(spans, docs["doc_id"] == spans["cut_id"], "left").drop("cut_id").mapInArrow(run, docs.schema)
+
+
 def document_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that start earlier."""
     out = without_repeated_strings(documents(spark, folder))

@@ -86,10 +86,16 @@ def token_counts(docs: DataFrame, content: str, limit: int = 1024) -> DataFrame:
 
 
 def encoded(docs: DataFrame, content: str) -> DataFrame:
-    """Token ids of every whole text: doc_id, ids (array of int).  Null texts have none."""
+    """Token ids of every whole text: doc_id, n_tokens, ids (array of int) and intact.
+
+    ``intact`` tells whether the ids decode to the same text.  Null texts have no ids.
+    """
     import pyarrow as pa
-    return per_text(docs, content, "ids array<int>",
-                    lambda model, t: (pa.scalar(model.encode(t), pa.list_(pa.int32())),))
+
+    def row(model: TokenAutomaton, text: str) -> tuple:
+        ids = model.encode(text)
+        return len(ids), pa.scalar(ids, pa.list_(pa.int32())), model.decode(ids) == text.encode()
+    return per_text(docs, content, "n_tokens long, ids array<int>, intact boolean", row)
 
 
 def decoded(ids: DataFrame, content: str) -> DataFrame:

@@ -32,3 +32,11 @@ def test_repeated_rows_are_one_document(spark):
     text = " ".join(f"w{i}" for i in range(60))
     out = suffixes.without_repeated_strings(docs(spark, [(1, text), (1, text), (None, text), (2, text)])).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in out) == [(0, 0), (1, 0), (1, 0), (2, len(text))]
+
+
+def test_cuts_whole_characters(spark):
+    texts = ["é" * 120 + "tail", "xé" + "é" * 119 + "\xa9 end", None]
+    rows = docs(spark, list(enumerate(texts)))
+    found = table(suffixes.cut_documents(rows.withColumn("spans", rows["lang"])))
+    assert [found[i].text for i in range(3)] == ["étail", "x\xa9 end", None]
+    assert found[0].spans == "en"
