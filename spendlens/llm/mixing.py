@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlens.llm.common import WORD, documents, saved, words
 
 #: Documents in one range of a source's random order; each range is summed and sorted alone.
-RANGE_ROWS = 50_000
+RANGE_ROWS = 5_000
 
 
 def source_targets(sizes: DataFrame, share: float = 1.5, weights: tuple[float, ...] = (5, 2, 1),

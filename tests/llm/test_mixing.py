@@ -22,7 +22,7 @@ def plain_targets(sizes, weights=(5, 2, 1), share=1.5, most=2):
     return target
 
 
-@pytest.mark.parametrize("range_rows", [50_000, 7])
+@pytest.mark.parametrize("range_rows", [5_000, 7])
 def test_targets_and_budgets(spark, range_rows):
     rng = random.Random(3)
     rows = [(i, " ".join("x" * rng.randrange(0, 40)), rng.choice(["a", "a", "a", "b", "é", "Z", None])) for i in range(400)]
