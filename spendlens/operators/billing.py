@@ -124,7 +124,7 @@ def cost_by(charges: DataFrame, dim: str = "ServiceName") -> DataFrame:
     total = global_stats(charges, t=F.sum("BilledCost"))["t"]
     return (join_on_keys(grouped, median, [dim])
             .select(dim, "total_cost", "mean_cost", "median_cost", "row_count",
-                    (F.col("total_cost") / total * 100).alias("pct_of_net_total")))
+                    (F.try_divide("total_cost", total) * 100).alias("pct_of_net_total")))
 
 
 def signed_cost_by(charges: DataFrame, dim: str = "ServiceName") -> DataFrame:
@@ -136,7 +136,7 @@ def signed_cost_by(charges: DataFrame, dim: str = "ServiceName") -> DataFrame:
         s["positive_cost"].alias("positive_cost"), s["negative_cost"].alias("negative_cost"),
         F.count(F.lit(1)).alias("row_count"))
     positive_total = global_stats(charges, t=F.sum(F.when(c > 0, c)))["t"]
-    return grouped.withColumn("pct_of_positive_total", F.col("positive_cost") / positive_total * 100)
+    return grouped.withColumn("pct_of_positive_total", F.try_divide("positive_cost", positive_total) * 100)
 
 
 def cost_concentration(charges: DataFrame, dim: str = "ServiceName") -> DataFrame:
@@ -151,7 +151,7 @@ def cost_concentration(charges: DataFrame, dim: str = "ServiceName") -> DataFram
     return (grouped
             .withColumn("rank", F.row_number().over(w))
             .withColumn("cumulative_cost", F.sum("net_cost").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-            .select("rank", dim, "net_cost", "cumulative_cost", (F.col("cumulative_cost") / total * 100).alias("cumulative_pct")))
+            .select("rank", dim, "net_cost", "cumulative_cost", (F.try_divide("cumulative_cost", total) * 100).alias("cumulative_pct")))
 
 
 def top_costs(charges: DataFrame, charges_k: int = 20, groups_k: int = 15, dim: str = "ServiceName",
@@ -204,7 +204,7 @@ def cost_sign_breakdown(charges: DataFrame) -> DataFrame:
                 [(n, [F.col(f"{n}_n"), F.col(f"{n}_t"), F.col(f"{n}_lo"), F.col(f"{n}_hi")]) for n, _ in classes],
                 ["row_count", "total_cost", "min_cost", "max_cost"])
     return out.select("sign", "row_count",
-                      (F.col("row_count") / F.col("all_rows") * 100).alias("pct_of_rows"),
+                      (F.try_divide("row_count", "all_rows") * 100).alias("pct_of_rows"),
                       "total_cost", "min_cost", "max_cost")
 
 
@@ -269,7 +269,7 @@ def missing_profile(raw: DataFrame) -> DataFrame:
     items = [(c, [F.lit(raw.schema[c].dataType.simpleString()), F.col(f"m{i}")]) for i, c in enumerate(raw.columns)]
     out = stack(one, ["_rows"], "column_name", items, ["data_type", "missing_count"])
     return out.select("column_name", "data_type", "missing_count",
-                      (F.col("missing_count") / F.col("_rows") * 100).alias("missing_pct"),
+                      (F.try_divide("missing_count", "_rows") * 100).alias("missing_pct"),
                       (F.col("missing_count") == F.col("_rows")).alias("all_missing"))
 
 

@@ -30,9 +30,9 @@ def _zone_free(df: DataFrame, c: str):
 
 def fingerprint(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key (or one row for the whole table): row_count and a 64-hex fingerprint of the
-    multiset of rows over the non-key columns (sorted by name)."""
+    multiset of rows over all columns (sorted by name), keys included."""
     ks = list(keys)
-    cols = sorted(c for c in df.columns if c not in ks)
+    cols = sorted(df.columns)
     row_hash = F.sha2(F.to_json(F.struct(*[_zone_free(df, c) for c in cols])), 256)
     slices = [F.conv(F.substring(row_hash, 1 + i * _SLICE_HEX, _SLICE_HEX), 16, 10).cast("decimal(38,0)")
               for i in range(_SLICES)]

@@ -196,16 +196,19 @@ def attach_actuals(log: DataFrame, actuals: DataFrame) -> DataFrame:
 
 
 def complete_log(log: DataFrame, applied: DataFrame) -> DataFrame:
-    """The log with applied actuals merged: awaiting records of those ids become completed
-    with actual, absolute error and receipt time."""
+    """The log with applied actuals merged: the record that an actual applied to, the newest
+    awaiting one of its id, becomes completed with actual, absolute error and receipt time."""
     a = applied.select("prediction_id", F.col("actual_next_hour_cost").alias("_a"),
-                       F.col("received_timestamp_utc").alias("_r"))
-    j = log.join(a, "prediction_id", "left")
-    hit = F.col("_a").isNotNull() & (F.col("status") == "awaiting_actual")
+                       F.col("received_timestamp_utc").alias("_r"), F.col("predicted_next_hour_cost").alias("_p"))
+    awaiting = F.col("status") == "awaiting_actual"
+    newest = Window.partitionBy("prediction_id").orderBy(
+        awaiting.desc_nulls_last(), F.col("prediction_timestamp_utc").desc_nulls_last(), _pred().eqNullSafe(F.col("_p")).desc())
+    j = log.join(a, "prediction_id", "left").withColumn("_turn", F.row_number().over(newest))
+    hit = F.col("_a").isNotNull() & awaiting & (F.col("_turn") == 1)
     new_actual = F.struct(F.col("_a").alias("actual_next_hour_cost"),
                           F.abs(_pred() - F.col("_a")).alias("absolute_error"), F.col("_r").alias("received_timestamp_utc"))
     return j.withColumns({"actual": F.when(hit, new_actual).otherwise(F.col("actual")),
-                          "status": F.when(hit, F.lit("completed")).otherwise(F.col("status"))}).drop("_a", "_r")
+                          "status": F.when(hit, F.lit("completed")).otherwise(F.col("status"))}).drop("_a", "_r", "_p", "_turn")
 
 
 def frame_parity(a: DataFrame, b: DataFrame, on: Sequence[str], value: str = "predicted_next_hour_cost",

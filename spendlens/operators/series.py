@@ -149,15 +149,18 @@ def forecasting_features(hourly: DataFrame, keys: Sequence[str] = DEFAULT_KEYS,
     """Modelling table of validated series: 7 measures, 8 calendar values, 6 changes,
     cost lag and next-hour target.  A series of n rows gives n - 2 rows.
 
-    With ``validate=False`` the previous and next rows are the neighbouring observed rows,
-    whatever their distance (for series with known gaps, such as a signal built from
-    traces with outages)."""
+    With ``validate=False`` gaps are allowed (for a signal built from traces with outages):
+    only hours whose previous and next hours were observed give a row."""
     w = ordered_window(keys)
     base = hourly.select(*_keys(keys), TIME, *BASE_MEASURES)
     if validate:
         base = validated(base, keys)
     feats = add_target(add_changes(add_calendar(base), keys), keys)
     feats = feats.withColumn("_rn", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(series_window(keys)))
+    if not validate:
+        apart = lambda a, b: F.unix_seconds(a) - F.unix_seconds(b) == 3600
+        feats = feats.withColumn("_beside", apart(F.col(TIME), F.lag(TIME).over(w)) & apart(F.lead(TIME).over(w), F.col(TIME)))
+        feats = feats.filter("_beside")
     return (feats.filter((F.col("_rn") > 1) & (F.col("_rn") < F.col("_n")))
             .select(*_keys(keys), TIME, *MODEL_FEATURES, TARGET))
 

@@ -98,7 +98,7 @@ def charge_duplicate_profile(spark: SparkSession, folder: str) -> DataFrame:
     dups = ops.duplicate_rows(raw)
     one = rows.withColumn("duplicate_rows", global_stats(dups, d=F.first("duplicate_rows"))["d"])
     return one.select("row_count", "duplicate_rows",
-                      (F.col("duplicate_rows") / F.col("row_count") * 100).alias("duplicate_pct"))
+                      (F.try_divide("duplicate_rows", "row_count") * 100).alias("duplicate_pct"))
 
 
 def charge_cardinality(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,7 +144,7 @@ def refit_gain(spark: SparkSession, folder: str, trees: int = JOB_TREES) -> Data
 def retraining_job(spark: SparkSession, folder: str, min_rows: int = 202, trees: int = JOB_TREES,
                    audit_path: str | None = None) -> DataFrame:
     """Per series: skipped when the monitoring decision does not trigger retraining; blocked
-    under ``min_rows`` hourly rows; else features, split, fingerprint, challenger selection
+    under ``min_rows`` hourly rows; invalid when the series fails validation; else features, split, fingerprint, challenger selection
     and gate give candidate_ready or candidate_rejected.  Appends one audit row per series
     and run; never promotes."""
     run_id = uuid.uuid4().hex
@@ -166,6 +166,8 @@ def retraining_job(spark: SparkSession, folder: str, min_rows: int = 202, trees:
             ("gate", "string")]])
     job_status = (F.when(~F.coalesce(F.col("decision") == "trigger_retraining", F.lit(False)), F.lit("skipped"))
                   .when(F.coalesce(F.col("hourly_rows"), F.lit(0)) < min_rows, F.lit("blocked"))
+                  .when(F.col("modelling_rows").isNull(), F.lit("invalid_series"))
+                  .when(F.col("gate").isin("refit_failed", "refused_predictions"), F.lit("candidate_failed"))
                   .when(F.col("gate") == "promote_candidate", F.lit("candidate_ready"))
                   .otherwise(F.lit("candidate_rejected")))
     audit = out.select(F.lit(run_id).alias("run_id"), F.lit(datetime.now(timezone.utc).isoformat()).alias("run_at"),
@@ -179,8 +181,8 @@ def retraining_job(spark: SparkSession, folder: str, min_rows: int = 202, trees:
 
 
 def telemetry_to_promotion(spark: SparkSession, folder: str, trees: int = JOB_TREES) -> DataFrame:
-    """Raw VM traces to an hourly signal per trace set, then features over its observed hours
-    (hours without data are skipped, lags follow the observed rows), a chronological split,
+    """Raw VM traces to an hourly signal per trace set, then features of the hours whose
+    neighbours were observed too, a chronological split,
     challenger selection and the promotion gate per trace set."""
     signal = tjobs.telemetry_hourly_signal(spark, folder).withColumnRenamed("trace_set", "series_id")
     observed = signal
@@ -198,7 +200,7 @@ def _standardized(spark: SparkSession, folder: str) -> DataFrame:
     return ser.standardize(base, BASE_MEASURES, KEYS).select("series_id", TIME, *BASE_MEASURES)
 
 
-def isolation_forest_scan(spark: SparkSession, folder: str, trees: int = 100, contamination: float = 0.05) -> DataFrame:
+def isolation_forest_scan(spark: SparkSession, folder: str, trees: int = 300, contamination: float = 0.05) -> DataFrame:
     """Score every validated hour with an isolation forest on the seven standardised
     measures; the top 5 % of each series are flagged."""
     scored = iso.isolation_forest(_standardized(spark, folder), BASE_MEASURES, KEYS, trees, 256, contamination)

@@ -41,7 +41,7 @@ def version_leaderboard(spark: SparkSession, folder: str, baseline_version: str
     base = global_stats(m, b=F.max(F.when(F.col("version") == baseline_version, F.col("mae"))))["b"]
     # One row per model version: a window without keys over a handful of rows.
     ranked = m.withColumn("rank", F.row_number().over(Window.orderBy("mae", "version")).cast("int"))
-    return ranked.select("version", "rank", "mae", ((base - F.col("mae")) / base * 100).alias("improvement_pct"),
+    return ranked.select("version", "rank", "mae", (F.try_divide(base - F.col("mae"), base) * 100).alias("improvement_pct"),
                          (F.col("mae") < base).alias("accepted"), (F.col("rank") == 1).alias("is_best"))
 
 

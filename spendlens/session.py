@@ -2,12 +2,13 @@
 
 Jobs never write to a machine-local temporary folder.  Every job output goes under the
 shared folder the cluster names in ``spark.checkpoint.dir`` (or the SparkContext's
-checkpoint directory); only when neither is set do jobs fall back to the SQL warehouse
-directory, which is the cluster's managed-table location.
+checkpoint directory).  Without either a cluster job stops with an error; a local session, whose
+driver and executors are one process, uses the SQL warehouse folder.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,8 +43,10 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        root = spark.conf.get("spark.sql.warehouse.dir")  # driver and executors are one process
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 

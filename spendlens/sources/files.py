@@ -55,9 +55,9 @@ def read_vm_traces(spark: SparkSession, folder: str, trace_set: str | None = Non
     """VM trace files (one per VM, named <vm_id>.csv, fields separated by semicolon and tab)
     as vm_samples rows.  Headers are trimmed, the time column holds epoch seconds despite
     its name, measures are coerced to numbers and rows without a readable time are
-    dropped; files that cannot be read are skipped."""
+    dropped; a line that lacks fields keeps the others; files that cannot be read are skipped."""
     raw = (spark.read.option("header", "true").option("sep", ";\t").option("inferSchema", "false")
-           .option("ignoreCorruptFiles", "true").option("mode", "DROPMALFORMED").csv(folder))
+           .option("ignoreCorruptFiles", "true").csv(folder))
     raw = raw.toDF(*[c.strip() for c in raw.columns])
     require_columns(raw, [TRACE_TIME, *TRACE_COLUMNS], "VM trace")
     stem = F.regexp_extract(F.col("_metadata.file_name"), r"^([0-9]+)\.[^.]*$", 1)
