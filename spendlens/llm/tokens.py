@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable, Iterator
 from functools import reduce
@@ -67,7 +68,11 @@ def per_text(docs: DataFrame, content: str, schema: str, row: Callable[[TokenAut
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = automaton(content)
         for batch in batches:
+            # The compiled tables hold millions of objects and no garbage: keep the collector off them.
+            gc.disable()
             found = [row(model, t) for t in batch["text"].to_pylist()]
+            gc.freeze()
+            gc.enable()
             if found:
                 yield pa.record_batch([batch["doc_id"], *map(pa.array, zip(*found))], ["doc_id", *names])
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
