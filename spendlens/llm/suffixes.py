@@ -10,6 +10,8 @@ Spark's shuffle keeps the tuples on disk, so a corpus of any size is sorted in b
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from spendlens.llm.windows import RollingHash, anchor_runs, kept_parts, later, s
 
 #: Bytes whose hash picks a window's anchor.
 ANCHOR_BYTES = 16
+#: Runs whose texts a task hands on together.
+RUNS_AT_ONCE = 20_000
 
 
 def runs_of_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -122,11 +126,12 @@ def repeated_strings(docs: DataFrame, window: int = 100) -> DataFrame:
     spans = runs.where("open").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "last", "shift")).alias("runs"))
 
     def texts_of(batches):
+        names = ["anchor", "doc_id", "first", "count", "shift", "text"]
         for b in batches:
-            rows = [(r["anchor"], d, r["first"], r["last"] - r["first"] - window + 1, r["shift"], t[r["first"]:r["last"]])
-                    for d, t, runs in zip(b["doc_id"].to_pylist(), b["text"].to_pylist(), b["runs"].to_pylist()) for r in runs]
-            if rows:
-                yield pa.record_batch([*map(pa.array, zip(*rows))], ["anchor", "doc_id", "first", "count", "shift", "text"])
+            every = ((r["anchor"], d.as_py(), r["first"], r["last"] - r["first"] - window + 1, r["shift"], text[r["first"]:r["last"]])
+                     for d, t, runs in zip(b["doc_id"], b["text"], b["runs"]) for text in [t.as_py()] for r in runs.as_py())
+            while rows := list(islice(every, RUNS_AT_ONCE)):  # runs overlap, so their texts take several times the batch
+                yield pa.record_batch([*map(pa.array, zip(*rows))], names)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).where("text is not null")
     opened = (texts.join(spans, "doc_id").select("doc_id", "text", "runs")
               .mapInArrow(texts_of, "anchor long, doc_id long, first long, count long, shift long, text binary"))
