@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from functools import reduce
 from hashlib import sha256
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,11 +96,9 @@ def encoded(docs: DataFrame, content: str) -> DataFrame:
 
     ``intact`` tells whether the ids decode to the same text.  Null texts have no ids.
     """
-    import pyarrow as pa
-
     def row(model: TokenAutomaton, text: str) -> tuple:
         ids = model.encode(text)
-        return len(ids), pa.scalar(ids, pa.list_(pa.int32())), model.decode(ids) == text.encode()
+        return len(ids), np.array(ids, np.int32), model.decode(ids) == text.encode()
     return per_text(docs, content, "n_tokens long, ids array<int>, intact boolean", row)
 
 
