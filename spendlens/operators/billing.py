@@ -242,7 +242,7 @@ def cost_histogram(charges: DataFrame, bins: int = 100) -> DataFrame:
 def describe(df: DataFrame, measures: dict[str, str]) -> DataFrame:
     """count, mean, sample std, min, quartiles (linear interpolation) and max per measure.
 
-    Moments come from one aggregation; the quartiles from ``exact_quantiles``, which sorts
+    Moments come from one aggregation; the quartiles from ``exact_quantiles``, which spreads
     the values across partitions instead of holding them in one task.
     """
     parts = []

@@ -1,12 +1,12 @@
 """Exact quantiles without gathering a group in one task.
 
-The values are range-partitioned and sorted by (group, value, row hash), so a hot group is
-spread over many partitions (the row hash splits even runs of one repeated value).  Each
-partition reports, per group, how many values it holds; a running sum over that small
-table gives the rank of each partition's first value.  The few ranks a quantile needs are
-then located as (partition, position) pairs — a table of at most two rows per group and
-quantile — and picked from the sorted data by a join whose small side is that table.
-Quantiles interpolate linearly between order statistics at position q * (n - 1).
+Equal values are counted first, so a value that fills most of a group is one row from then on.
+The distinct values are range-partitioned by (group, value), which spreads a large group over
+many partitions.  Each partition reports, per group, how many values it holds; a running sum
+over that small table gives the rank of each partition's first value.  The few ranks a quantile
+needs are then located as offsets in one partition, a table of at most two rows per group and
+quantile, and picked by a join whose small side is that table.  Quantiles interpolate linearly
+between order statistics at position q * (n - 1).
 
 Groups are identified internally by the JSON text of their key values, so a null key is
 a group of its own like any other value.
@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 
 from spendlens.session import materialize
 
-_LOW_BITS = (1 << 33) - 1
-
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: Column | str, qs: Sequence[float],
                     names: Sequence[str] | None = None) -> DataFrame:
@@ -32,16 +30,12 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: Column | str, qs:
     ks = list(keys)
     v = F.col(value) if isinstance(value, str) else value
     group = F.to_json(F.array(*[F.col(k) for k in ks])) if ks else F.lit("[]")
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    vals = df.select(*ks, group.alias("_k"), v.alias("_v"), row_hash.alias("_h")).filter(F.col("_v").isNotNull())
-    srt = (vals.repartitionByRange("_k", "_v", "_h").sortWithinPartitions("_k", "_v", "_h")
-           .withColumn("_id", F.monotonically_increasing_id())
-           .withColumns({"_pid": F.shiftrightunsigned("_id", 33), "_ix": F.col("_id").bitwiseAND(F.lit(_LOW_BITS))}))
-    # The positions are read twice (block counts, then the picked ranks); checkpointing the
-    # narrow sorted projection pins one partitioning for both, also across lost executors.
-    srt = materialize(srt.select("_k", *ks, "_v", "_pid", "_ix"))
-    blocks = srt.groupBy("_pid", "_k").agg(F.count(F.lit(1)).alias("_c"), F.min("_ix").alias("_first"),
-                                           *[F.first(k).alias(k) for k in ks])
+    counted = (df.select(*ks, group.alias("_k"), v.alias("_v")).filter(F.col("_v").isNotNull())
+               .groupBy("_k", *ks, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    # The partition numbers are read twice (block counts, then the picked ranks); the stored
+    # rows pin one partitioning for both, also across lost executors.
+    srt = materialize(counted.repartitionByRange("_k", "_v").withColumn("_pid", F.spark_partition_id()))
+    blocks = srt.groupBy("_pid", "_k").agg(F.sum("_c").alias("_c"), *[F.first(k).alias(k) for k in ks])
     w = Window.partitionBy("_k").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumns({"_start": F.coalesce(F.sum("_c").over(w), F.lit(0)),
                                  "_n": F.sum("_c").over(Window.partitionBy("_k"))})
@@ -50,10 +44,12 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: Column | str, qs:
     wanted = wanted.withColumn("_pos", F.col("_q") * (F.col("_n") - 1).cast("double"))
     wanted = wanted.withColumns({"_lo": F.floor("_pos").cast("bigint"), "_hi": F.ceil("_pos").cast("bigint")})
     ranks = wanted.select("_k", "_qi", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank"))
-    located = (ranks.join(blocks.select("_k", "_pid", "_c", "_first", "_start"), "_k")
+    located = (ranks.join(blocks.select("_k", "_pid", "_c", "_start"), "_k")
                .filter((F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_start") + F.col("_c")))
-               .select("_k", "_qi", "_rank", "_pid", (F.col("_first") + F.col("_rank") - F.col("_start")).alias("_ix")))
-    picked = srt.select("_pid", "_ix", "_v").join(located, ["_pid", "_ix"])
+               .select("_k", "_qi", "_rank", "_pid", (F.col("_rank") - F.col("_start")).alias("_offset")))
+    up_to = F.sum("_c").over(Window.partitionBy("_pid", "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    picked = (srt.select("_pid", "_k", "_v", "_c", up_to.alias("_end")).join(located, ["_pid", "_k"])
+              .filter((F.col("_offset") < F.col("_end")) & (F.col("_offset") >= F.col("_end") - F.col("_c"))))
     per_rank = picked.groupBy("_k", "_qi").agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("_m"))
     q = wanted.join(per_rank, ["_k", "_qi"])
     lo_v, hi_v = F.element_at("_m", F.col("_lo")), F.element_at("_m", F.col("_hi"))

@@ -179,6 +179,20 @@ def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
         assert got[g] == pytest.approx(list(np.quantile(values, qs)))
 
 
+def test_exact_quantiles_send_a_common_value_once_per_task(spark, monkeypatch):
+    from spendlens.operators import quantiles
+    stored = []
+    keep = quantiles.materialize
+    monkeypatch.setattr(quantiles, "materialize", lambda df: stored.append(keep(df)) or stored[-1])
+    # Made-up values: four of five are equal.
+    df = spark.range(20_000).selectExpr("if(id % 5 = 0, id, 3600) AS v")
+    got = quantiles.exact_quantiles(df, [], "v", [0.05, 0.5, 0.95]).first()
+    values = sorted(i if i % 5 == 0 else 3600 for i in range(20_000))
+    assert list(got) == pytest.approx([values[int(q * 19_999)] + (q * 19_999) % 1 * (values[int(q * 19_999) + 1] - values[int(q * 19_999)])
+                                       for q in (0.05, 0.5, 0.95)])
+    assert stored[0].where("_v = 3600").count() == 1
+
+
 def test_vectorised_tree_shap_equals_the_recursive_one():
     import numpy as np
 
