@@ -23,9 +23,9 @@ FRAGMENT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 START = None, ((b"", ()),)
 STATE, REST = -1, -2  # beside the bytes, the keys of a row
 #: States compiled by a task before it starts afresh.
-KEPT_STATES = 200_000
+KEPT_STATES = 100_000
 #: Encoded fragments kept by a task; the store starts afresh beyond it.
-KEPT = 300_000
+KEPT = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -142,7 +142,10 @@ class TokenAutomaton:
         to = self.table.get(state)
         if to is None:
             if len(self.table) >= KEPT_STATES:
+                for old in self.table.values():  # rows refer to each other in circles: cut them, or they stay in memory
+                    old.clear()
                 self.table = {START: self.row(START)}
+                self.arcs.clear()
             to = self.table[state] = self.row(state)
         at[byte] = to, out
         return at[byte]
