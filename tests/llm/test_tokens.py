@@ -50,3 +50,13 @@ def test_tables(spark, content, library):
         assert trips[i][1:] == (len(ids), sha256(",".join(map(str, ids)).encode()).hexdigest(), sha256((text or "").encode()).hexdigest())
         assert back[i].text == (text or "")
     assert tokens.token_counts(rows.limit(0), content).count() == 0
+
+
+def test_replaced_tables_change_nothing(content, library, monkeypatch):
+    from spendlens.llm import bpe
+    monkeypatch.setattr(bpe, "KEPT_STATES", 7)
+    monkeypatch.setattr(bpe, "KEPT", 3)
+    text = "Unbelievable reinterpretations, 12345 naïve façades; tokenisation\n\n  indented words again and again " * 3
+    model = bpe.TokenAutomaton(content)
+    assert model.encode(text) == library.encode(text, add_special_tokens=False).ids
+    assert len(model.table) <= 8
