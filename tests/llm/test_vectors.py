@@ -30,5 +30,20 @@ def test_links_match_all_pairs(spark, block):
     assert all(found[2000 + i][1:] == (0, 2000 + i, True) for i in range(len(odd)))
 
 
+def test_links_near_the_threshold(spark):
+    rng = np.random.default_rng(2)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    x = unit(rng.normal(size=(3_000, 64)))
+    aside = rng.normal(size=x.shape)
+    aside = unit(aside - (aside * x).sum(axis=1, keepdims=True) * x)
+    cosine = rng.uniform(0.951, 0.98, size=(len(x), 1))
+    y = cosine * x + np.sqrt(1 - cosine**2) * aside
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([x, y]))]
+    found = table(vectors.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")), "vec_id")
+    assert all(r.n_links <= 1 for r in found.values())
+    pairs = [(found[i], found[i + len(x)]) for i in range(len(x))]
+    assert np.mean([a.n_links == b.n_links == 1 and a.component_id == b.component_id == a.vec_id for a, b in pairs]) >= 0.998
+
+
 def test_empty_table(spark):
     assert vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
