@@ -2,8 +2,7 @@
 refit and gate, the retraining job, anomaly scans and model explanations.
 
 Models are fitted once on the pooled training rows of all series and evaluated per
-series.  The jobs default to 10 trees per boosted model to bound run time; the operators
-default to the 300-tree presets.
+series.  Boosted models have 300 trees unless a job is given another number.
 """
 
 from __future__ import annotations
@@ -29,7 +28,6 @@ from spendlens.session import job_output, materialize, store_location
 from spendlens.sources import read_table
 from spendlens.sources.sinks import append_new
 
-JOB_TREES = 10
 # Feature sets compared on the same rows: base measures, base plus cost lags and trailing
 # statistics, resource measures only, and the full model features.
 LAG_FEATURES = ["cost_lag_1", "cost_lag_2", "cost_lag_3", "cost_lag_6", "cost_lag_12", "cost_lag_24",
@@ -42,19 +40,15 @@ FEATURE_SETS = {
 }
 
 
-def candidates(trees: int = JOB_TREES) -> list[ml.Candidate]:
-    return ml.default_candidates(trees)
-
-
-def fit_candidates(spark: SparkSession, folder: str, trees: int = JOB_TREES) -> DataFrame:
+def fit_candidates(spark: SparkSession, folder: str, trees: int = ml.TREES) -> DataFrame:
     """Fit the boosted-tree presets and the linear model on the pooled training split and
     score each series' validation and test splits (training split included)."""
     table = materialize(split_table(spark, folder))
-    metrics, _ = ml.fit_and_score(table, candidates(trees), KEYS)
+    metrics, _ = ml.fit_and_score(table, ml.default_candidates(trees), KEYS)
     return metrics
 
 
-def compare_feature_sets(spark: SparkSession, folder: str, trees: int = JOB_TREES) -> DataFrame:
+def compare_feature_sets(spark: SparkSession, folder: str, trees: int = ml.TREES) -> DataFrame:
     """Validation MAE of the same learner on four feature sets, with persistence on the
     same rows."""
     lags = ser.lag_rolling_features(hourly(spark, folder), KEYS).drop(COST, "cost_lag_1")
@@ -109,14 +103,14 @@ def hyperparameter_search(spark: SparkSession, folder: str, trials: int = 4, see
     return ranked.withColumn("is_best", F.col("rank") == 1)
 
 
-def select_challenger(spark: SparkSession, folder: str, trees: int = JOB_TREES) -> DataFrame:
+def select_challenger(spark: SparkSession, folder: str, trees: int = ml.TREES) -> DataFrame:
     """Fit each candidate, disqualify failures, pick the lowest validation MAE, refit on
     train + validation, score against persistence on test and gate (2 %, 30 rows)."""
     table = materialize(split_table(spark, folder))
-    return ml.select_challenger(table, candidates(trees) + [ml.Candidate("train_mean", None)], KEYS)
+    return ml.select_challenger(table, ml.default_candidates(trees) + [ml.Candidate("train_mean", None)], KEYS)
 
 
-def refit_gain(spark: SparkSession, folder: str, trees: int = JOB_TREES) -> DataFrame:
+def refit_gain(spark: SparkSession, folder: str, trees: int = ml.TREES) -> DataFrame:
     """Test metrics of the sampled boosted-tree learner fitted on train only and refitted on
     train + validation, and the percent gain of each over the other and over persistence."""
     table = materialize(split_table(spark, folder))
@@ -141,7 +135,7 @@ def refit_gain(spark: SparkSession, folder: str, trees: int = JOB_TREES) -> Data
                     gain("persistence_mae", "refit_mae").alias("refit_gain_over_persistence_pct"))
 
 
-def retraining_job(spark: SparkSession, folder: str, min_rows: int = 202, trees: int = JOB_TREES,
+def retraining_job(spark: SparkSession, folder: str, min_rows: int = 202, trees: int = ml.TREES,
                    audit_path: str | None = None) -> DataFrame:
     """Per series: skipped when the monitoring decision does not trigger retraining; blocked
     under ``min_rows`` hourly rows; invalid when the series fails validation; else features, split, fingerprint, challenger selection
@@ -157,7 +151,7 @@ def retraining_job(spark: SparkSession, folder: str, min_rows: int = 202, trees:
     fp = fingerprint(work.drop("position", "split", "in_refit"), KEYS).withColumnRenamed("row_count", "modelling_rows")
     out = status.join(fp, "series_id", "left")
     if not work.isEmpty():
-        chosen = ml.select_challenger(work, candidates(trees) + [ml.Candidate("train_mean", None)], KEYS)
+        chosen = ml.select_challenger(work, ml.default_candidates(trees) + [ml.Candidate("train_mean", None)], KEYS)
         out = out.join(chosen.select("series_id", "chosen_candidate", "champion_test_mae", "candidate_test_mae",
                                      F.col("decision").alias("gate")), "series_id", "left")
     else:
@@ -180,7 +174,7 @@ def retraining_job(spark: SparkSession, folder: str, min_rows: int = 202, trees:
                       f"{base}/staged")
 
 
-def telemetry_to_promotion(spark: SparkSession, folder: str, trees: int = JOB_TREES) -> DataFrame:
+def telemetry_to_promotion(spark: SparkSession, folder: str, trees: int = ml.TREES) -> DataFrame:
     """Raw VM traces to an hourly signal per trace set, then features of the hours whose
     neighbours were observed too, a chronological split,
     challenger selection and the promotion gate per trace set."""
@@ -189,7 +183,7 @@ def telemetry_to_promotion(spark: SparkSession, folder: str, trees: int = JOB_TR
     for m in BASE_MEASURES:
         observed = observed.filter(F.col(m).isNotNull())
     table = materialize(ser.chronological_split(ser.forecasting_features(observed, KEYS, validate=False), KEYS))
-    chosen = ml.select_challenger(table, candidates(trees) + [ml.Candidate("train_mean", None)], KEYS)
+    chosen = ml.select_challenger(table, ml.default_candidates(trees) + [ml.Candidate("train_mean", None)], KEYS)
     hours = signal.groupBy("series_id").agg(F.count(F.lit(1)).alias("hours"),
                                             F.count(F.col(COST)).alias("observed_hours"))
     return hours.join(chosen, "series_id", "left").withColumnRenamed("series_id", "trace_set")
@@ -220,7 +214,7 @@ def anomaly_contrast(spark: SparkSession, folder: str) -> DataFrame:
         F.min(v).alias("min"), F.max(v).alias("max"))
 
 
-def feature_attributions(spark: SparkSession, folder: str, trees: int = JOB_TREES) -> DataFrame:
+def feature_attributions(spark: SparkSession, folder: str, trees: int = ml.TREES) -> DataFrame:
     """Additive Shapley attributions of two forecasters fitted on the pooled training split,
     for every modelling row and feature: the linear model (coefficient x (value - training
     mean)) and the sampled boosted trees (exact Tree SHAP).  For each row and model the
@@ -243,7 +237,7 @@ def feature_attributions(spark: SparkSession, folder: str, trees: int = JOB_TREE
     return out.select("series_id", TIME, "model", "feature", "value", "attribution", "base_value", "prediction")
 
 
-def model_explanation(spark: SparkSession, folder: str, k: int = 5, trees: int = JOB_TREES) -> DataFrame:
+def model_explanation(spark: SparkSession, folder: str, k: int = 5, trees: int = ml.TREES) -> DataFrame:
     """Top features of each registered model version: persistence is unsupported, a linear
     model is ranked by mean absolute attribution (reported with its signed coefficient),
     boosted trees by mean absolute Tree SHAP attribution (split-gain importance if the
@@ -251,7 +245,7 @@ def model_explanation(spark: SparkSession, folder: str, k: int = 5, trees: int =
     models = read_table(spark, folder, "model_versions").dropDuplicates(["registered_model", "version"]).collect()
     table = materialize(split_table(spark, folder))
     train = table.filter(F.col("split") == "train")
-    parts = []
+    parts, boosted = [], {}  # versions with the same features share a fit
     for m in sorted(models, key=lambda r: r["version"]):
         feats = [f for f in (m["input_features"] or []) if f in table.columns]
         head = [F.lit(m["registered_model"]).alias("registered_model"), F.lit(m["version"]).alias("version"),
@@ -266,8 +260,10 @@ def model_explanation(spark: SparkSession, folder: str, k: int = 5, trees: int =
             parts.append(top.select(*head, F.lit(True).alias("supported"), F.lit("mean_abs_attribution").alias("method"),
                                     "feature", "score", "coefficient"))
         elif m["model_kind"] == "boosted_trees" and feats:
-            fitted = ml.fit_candidate(ml.Candidate("gbt", ml.gbt(trees, rows=0.8, cols="0.8"), feats), table,
-                                      F.col("split") == "train")
+            if tuple(feats) not in boosted:
+                boosted[tuple(feats)] = ml.fit_candidate(ml.Candidate("gbt", ml.gbt(trees, rows=0.8, cols="0.8"), feats),
+                                                         table, F.col("split") == "train")
+            fitted = boosted[tuple(feats)]
             try:
                 top = ex.top_by_mean_abs(ts.tree_attributions(table, fitted.model, feats), k)
                 method = "mean_abs_attribution"

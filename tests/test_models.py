@@ -232,3 +232,21 @@ def test_vectorised_tree_shap_equals_the_recursive_one():
             ts.tree_shap(x[r], tree, slow, weight)
         assert fast[r] == pytest.approx(slow, abs=1e-10)
     assert base == pytest.approx(sum(w * ts.expected_value(t) for w, t in ensemble))
+
+
+def test_learning_jobs_fit_whole_presets(spark, monkeypatch):
+    from spendlens.plans import learning as jobs
+
+    fitted = []
+
+    def stop(candidate, *rest):
+        fitted.append(candidate.make("features", "label").getMaxIter() if candidate.name.startswith("gbt") else None)
+        return ml.Fitted(candidate.name, None, None, "not fitted")
+    table = spark.createDataFrame([("a", "train")], "series_id string, split string")
+    monkeypatch.setattr(jobs, "split_table", lambda *_: table)
+    monkeypatch.setattr(ml, "fit_candidate", stop)
+    jobs.fit_candidates(spark, "")
+    for job in (jobs.select_challenger, jobs.feature_attributions):
+        with pytest.raises(RuntimeError):
+            job(spark, "")
+    assert [n for n in fitted if n] == [300] * 5
