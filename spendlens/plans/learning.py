@@ -76,14 +76,13 @@ def compare_feature_sets(spark: SparkSession, folder: str, trees: int = ml.TREES
 # node (child weight) and minimum split gain.
 SEARCH_SPACE = {"trees": (100, 800), "depth": (2, 8), "rate": ("log", 0.01, 0.15), "rows": (0.6, 1.0),
                 "cols": (0.6, 1.0), "min_instances": (1, 10), "min_gain": (0.0, 2.0)}
-JOB_SEARCH_SPACE = dict(SEARCH_SPACE, trees=(5, 15), depth=(2, 6))
 
 
-def hyperparameter_search(spark: SparkSession, folder: str, trials: int = 4, seed: int = 42) -> DataFrame:
+def hyperparameter_search(spark: SparkSession, folder: str, trials: int = 30, seed: int = 42) -> DataFrame:
     """Seeded random search minimising the pooled validation MAE (chronological split; no
     cross-validation, which would mix future into past)."""
     table = materialize(split_table(spark, folder))
-    configs = ml.random_configs(trials, seed, JOB_SEARCH_SPACE)
+    configs = ml.random_configs(trials, seed, SEARCH_SPACE)
     parts = []
     for i, cfg in enumerate(configs):
         cand = ml.Candidate(f"trial_{i}", ml.gbt(cfg["trees"], cfg["depth"], cfg["rate"], cfg["rows"],

@@ -250,3 +250,15 @@ def test_learning_jobs_fit_whole_presets(spark, monkeypatch):
         with pytest.raises(RuntimeError):
             job(spark, "")
     assert [n for n in fitted if n] == [300] * 5
+
+
+def test_search_covers_the_whole_space(spark, monkeypatch):
+    from spendlens.plans import learning as jobs
+
+    table = spark.createDataFrame([("a", "validation", 1.0, 1.0)], f"series_id string, split string, {ml.TARGET} double, {ml.PREDICTION} double")
+    monkeypatch.setattr(jobs, "split_table", lambda *_: table)
+    monkeypatch.setattr(ml, "fit_candidate", lambda candidate, *_: ml.Fitted(candidate.name, table, None, None))
+    trials = jobs.hyperparameter_search(spark, "").collect()
+    assert len(trials) == 30 and sum(r.is_best for r in trials) == 1
+    assert all(100 <= r.trees <= 800 and 2 <= r.depth <= 8 for r in trials)
+    assert max(r.trees for r in trials) > 600 and max(r.depth for r in trials) == 8
