@@ -48,27 +48,35 @@ def fit_candidates(spark: SparkSession, folder: str, trees: int = ml.TREES) -> D
     return metrics
 
 
+def _validation(fitted: ml.Fitted, table: DataFrame) -> DataFrame:
+    """The scored validation rows; those of a failed fit have null predictions."""
+    scored = table.withColumn(ml.PREDICTION, F.lit(None).cast("double")) if fitted.scored is None else fitted.scored
+    return scored.filter(F.col("split") == "validation")
+
+
+def _status(fitted: ml.Fitted):
+    return F.lit("failed" if fitted.scored is None else "ok").alias("status")
+
+
 def compare_feature_sets(spark: SparkSession, folder: str, trees: int = ml.TREES) -> DataFrame:
     """Validation MAE of the same learner on four feature sets, with persistence on the
-    same rows."""
+    same rows.  A feature set whose fit fails has the status ``failed`` and no MAE."""
     lags = ser.lag_rolling_features(hourly(spark, folder), KEYS).drop(COST, "cost_lag_1")
     table = materialize(split_table(spark, folder).join(lags, ["series_id", TIME], "inner"))
     parts = []
     for name, feats in FEATURE_SETS.items():
         cand = ml.Candidate(f"gbt_{name}", ml.gbt(trees, rows=0.8, cols="0.8"), feats)
         fitted = ml.fit_candidate(cand, table, F.col("split") == "train")
-        if fitted.scored is None:
-            continue
-        v = fitted.scored.filter(F.col("split") == "validation")
+        v = _validation(fitted, table)
         parts.append(v.groupBy("series_id").agg(
             F.avg(F.abs(F.col(TARGET) - F.col(ml.PREDICTION))).alias("validation_mae"),
             F.avg(F.abs(F.col(TARGET) - F.col(COST))).alias("persistence_mae"),
             F.count(F.lit(1)).alias("rows"))
-            .withColumns({"feature_set": F.lit(name), "feature_count": F.lit(len(feats))}))
+            .withColumns({"feature_set": F.lit(name), "feature_count": F.lit(len(feats)), "status": _status(fitted)}))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("series_id", "feature_set", "feature_count", "rows", "validation_mae", "persistence_mae",
+    return out.select("series_id", "feature_set", "feature_count", "status", "rows", "validation_mae", "persistence_mae",
                       (F.col("validation_mae") < F.col("persistence_mae")).alias("beats_persistence"))
 
 
@@ -80,7 +88,8 @@ SEARCH_SPACE = {"trees": (100, 800), "depth": (2, 8), "rate": ("log", 0.01, 0.15
 
 def hyperparameter_search(spark: SparkSession, folder: str, trials: int = 30, seed: int = 42) -> DataFrame:
     """Seeded random search minimising the pooled validation MAE (chronological split; no
-    cross-validation, which would mix future into past)."""
+    cross-validation, which would mix future into past).  A trial whose fit fails has the
+    status ``failed`` and no MAE, and is never the best."""
     table = materialize(split_table(spark, folder))
     configs = ml.random_configs(trials, seed, SEARCH_SPACE)
     parts = []
@@ -88,18 +97,17 @@ def hyperparameter_search(spark: SparkSession, folder: str, trials: int = 30, se
         cand = ml.Candidate(f"trial_{i}", ml.gbt(cfg["trees"], cfg["depth"], cfg["rate"], cfg["rows"],
                                                  f"{cfg['cols']:.3f}", 42, cfg["min_instances"], cfg["min_gain"]))
         fitted = ml.fit_candidate(cand, table, F.col("split") == "train")
-        if fitted.scored is None:
-            continue
-        v = fitted.scored.filter(F.col("split") == "validation")
+        v = _validation(fitted, table)
         parts.append(v.agg(F.avg(F.abs(F.col(TARGET) - F.col(ml.PREDICTION))).alias("validation_mae"))
-                     .select(F.lit(i).alias("trial"), *[F.lit(val).alias(k) for k, val in cfg.items()], "validation_mae"))
+                     .select(F.lit(i).alias("trial"), *[F.lit(val).alias(k) for k, val in cfg.items()],
+                             _status(fitted), "validation_mae"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     # One row per trial: a window without keys over a handful of rows.
     ranked = out.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("validation_mae").asc_nulls_last(), F.col("trial"))).cast("int"))
-    return ranked.withColumn("is_best", F.col("rank") == 1)
+    return ranked.withColumn("is_best", (F.col("rank") == 1) & F.col("validation_mae").isNotNull())
 
 
 def select_challenger(spark: SparkSession, folder: str, trees: int = ml.TREES) -> DataFrame:

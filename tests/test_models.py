@@ -262,3 +262,23 @@ def test_search_covers_the_whole_space(spark, monkeypatch):
     assert len(trials) == 30 and sum(r.is_best for r in trials) == 1
     assert all(100 <= r.trees <= 800 and 2 <= r.depth <= 8 for r in trials)
     assert max(r.trees for r in trials) > 600 and max(r.depth for r in trials) == 8
+
+
+@pytest.mark.parametrize("failing", [("gbt_base", "trial_1"), ("gbt_", "trial_")])
+def test_failed_fits_keep_their_rows(spark, monkeypatch, failing):
+    from spendlens.plans import learning as jobs
+
+    table = spark.createDataFrame([("a", 1, "validation", 2.0, 1.0)],
+                                  f"series_id string, {jobs.TIME} long, split string, {ml.TARGET} double, {jobs.COST} double")
+    scored = table.withColumn(ml.PREDICTION, F.lit(1.5))
+    fails = lambda name: name in failing or name.startswith(failing) and failing[0] == "gbt_"
+    monkeypatch.setattr(jobs, "split_table", lambda *_: table)
+    monkeypatch.setattr(jobs, "hourly", lambda *_: table)
+    monkeypatch.setattr(jobs.ser, "lag_rolling_features", lambda *_: table.select("series_id", jobs.TIME, jobs.COST))
+    monkeypatch.setattr(ml, "fit_candidate", lambda c, *_: ml.Fitted(c.name, None if fails(c.name) else scored, None, None))
+    sets = {f"gbt_{r.feature_set}": r for r in jobs.compare_feature_sets(spark, "").collect()}
+    trials = {f"trial_{r.trial}": r for r in jobs.hyperparameter_search(spark, "", trials=3).collect()}
+    assert len(sets) == 4 and len(trials) == 3
+    for name, r in (sets | trials).items():
+        assert (r.status, r.validation_mae) == (("failed", None) if fails(name) else ("ok", 0.5))
+    assert sum(r.is_best for r in trials.values()) == (failing[0] != "gbt_")
