@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from spendlens.llm.common import documents, words
 
 BUCKETS = 10_000
-#: Trusted documents counted, at most: those with the smallest hashes of their ids.
-MOST_TRUSTED = 20_000
 #: Lowest mean log ratio of a kept document.
 THRESHOLD = -0.25
 NGRAM = 3
@@ -30,14 +28,13 @@ def ngram_buckets(w: Column, buckets: int = BUCKETS) -> Column:
     return F.transform(w, lambda x: F.pmod(F.xxhash64(F.right(x, F.lit(NGRAM))), F.lit(buckets)).cast("int"))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, most: int = MOST_TRUSTED) -> list[float]:
+def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """log(share in trusted documents / share in all documents) of every bucket, one added to each count.
 
     ``trusted``: (doc_id).  All documents are counted in one pass, by sums per task and bucket.
     """
-    chosen = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    # At most `most` ids, whatever the input, so they fit any executor.
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
+    chosen = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(1))
+    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
     counts = (marked.select("trusted", F.explode(ngram_buckets(words(F.col("text")), buckets)).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("good")).collect())
     raw, good = [1] * buckets, [1] * buckets

@@ -64,3 +64,8 @@ def test_rules_match_plain_counts(spark):
     assert all(found[i].log_ratio > found[j].log_ratio for i in (1, 2, 3) for j in (0, 4, 8))
     assert likelihood.apply_rules(odd.limit(0), labels).count() == 0
     assert {r.log_ratio for r in likelihood.apply_rules(odd, labels.limit(0)).collect()} == {0.0}
+
+
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(20_500).selectExpr("id as doc_id", "concat('w', id % 1000) as text")
+    assert max(map(abs, likelihood.log_ratios(docs, docs))) < 1e-9
