@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -118,31 +119,12 @@ def compare(rows: dict[str, np.ndarray], least: float, places: list[tuple[int, i
             "links": np.concatenate([np.zeros(len(nodes), np.int64), links[some]])}
 
 
-def similar_vectors(vectors: DataFrame, least: float = 0.95, sample: int = SAMPLE, tables: int = TABLES,
-                    block: int = BLOCK) -> DataFrame:
-    """Links and classes of embeddings (vec_id, embedding): vec_id, n_links, component_id, kept.
-
-    Vectors link at a cosine of ``least`` or more, computed in double precision.  Candidates differ
-    in at most two bits in at least one of ``tables`` parts of their codes, which finds every pair
-    whose codes differ in fewer than three bits a table and most others: with 64 evenly spread
-    dimensions about 99.9 % at a cosine of 0.95, and more above.  Equal vectors are compared as one and
-    counted as many.  Vectors that are null, empty, zero, or hold null or non-finite numbers link with
-    nothing, and so do those of another length than the sample's; repeated rows count as copies;
-    other columns are ignored; an empty table gives no rows.
-    """
-    odd = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    sound = F.col("embedding").isNotNull() & ~F.exists("embedding", odd) & F.exists("embedding", lambda x: x != 0)
-    every = vectors.select(F.col("vec_id").cast("long"), F.when(sound, F.col("embedding")).alias("embedding"))
-    distinct = saved(every.where("embedding is not null and vec_id is not null").groupBy("embedding")
-                     .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+def links_among(distinct: DataFrame, least: float, sample: int, tables: int, block: int) -> DataFrame:
+    """Links of distinct vectors of one length (id, copies, embedding), as ``compare`` gives them."""
     chosen = distinct.orderBy(F.xxhash64("id"), "id").limit(sample).select("embedding").toPandas()["embedding"]
-    if not len(chosen):
-        return vectors.select(F.col("vec_id").cast("long"), F.lit(0).cast("long").alias("n_links"),
-                              F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
-    size = chosen.map(len).mode()[0]
-    model = Quantiser(np.stack(chosen[chosen.map(len) == size]).astype(np.float64))
+    model = Quantiser(np.stack(chosen).astype(np.float64))
     places = buckets(min(BITS, model.turn.shape[1]), tables)
-    coded = saved(distinct.where(F.size("embedding") == int(size)).mapInArrow(by_partition(
+    coded = saved(distinct.mapInArrow(by_partition(
         lambda r: {"id": r["id"], "copies": r["copies"], "embedding": list(r["embedding"]),
                    "code": model.codes(matrix(r["embedding"])).view(np.int64)}),
         f"id long, copies long, embedding {distinct.schema['embedding'].dataType.simpleString()}, code long"), "codes")
@@ -157,8 +139,32 @@ def similar_vectors(vectors: DataFrame, least: float = 0.95, sample: int = SAMPL
            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
            .drop("n", "blocks", "other"))
-    links = saved(met.repartition("table", "key", "low", "high").mapInArrow(
+    return saved(met.repartition("table", "key", "low", "high").mapInArrow(
         by_partition(lambda r: compare(r, least, places)), "a long, b long, links long"), "links")
+
+
+def similar_vectors(vectors: DataFrame, least: float = 0.95, sample: int = SAMPLE, tables: int = TABLES,
+                    block: int = BLOCK) -> DataFrame:
+    """Links and classes of embeddings (vec_id, embedding): vec_id, n_links, component_id, kept.
+
+    Vectors link at a cosine of ``least`` or more, computed in double precision.  Candidates differ
+    in at most two bits in at least one of ``tables`` parts of their codes, which finds every pair
+    whose codes differ in fewer than three bits a table and most others: with 64 evenly spread
+    dimensions about 99.9 % at a cosine of 0.95, and more above.  Equal vectors are compared as one and
+    counted as many.  Vectors that are null, empty, zero, or hold null or non-finite numbers link with
+    nothing; those of different lengths don't link with each other; repeated rows count as copies;
+    other columns are ignored; an empty table gives no rows.
+    """
+    odd = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+    sound = F.col("embedding").isNotNull() & ~F.exists("embedding", odd) & F.exists("embedding", lambda x: x != 0)
+    every = vectors.select(F.col("vec_id").cast("long"), F.when(sound, F.col("embedding")).alias("embedding"))
+    distinct = saved(every.where("embedding is not null and vec_id is not null").groupBy("embedding")
+                     .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "distinct-vectors")
+    # Each length of vector has its own rotation and its own buckets; a table has few lengths.
+    lengths = distinct.groupBy(F.size("embedding").alias("length")).count().where("count > 1").collect()
+    links = reduce(DataFrame.unionByName, [
+        links_among(distinct.where(F.size("embedding") == r["length"]), least, sample, tables, block) for r in lengths],
+        vectors.sparkSession.createDataFrame([], "a long, b long, links long"))
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     classes = components(links.select("a", "b"), "vector-links").withColumnRenamed("node", "id")
     named = distinct.join(counts, "id", "left").join(classes, "id", "left")

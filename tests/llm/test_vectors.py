@@ -45,5 +45,17 @@ def test_links_near_the_threshold(spark):
     assert np.mean([a.n_links == b.n_links == 1 and a.component_id == b.component_id == a.vec_id for a, b in pairs]) >= 0.998
 
 
+def test_every_length_is_searched(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for size, n in ((16, 40), (24, 10)):
+        x = rng.normal(size=(n, size))
+        rows += [v.tolist() for v in np.concatenate([x, x + 0.01 * rng.normal(size=x.shape)])]
+    frame = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<float>")
+    found = table(vectors.similar_vectors(frame), "vec_id")
+    assert all(found[i].component_id == found[i + 40].component_id and found[i].n_links for i in range(40))
+    assert all(found[i].component_id == found[i + 10].component_id and found[i].n_links for i in range(80, 90))
+
+
 def test_empty_table(spark):
     assert vectors.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
