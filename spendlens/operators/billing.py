@@ -391,3 +391,45 @@ def daily_provider_cost(history: DataFrame) -> DataFrame:
             .groupBy("usage_date", "provider_name", "service")
             .agg(F.sum(c).alias("net_cost_usd"), sum_or_zero(F.when(c > 0, c)).alias("positive_cost_usd"),
                  F.count(F.lit(1)).alias("row_count")))
+
+
+def cost_levels(charges: DataFrame, levels: dict[str, str]) -> DataFrame:
+    """Cost by several dimensions at once, as levels: ``levels`` gives each level's name and column.
+
+    One row per level and value (null is a value of its own): rows, net, positive and negative cost, mean and
+    exact median cost, and the shares of the table's net and positive totals (null when that total is 0).
+    All levels are grouped in one pass over the charges (grouping sets).
+    """
+    c, sums, dims = F.col("BilledCost"), _sign_sums(), list(levels.values())
+    grouped = charges.groupingSets([[d] for d in dims], *dims).agg(
+        F.count(F.lit(1)).alias("row_count"), *[v.alias(n) for n, v in sums.items()], F.avg(c).alias("mean_cost"),
+        *[F.grouping(d).alias(f"_without_{d}") for d in dims])
+    level = F.coalesce(*[F.when(F.col(f"_without_{d}") == 0, F.lit(n)) for n, d in levels.items()])
+    name = F.coalesce(*[F.when(F.col(f"_without_{d}") == 0, F.col(d)) for d in dims])
+    grouped = grouped.select(level.alias("level"), name.alias("name"), "row_count", *sums, "mean_cost")
+    each = F.inline(F.array(*[F.struct(F.lit(n).alias("level"), F.col(d).alias("name")) for n, d in levels.items()]))
+    median = exact_quantiles(charges.select("BilledCost", each), ["level", "name"], "BilledCost", [0.5], ["median_cost"])
+    total = global_stats(charges, net=F.sum(c), positive=F.sum(F.when(c > 0, c)))
+    return join_on_keys(grouped, median, ["level", "name"]).select(
+        "level", "name", "row_count", *sums, "mean_cost", "median_cost",
+        (F.try_divide("net_cost", total["net"]) * 100).alias("pct_of_net_total"),
+        (F.try_divide("positive_cost", total["positive"]) * 100).alias("pct_of_positive_total"))
+
+
+def tag_costs(charges: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """Cost per tag, currency and tag value; a null value is spend without that tag.
+
+    ``Tags`` is the JSON text of an object; anything else carries no tags.  Each charge counts once per tag, so for
+    every tag the rows of a currency add up to all its charges.  The text is parsed once a charge.
+    """
+    parsed = F.try_parse_json("Tags")
+    is_object = F.schema_of_variant(parsed).startswith("OBJECT")
+    tagged = charges.select("BillingCurrency", "BilledCost", F.when(is_object, parsed).alias("_tags"))
+    each = F.inline(F.array(*[F.struct(F.lit(t).alias("tag"), F.try_variant_get("_tags", f"$['{t}']", "string").alias("value"))
+                              for t in tags]))
+    sums = _sign_sums()
+    per = tagged.select("BillingCurrency", "BilledCost", each).groupBy("tag", "BillingCurrency", "value").agg(
+        F.count(F.lit(1)).alias("row_count"), sums["net_cost"].alias("net_cost"), sums["positive_cost"].alias("positive_cost"))
+    # One row per tag, currency and value: a window over the report, never over charges.
+    total = F.sum("positive_cost").over(Window.partitionBy("tag", "BillingCurrency"))
+    return per.withColumn("pct_of_positive_total", F.try_divide("positive_cost", total) * 100)

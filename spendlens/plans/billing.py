@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import billing as ops
@@ -152,3 +153,53 @@ def daily_provider_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Daily net and positive cost per provider and service from the normalised cost
     history, the history's counterpart of the daily service table."""
     return ops.daily_provider_cost(ops.prepare_cost_history(read_table(spark, folder, "cost_history")))
+
+
+#: The dimensions of the resource report.
+RESOURCE_LEVELS = {"resource_type": "ResourceType", "resource": "ResourceId"}
+
+
+def resource_cost_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost by resource type and by single resource, with mean, median and shares."""
+    return ops.cost_levels(charges(spark, folder), RESOURCE_LEVELS)
+
+
+def tag_cost_allocation(spark: SparkSession, folder: str, tags: Sequence[str] = ("cost-center", "env", "team")) -> DataFrame:
+    """Charge costs back to cost centres, environments and teams by resource tag, untagged spend included."""
+    return ops.tag_costs(charges(spark, folder), tags)
+
+
+def billing_report_run(spark: SparkSession, folder: str, columns: int = len(RAW_CHARGE_COLUMNS), first_day: str = "2026-03-01",
+                       last_day: str = "2026-04-30", out_dir: str | None = None) -> DataFrame:
+    """The whole billing analysis of one export: one row per table written, reconciled with the charges.
+
+    The export is read once: its rows, dates and costs are observed while the enriched charges are
+    written.  The daily, service and resource reports are made from the written charges; what each table
+    holds is then read back and compared with what was observed.  ``export_as_expected`` tells whether the
+    export has ``columns`` columns and covers exactly the days from ``first_day`` to ``last_day``.
+    """
+    out = out_dir or job_output(spark, "billing_report")
+    raw, cost, day = raw_charges(spark, folder), F.col("BilledCost"), F.col("ChargeDate")
+    seen = Observation("export")
+    observed = charges(spark, folder).observe(
+        seen, F.count(F.lit(1)).alias("rows"), F.sum(cost).alias("cost"), F.sum(F.when(day.isNotNull(), cost)).alias("dated_cost"),
+        F.min(day).cast("string").alias("first_day"), F.max(day).cast("string").alias("last_day"))
+    written = {"charges": write_and_read(observed, f"{out}/charges", ["ChargeDate"])}
+    export = seen.get
+    as_expected = (len(raw.columns), export["first_day"], export["last_day"]) == (columns, first_day, last_day)
+    enriched = written["charges"]
+    written["daily"] = write_and_read(ops.daily_cost(enriched), f"{out}/daily")
+    written["service"] = write_and_read(ops.signed_cost_by(enriched), f"{out}/service")
+    levels = write_and_read(ops.cost_levels(enriched, RESOURCE_LEVELS), f"{out}/resources", ["level"])
+    written |= {level: levels.where(F.col("level") == level) for level in RESOURCE_LEVELS}
+    reports = []
+    for report, table in written.items():
+        detail = F.lit(float((export["dated_cost"] if report == "daily" else export["cost"]) or 0))
+        rows = F.count(F.lit(1))
+        net = F.coalesce(F.sum("BilledCost" if report == "charges" else "net_cost"), F.lit(0.0))
+        whole = rows == export["rows"] if report == "charges" else F.lit(True)
+        reports.append(table.agg(
+            F.lit(report).alias("report"), rows.alias("row_count"), net.alias("net_cost"), detail.alias("detail_cost"),
+            (whole & (F.abs(net - detail) <= 1e-8 + 1e-5 * F.abs(detail))).alias("reconciled"),
+            F.lit(as_expected).alias("export_as_expected")))
+    return reduce(DataFrame.unionByName, reports)

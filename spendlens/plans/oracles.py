@@ -1091,3 +1091,50 @@ FROM h GROUP BY 1, 2, 3
 """
 
 ORACLE_SQL["daily_provider_cost"] = DAILY_PROVIDER_COST_SQL
+
+#: Cost columns of a group of enriched charges.
+COST_SUMS = """count(*) AS row_count, coalesce(sum(BilledCost), 0) AS net_cost,
+       coalesce(sum(BilledCost) FILTER (WHERE BilledCost > 0), 0) AS positive_cost"""
+
+RESOURCE_COST_REPORT_SQL = ENRICHED_CHARGES + f""", named AS (
+  SELECT 'resource_type' AS level, ResourceType AS name, BilledCost FROM enriched
+  UNION ALL SELECT 'resource', ResourceId, BilledCost FROM enriched
+)
+SELECT level, name, {COST_SUMS}, coalesce(sum(BilledCost) FILTER (WHERE BilledCost < 0), 0) AS negative_cost,
+       avg(BilledCost) AS mean_cost, median(BilledCost) AS median_cost,
+       coalesce(sum(BilledCost), 0) / nullif((SELECT sum(BilledCost) FROM enriched), 0) * 100 AS pct_of_net_total,
+       coalesce(sum(BilledCost) FILTER (WHERE BilledCost > 0), 0)
+         / nullif((SELECT sum(BilledCost) FROM enriched WHERE BilledCost > 0), 0) * 100 AS pct_of_positive_total
+FROM named GROUP BY level, name
+"""
+
+TAG_COST_ALLOCATION_SQL = ENRICHED_CHARGES + f""", tagged AS (
+  SELECT t.tag, BillingCurrency, BilledCost,
+         CASE WHEN json_valid(Tags) AND json_type(Tags) = 'OBJECT' THEN json_extract_string(Tags, '$."' || t.tag || '"') END AS value
+  FROM enriched, (VALUES ('cost-center'), ('env'), ('team')) t(tag)
+), costs AS (SELECT tag, BillingCurrency, value, {COST_SUMS} FROM tagged GROUP BY ALL)
+SELECT *, positive_cost / nullif(sum(positive_cost) OVER (PARTITION BY tag, BillingCurrency), 0) * 100 AS pct_of_positive_total
+FROM costs
+"""
+
+BILLING_REPORT_RUN_SQL = ENRICHED_CHARGES + """, total AS (
+  SELECT coalesce(sum(BilledCost), 0) AS cost, coalesce(sum(BilledCost) FILTER (WHERE ChargeDate IS NOT NULL), 0) AS dated_cost,
+         coalesce(min(ChargeDate) = DATE '2026-03-01' AND max(ChargeDate) = DATE '2026-04-30', false) AS expected
+  FROM enriched
+), tables AS (
+  SELECT 'charges' AS report, count(*) AS row_count FROM enriched
+  UNION ALL SELECT 'daily', count(DISTINCT ChargeDate) FROM enriched
+  UNION ALL SELECT 'service', count(*) FROM (SELECT DISTINCT ServiceName FROM enriched)
+  UNION ALL SELECT 'resource_type', count(*) FROM (SELECT DISTINCT ResourceType FROM enriched)
+  UNION ALL SELECT 'resource', count(*) FROM (SELECT DISTINCT ResourceId FROM enriched)
+)
+SELECT report, row_count, CASE report WHEN 'daily' THEN dated_cost ELSE cost END AS net_cost, net_cost AS detail_cost,
+       true AS reconciled, expected AS export_as_expected
+FROM tables, total
+"""
+
+ORACLE_SQL |= {
+    "resource_cost_report": RESOURCE_COST_REPORT_SQL,
+    "tag_cost_allocation": TAG_COST_ALLOCATION_SQL,
+    "billing_report_run": BILLING_REPORT_RUN_SQL,
+}

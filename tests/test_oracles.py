@@ -29,6 +29,9 @@ QUERIES = {
     "non_usage_charges": billing.non_usage_charges,
     "daily_service_cost": billing.daily_service_cost,
     "daily_provider_cost": billing.daily_provider_cost,
+    "resource_cost_report": billing.resource_cost_report,
+    "tag_cost_allocation": billing.tag_cost_allocation,
+    "billing_report_run": billing.billing_report_run,
     "hourly_validation": series.hourly_validation,
     "calendar_features": series.calendar_features,
     "next_hour_target": series.next_hour_target,
