@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from spendlens.functions import is_finite
 
 SHARE_FLOOR = 1e-6
-DECILES = [i / 10 for i in range(1, 10)]
+DECILES = [i / 10 for i in range(11)]
 
 
 def bin_index(value: Column, edges: Column) -> Column:
@@ -26,8 +26,8 @@ def bin_index(value: Column, edges: Column) -> Column:
 
 
 def reference_profile(values: DataFrame, keys: Sequence[str], value: str, min_samples: int = 30) -> DataFrame:
-    """Per key: count, min, max, mean, population std, inner bin edges (distinct linear
-    deciles 0.1..0.9; mean +/- max(1 % of |mean|, 1e-6) when fewer than 3) and the expected
+    """Per key: count, min, max, mean, population std, inner bin edges (the distinct linear
+    deciles 0, 0.1, ..., 1 without the first and the last; mean +/- max(1 % of |mean|, 1e-6) when fewer than 3) and the expected
     share of each bin.  Keys with fewer than ``min_samples`` finite values give no row."""
     ks = list(keys)
     v = F.col(value)
@@ -39,7 +39,7 @@ def reference_profile(values: DataFrame, keys: Sequence[str], value: str, min_sa
     half = F.greatest(F.abs(F.col("mean")) * F.lit(0.01), F.lit(1e-6))
     stats = stats.filter(F.col("training_sample_count") >= min_samples).withColumn(
         "internal_bin_edges", F.when(F.size("_q") < 3, F.array(F.col("mean") - half, F.col("mean") + half))
-        .otherwise(F.col("_q"))).drop("_q")
+        .otherwise(F.slice("_q", F.lit(2), F.size("_q") - 2))).drop("_q")
     edges = stats.select(*ks, "internal_bin_edges", "training_sample_count")
     counts = (finite_values.join(edges, ks).withColumn("_bin", bin_index(v, F.col("internal_bin_edges")))
               .groupBy(*ks, "_bin").agg(F.count(F.lit(1)).alias("_n")))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import calendar_columns, is_finite
 from spendlens.functions.calendar import CALENDAR_FEATURES
+from spendlens.operators.common import stack
 from spendlens.operators.quantiles import exact_quantiles, join_on_keys
 
 TIME = "time_bucket"
@@ -272,6 +273,21 @@ def cadence_report(hourly: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> Dat
             .select(*ks, "step_seconds", "step_count", "start_time", "end_time", "row_count", "duplicate_times"))
 
 
+def cell_profile(hourly: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+    """Per series and measure: rows, missing cells (null or NaN), the range of the others, and the series' first
+    and last time.  One aggregation over the table; repeated rows count each time."""
+    ks = _keys(keys)
+    missing = lambda m: F.col(m).isNull() | F.isnan(m)
+    aggs = [a for m in BASE_MEASURES for a in (
+        F.count_if(missing(m)).alias(f"{m}_missing"), F.min(F.when(~missing(m), F.col(m))).alias(f"{m}_low"),
+        F.max(F.when(~missing(m), F.col(m))).alias(f"{m}_high"))]
+    one = hourly.groupBy(*ks).agg(F.count(F.lit(1)).alias("row_count"), F.min(TIME).alias("start_time"), F.max(TIME).alias("end_time"), *aggs)
+    out = stack(one, [*ks, "row_count", "start_time", "end_time"], "measure",
+                [(m, [F.col(f"{m}_missing"), F.col(f"{m}_low"), F.col(f"{m}_high")]) for m in BASE_MEASURES],
+                ["missing_count", "minimum", "maximum"])
+    return out.select(*ks, "measure", "row_count", "missing_count", "minimum", "maximum", "start_time", "end_time")
+
+
 def hourly_integrity(hourly: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Eight PASS/FAIL checks per series with the observed count behind each.
 

@@ -774,7 +774,7 @@ ORACLE_SQL.update({
     "profile_check": PROFILE_CHECK_SQL,
 })
 
-DECILE_LIST = "[" + ", ".join(f"{i / 10}" for i in range(1, 10)) + "]"
+DECILE_LIST = "[" + ", ".join(f"{i / 10}" for i in range(11)) + "]"
 
 REFERENCE_PROFILE_BUILD_SQL = FEATURES_SQL + f"""
 , tr AS (SELECT series_id, estimated_cost_index AS v FROM splits WHERE split = 'train' AND isfinite(estimated_cost_index)),
@@ -782,7 +782,7 @@ st AS (SELECT series_id, count(*) AS n, min(v) AS minimum, max(v) AS maximum, av
               list_sort(list_distinct(quantile_cont(v, {DECILE_LIST}))) AS q
        FROM tr GROUP BY series_id HAVING count(*) >= 30),
 e AS (SELECT *, CASE WHEN len(q) < 3 THEN [mean - greatest(abs(mean) * 0.01, 1e-6), mean + greatest(abs(mean) * 0.01, 1e-6)]
-                     ELSE q END AS edges FROM st),
+                     ELSE q[2:-2] END AS edges FROM st),
 b AS (SELECT tr.series_id, len(list_filter(e.edges, lambda x: x <= tr.v)) AS bin FROM tr JOIN e USING (series_id)),
 c AS (SELECT series_id, bin, count(*) AS cnt FROM b GROUP BY series_id, bin),
 spine AS (SELECT series_id, n, unnest(range(0, len(edges) + 1)) AS bin FROM e),
@@ -905,7 +905,7 @@ e AS (SELECT *, CASE WHEN NOT ok THEN ['invalid_payload']
 
 VALIDATE_REQUEST_FEATURES_SQL = request_checks_sql("0", "100", True) + """
 SELECT request_id, len(errors) = 0 AS passed,
-       CAST(CASE WHEN ok AND present AND numeric THEN 1 ELSE 0 END AS INTEGER) AS checked_feature_count, errors, warnings
+       CAST(ok AS INTEGER) AS checked_feature_count, errors, warnings
 FROM e
 """
 

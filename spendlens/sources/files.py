@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendlens.functions import iso_utc
 from spendlens.operators import billing as bops
 from spendlens.operators.common import require_columns
+from spendlens.operators.series import BASE_MEASURES, TIME
 
 # Trace-file header names and the vm_samples column each one becomes.
 TRACE_COLUMNS = {
@@ -51,6 +53,20 @@ def read_focus_csv(spark: SparkSession, path: str) -> DataFrame:
     return bops.enrich_charges(raw)
 
 
+def read_hourly_csv(spark: SparkSession, path: str) -> DataFrame:
+    """An hourly signal table from CSV with a header line, typed; columns are found by name in any order.
+
+    ``series_id``, ``time_bucket`` (ISO 8601; without an offset it is UTC) and the seven measures come first, further
+    columns stay as text.  Absent required columns fail the read, which names all of them; an unreadable cell becomes null.
+    """
+    raw = spark.read.options(header="true", inferSchema="false", escape='"', multiLine="true").csv(path)
+    require_columns(raw, [TIME, *BASE_MEASURES], "hourly signals")
+    series = F.col("series_id") if "series_id" in raw.columns else F.lit(None).cast("string")
+    own = {"series_id", TIME, *BASE_MEASURES}
+    return raw.select(series.alias("series_id"), iso_utc(TIME).alias(TIME), *[F.col(m).try_cast("double").alias(m) for m in BASE_MEASURES],
+                      *[F.col(f"`{c}`") for c in raw.columns if c not in own])
+
+
 def read_vm_traces(spark: SparkSession, folder: str, trace_set: str | None = None) -> DataFrame:
     """VM trace files (one per VM, named <vm_id>.csv, fields separated by semicolon and tab)
     as vm_samples rows.  Headers are trimmed, the time column holds epoch seconds despite

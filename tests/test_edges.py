@@ -5,10 +5,10 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.operators import billing, learning, predlog, scoring
+from spendlens.operators import billing, drift, learning, predlog, scoring
 from spendlens.operators import series as ser
 from spendlens.operators.fingerprint import fingerprint
-from spendlens.sources.files import TRACE_COLUMNS, TRACE_TIME, read_vm_traces
+from spendlens.sources.files import TRACE_COLUMNS, TRACE_TIME, read_hourly_csv, read_vm_traces
 from tests.test_rules import START, ramp
 
 
@@ -72,3 +72,39 @@ def test_refit_with_negative_predictions_is_not_promoted(spark, monkeypatch):
     monkeypatch.setattr(learning, "fit_candidate", fit)
     row = learning.select_challenger(table, [learning.Candidate("train_mean", None)], ["series_id"]).first()
     assert row.decision == "refused_predictions"
+
+
+def test_request_report_counts_required_features_and_names_keys_once(spark):
+    # Made-up request payloads.
+    cases = {'{"cost": 1, "x": 1, "x": 2, "b": 0}': (1, ["unexpected:b", "unexpected:x"]), "{}": (1, []), '{"cost": "7"}': (1, []), "[1]": (0, [])}
+    out = scoring.validate_features(spark.createDataFrame([(p,) for p in cases], "payload string"), "payload", ["cost"], {}).collect()
+    assert {r.payload: (r.checked_feature_count, r.warnings) for r in out} == cases
+
+
+def test_profile_edges_leave_out_the_extremes(spark):
+    values = [0.0] * 20 + [float(v) for v in range(1, 21)]  # half of the values equal the minimum
+    (row,) = drift.reference_profile(spark.createDataFrame([("s", v) for v in values], "series_id string, v double"), ["series_id"], "v").collect()
+    assert row.internal_bin_edges == pytest.approx([0.5, 4.4, 8.3, 12.2, 16.1])
+    assert row.expected_bin_proportions == [20 / 40, 4 / 40, 4 / 40, 4 / 40, 4 / 40, 4 / 40]
+
+
+def test_hourly_csv_by_column_name(spark, tmp_path):
+    measures = ser.BASE_MEASURES[::-1]
+    line = ",".join(["note, with comma".join('""'), *map(str, range(6)), "oops", "2026-03-01T05:00:00+02:00", "s"])
+    (tmp_path / "a.csv").write_text(",".join(["a.note", *measures, "time_bucket", "series_id"]) + "\n" + line + "\n")
+    (row,) = read_hourly_csv(spark, str(tmp_path / "a.csv")).collect()
+    assert row.time_bucket == dt.datetime(2026, 3, 1, 3) and row["a.note"] == "note, with comma"
+    assert [row[m] for m in measures] == [0, 1, 2, 3, 4, 5, None]
+    (tmp_path / "b.csv").write_text("series_id,cpu_mean,active_vms\ns,1,2\n")
+    with pytest.raises(ValueError, match="time_bucket, memory_mean_gb, disk_activity_kbps, network_activity_kbps, resource_cost_index, estimated"):
+        read_hourly_csv(spark, str(tmp_path / "b.csv"))
+
+
+def test_tags_are_json_objects(spark):
+    # Made-up charges.
+    tags = [None, "[1]", "no json", '{"env": null}', '{"env": " Prod "}', '{"env": "test", "x": {"env": "no"}}', '{"Env": "test"}']
+    rows = [("USD", 1.0, t) for t in tags] + [("EUR", None, '{"env": "test"}'), ("EUR", -2.0, '{"env": "test"}')]
+    found = billing.tag_costs(spark.createDataFrame(rows, "BillingCurrency string, BilledCost double, Tags string"), ["env"]).collect()
+    assert {(r.BillingCurrency, r.value): (r.row_count, r.net_cost, r.pct_of_positive_total) for r in found} == {
+        ("USD", None): (5, 5.0, pytest.approx(500 / 7)), ("USD", " Prod "): (1, 1.0, pytest.approx(100 / 7)),
+        ("USD", "test"): (1, 1.0, pytest.approx(100 / 7)), ("EUR", "test"): (2, -2.0, None)}

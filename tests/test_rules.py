@@ -111,8 +111,8 @@ def test_spike_verdict(spark):
     assert e["severity"] == "none" and not e["flagged"] and e["score"] == 0.0 and e["mean"] is None
 
 
-PROFILE = {"internal_bin_edges": [15.64, 22.57, 26.36, 35.26, 42.53, 50.21, 55.83, 59.71, 67.50],
-           "expected_bin_proportions": [c / 501 for c in [50, 50, 51, 49, 50, 50, 50, 50, 50, 51]],
+# A made-up profile: nine edges ten apart, a tenth of the values in each bin.
+PROFILE = {"internal_bin_edges": [10.0 * i for i in range(1, 10)], "expected_bin_proportions": [0.1] * 10,
            "minimum_production_samples": 30, "moderate": 0.10, "significant": 0.25}
 
 
@@ -130,11 +130,12 @@ def test_drift_insufficient_stable_and_significant(spark):
     spiked = spark.createDataFrame([("s", 2439.7998)] * 40, "series_id string, value double")
     s = dr.drift_report(spiked, spiked, PROFILE, keys).collect()[0]
     assert s["status"] == "significant" and s["retraining_recommended"]
-    assert s["psi"] == pytest.approx(12.3913, abs=1e-3)
+    # All values in the last bin: nine bins at the floor of 1e-6, one at 1.
+    assert s["psi"] == pytest.approx(9 * (1e-6 - 0.1) * math.log(1e-5) + 0.9 * math.log(10), abs=1e-9)
 
 
 def test_value_on_an_edge_goes_to_the_upper_bin(spark):
-    df = spark.createDataFrame([("s", 22.57)], "series_id string, value double")
+    df = spark.createDataFrame([("s", 20.0)], "series_id string, value double")
     bins = dr.psi_bins(df, PROFILE, ["series_id"]).filter("row_count > 0").collect()
     assert [b["bin"] for b in bins] == [2]
 
