@@ -175,7 +175,8 @@ def attach_actuals(log: DataFrame, actuals: DataFrame) -> DataFrame:
     order = F.when(awaiting, F.coalesce(F.unix_micros("prediction_timestamp_utc"), F.lit(-(2 ** 62))))
     per_id = log.groupBy("prediction_id").agg(
         F.bool_or(awaiting).alias("_awaiting"),
-        F.max_by(_pred(), order).alias("_p"), F.max_by(F.col("prediction_timestamp_utc"), order).alias("_t"))
+        F.max_by(_pred(), order).alias("_p"), F.max_by(F.col("prediction_timestamp_utc"), order).alias("_t"),
+        F.max_by(F.col("series_id"), order).alias("_s"))
     a = F.col("actual_next_hour_cost")
     valid = a.isNotNull() & ~F.isnan(a) & (a >= 0)
     ranked = actuals.withColumn("_valid", valid).withColumn(
@@ -192,7 +193,7 @@ def attach_actuals(log: DataFrame, actuals: DataFrame) -> DataFrame:
     return joined.select("prediction_id", "actual_next_hour_cost", "received_timestamp_utc",
                          outcome.alias("outcome"), predicted.alias("predicted_next_hour_cost"),
                          F.when(applied, F.abs(predicted - a)).alias("absolute_error"),
-                         F.when(applied, F.col("_t")).alias("prediction_timestamp_utc"))
+                         F.when(applied, F.col("_t")).alias("prediction_timestamp_utc"), F.when(applied, F.col("_s")).alias("series_id"))
 
 
 def complete_log(log: DataFrame, applied: DataFrame) -> DataFrame:

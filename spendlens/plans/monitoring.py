@@ -12,9 +12,9 @@ from spendlens.operators import predlog as pl
 from spendlens.operators.fingerprint import fingerprint
 from spendlens.operators.series import BASE_MEASURES, COST, TARGET
 from spendlens.plans import forecasting as fjobs
-from spendlens.plans.predictions import FEATURE, KEYS, VERSION, champion, log
+from spendlens.plans.predictions import FEATURE, KEYS, VERSION, champion, current_log, log, record_actuals
 from spendlens.plans.series import hourly, modelling_table, split_table
-from spendlens.session import job_output
+from spendlens.session import job_output, materialize
 from spendlens.sources import read_table
 from spendlens.sources.sinks import write_and_read
 
@@ -65,6 +65,29 @@ def retraining_decision(spark: SparkSession, folder: str, out_dir: str | None =
     return write_and_read(decision, out_dir or job_output(spark, "retraining_decision"))
 
 
+def nightly_monitoring(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The nightly run: merge the arrived actuals into the prediction log, then refresh every series' error, drift and decision.
+
+    Completions and refused actuals are kept in ``store`` (a new one by default; name a lasting one for daily use): the next
+    run sees them, and a rerun with the same actuals completes nothing more.  ``completed_now`` counts the log rows completed
+    by this run.  A stored profile that fails its checks is refused.
+    """
+    out, rows = job_output(spark, "nightly_monitoring"), log(spark, folder)
+    store, manifest = store or f"{out}/outcomes", champion(spark, folder)
+    profile = _profile(spark, folder)
+    fresh = record_actuals(rows, read_table(spark, folder, "actual_costs"), store, f"{out}/run")
+    completed = pl.recent_completed(current_log(rows, store), KEYS, 1000)
+    performance = materialize(mon.performance_report(rows, completed, manifest["production_test_mae"], KEYS))
+    # Completing a prediction changes neither its inputs nor its time, so drift needs the stored log alone.
+    drift = materialize(dr.drift_report(rows, _clean_values(spark, folder), profile, KEYS))
+    done = fresh.where("outcome = 'applied'").groupBy(*KEYS).agg(F.count(F.lit(1)).alias("completed_now"))
+    report = (mon.retraining_decision(drift, performance, KEYS)
+              .join(performance.select(*KEYS, "sample_count", "mae", "degradation_pct"), [*KEYS], "left")
+              .join(drift.select(*KEYS, "psi"), [*KEYS], "left").join(done, [*KEYS], "left"))
+    return write_and_read(report.select(*KEYS, F.coalesce("completed_now", F.lit(0)).alias("completed_now"), "sample_count", "mae", "degradation_pct",
+                                        "psi", "drift_status", "performance_status", "decision", "reasons"), f"{out}/report")
+
+
 def _split_long(spark: SparkSession, folder: str, features) -> DataFrame:
     t = split_table(spark, folder)
     return t.select("series_id", F.col("split").alias("side"),

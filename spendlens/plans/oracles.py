@@ -1133,8 +1133,47 @@ SELECT report, row_count, CASE report WHEN 'daily' THEN dated_cost ELSE cost END
 FROM tables, total
 """
 
+#: Least squares on two inputs from their covariances; collinear inputs share the slope of one.
+FITTED_MODEL_SCORING_SQL = FEATURES_SQL.rstrip() + """,
+c AS (SELECT series_id, avg(estimated_cost_index) AS m1, avg(cost_lag_1) AS m2, avg(target_next_hour_cost) AS my,
+        var_pop(estimated_cost_index) AS v1, var_pop(cost_lag_1) AS v2, covar_pop(estimated_cost_index, cost_lag_1) AS v12,
+        covar_pop(estimated_cost_index, target_next_hour_cost) AS c1, covar_pop(cost_lag_1, target_next_hour_cost) AS c2
+      FROM splits WHERE split <> 'test' GROUP BY series_id),
+d AS (SELECT *, v1 * v2 - v12 * v12 AS det, v1 * v2 - v12 * v12 > 1e-12 * v1 * v2 AS free FROM c),
+slopes AS (SELECT *, CASE WHEN free THEN (c1 * v2 - c2 * v12) / det WHEN v1 > 0 THEN c1 / v1 ELSE 0 END AS b1,
+                     CASE WHEN free THEN (c2 * v1 - c1 * v12) / det ELSE 0 END AS b2 FROM d),
+scored AS (SELECT i.series_id, i.time_bucket, my + b1 * (i.estimated_cost_index - m1) + b2 * (i.cost_lag_1 - m2) AS p
+           FROM (""" + INFERENCE_FEATURES_SQL + """) i JOIN slopes USING (series_id))
+SELECT series_id, time_bucket, time_bucket + INTERVAL 1 HOUR AS forecast_for, p AS predicted_next_hour_cost,
+       registered_model, version
+FROM scored, (SELECT DISTINCT registered_model, version FROM model_versions WHERE version = '3')
+WHERE isfinite(p) AND p >= 0
+"""
+
+#: The log after the arrived actuals: each applied one completes the newest awaiting row of its id.
+COMPLETED_LOG = """ranked_log AS (
+  SELECT *, row_number() OVER (PARTITION BY prediction_id, status ORDER BY prediction_timestamp_utc DESC NULLS LAST) AS turn FROM prediction_log),
+merged_log AS (
+  SELECT l.* EXCLUDE (turn, status, actual), o.outcome IS NOT NULL AS completed_now,
+         CASE WHEN o.outcome IS NOT NULL THEN 'completed' ELSE l.status END AS status,
+         CASE WHEN o.outcome IS NOT NULL THEN struct_pack(
+                actual_next_hour_cost := o.actual_next_hour_cost, absolute_error := o.absolute_error,
+                received_timestamp_utc := o.received_timestamp_utc) ELSE l.actual END AS actual
+  FROM ranked_log l LEFT JOIN (SELECT * FROM (""" + ATTACH_ACTUALS_SQL + """) WHERE outcome = 'applied') o
+    ON l.prediction_id = o.prediction_id AND l.status = 'awaiting_actual' AND l.turn = 1),
+"""
+
+NIGHTLY_MONITORING_SQL = ("WITH " + COMPLETED_LOG + DRIFT_BODY.replace("FROM prediction_log", "FROM merged_log") + """
+, decisions AS (""" + RETRAINING_DECISION_SQL.replace("FROM prediction_log", "FROM merged_log").replace("WITH ", "WITH " + COMPLETED_LOG, 1) + """)
+SELECT r.series_id, (SELECT count(*) FROM merged_log m WHERE m.series_id = r.series_id AND m.completed_now) AS completed_now,
+       p.sample_count, p.mae, p.degradation_pct, d.psi, r.drift_status, r.performance_status, r.decision, r.reasons
+FROM decisions r JOIN performance p USING (series_id) JOIN drift d USING (series_id)
+""")
+
 ORACLE_SQL |= {
     "resource_cost_report": RESOURCE_COST_REPORT_SQL,
     "tag_cost_allocation": TAG_COST_ALLOCATION_SQL,
     "billing_report_run": BILLING_REPORT_RUN_SQL,
+    "fitted_model_scoring": FITTED_MODEL_SCORING_SQL,
+    "nightly_monitoring": NIGHTLY_MONITORING_SQL,
 }

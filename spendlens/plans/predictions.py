@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,11 +12,12 @@ from spendlens.operators.common import global_stats
 from spendlens.operators.fingerprint import fingerprint
 from spendlens.operators import predlog as pl
 from spendlens.operators import scoring as sc
+from spendlens.operators.linear import fit_linear
 from spendlens.operators.series import MODEL_FEATURES
 from spendlens.session import job_output, store_location
 from spendlens.sources import SCHEMAS, read_table
-from spendlens.sources.sinks import append_new, write_and_read, write_table
-from spendlens.plans.series import hourly
+from spendlens.sources.sinks import append_new, day_number, read_if_exists, write_and_read, write_table
+from spendlens.plans.series import hourly, split_table
 from spendlens.operators import series as ser
 
 FEATURE = "estimated_cost_index"
@@ -123,7 +126,7 @@ def score_requests_batch(spark: SparkSession, folder: str, log_path: str | None
     out = out_dir or job_output(spark, "score_requests")
     scored = write_and_read(scored_requests(spark, folder), f"{out}/scored")
     append_new(sc.log_records(scored, FEATURE), log_path or store_location(spark, "prediction_log"),
-               ["prediction_id"], SCHEMAS["prediction_log"], f"{out}/appended")
+               ["prediction_id"], SCHEMAS["prediction_log"], f"{out}/appended", "prediction_timestamp_utc")
     write_table(scored.filter(~F.col("passed")), f"{out}/rejects")
     return scored
 
@@ -136,17 +139,67 @@ def score_telemetry(spark: SparkSession, folder: str) -> DataFrame:
                          "registered_model", "alias", "version")
 
 
-def actual_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    return pl.attach_actuals(log(spark, folder), read_table(spark, folder, "actual_costs"))
-
-
-def attach_actuals(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Merge arriving actuals into awaiting predictions.  Writes the completed log (applied
-    actuals merged) and the rejected actuals with their outcome; the same input always
-    writes the same tables."""
-    out = out_dir or job_output(spark, "attach_actuals")
-    outcomes = write_and_read(actual_outcomes(spark, folder), f"{out}/outcomes")
-    applied = outcomes.filter(F.col("outcome") == "applied")
-    write_table(pl.complete_log(log(spark, folder), applied), f"{out}/completed_log")
-    write_table(outcomes.filter(F.col("outcome") != "applied"), f"{out}/rejects")
-    return outcomes.drop("prediction_timestamp_utc")
+#: What is kept of every actual that was handled; ``day`` is the day of receipt, counted from 1970.
+OUTCOMES = ("prediction_id string, actual_next_hour_cost double, received_timestamp_utc timestamp, outcome string, "
+            "predicted_next_hour_cost double, absolute_error double, prediction_timestamp_utc timestamp, series_id string, day int")
+
+
+def record_actuals(log: DataFrame, actuals: DataFrame, store: str, run_dir: str) -> DataFrame:
+    """Handle the actuals that ``store`` doesn't know yet, append what became of them, and return that.
+
+    The store holds changes alone: an applied actual there completes its log row when the log is read (see ``current_log``),
+    so no run copies the log.  Its rows lie by day of receipt, and a run reads the days of its own actuals.
+    Actuals seen before are passed over, so a rerun appends nothing; the first actual applied to a prediction stays.
+    """
+    spark = log.sparkSession
+    known = read_if_exists(spark, store, OUTCOMES)
+    same = ["prediction_id", "received_timestamp_utc", "day"]
+    arrived = actuals.withColumn("day", day_number("received_timestamp_utc"))
+    seen = known.select(*[F.col(c).alias(f"_{c}") for c in [*same, "actual_next_hour_cost"]])
+    match = F.col("actual_next_hour_cost").eqNullSafe(F.col("_actual_next_hour_cost"))
+    new = arrived.join(seen, reduce(lambda a, c: a & (F.col(c) == F.col(f"_{c}")), same, match), "left_anti")
+    applied = known.where("outcome = 'applied'")
+    found = pl.attach_actuals(pl.complete_log(log, applied), new.drop("day"))
+    before = applied.select("prediction_id", F.lit(True).alias("_before"))
+    again = F.col("_before") & (F.col("outcome") == "applied")
+    own = ["predicted_next_hour_cost", "absolute_error", "prediction_timestamp_utc", "series_id"]
+    found = found.join(before, "prediction_id", "left").withColumns(
+        {"_again": F.coalesce(again, F.lit(False))}).withColumns(
+        {"outcome": F.when(F.col("_again"), F.lit("duplicate")).otherwise(F.col("outcome")),
+         **{c: F.when(~F.col("_again"), F.col(c)) for c in own}, "day": day_number("received_timestamp_utc")})
+    # Written aside first, so that the append never reads the store that it changes.
+    fresh = write_and_read(found.select(*spark.createDataFrame([], OUTCOMES).columns), run_dir)
+    write_table(fresh, store, ["day"], mode="append")
+    return fresh
+
+
+def current_log(log: DataFrame, store: str) -> DataFrame:
+    """The log with every actual that the store applied."""
+    return pl.complete_log(log, read_if_exists(log.sparkSession, store, OUTCOMES).where("outcome = 'applied'"))
+
+
+def merge_outcomes(spark: SparkSession, store: str, merged: str) -> None:
+    """Write the store anew with few files a day, for use in its place when many small runs have piled up."""
+    write_table(read_if_exists(spark, store, OUTCOMES), merged, ["day"])
+
+
+def attach_actuals(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Merge arriving actuals into awaiting predictions and return each one's outcome.
+
+    Outcomes, refused actuals included, are appended to ``store`` (a new one by default); ``current_log`` reads the log with them.
+    """
+    out = job_output(spark, "attach_actuals")
+    actuals = read_table(spark, folder, "actual_costs")
+    return record_actuals(log(spark, folder), actuals, store or f"{out}/outcomes", f"{out}/run").drop(
+        "prediction_timestamp_utc", "series_id", "day")
+
+
+def fitted_model_scoring(spark: SparkSession, folder: str, version: str = "3", out_dir: str | None = None) -> DataFrame:
+    """Fit the registered linear forecaster on each series' refit rows, save the fits, and score all telemetry hours with
+    them as read back; refused predictions are left out."""
+    manifest = sc.manifest_of(read_table(spark, folder, "model_versions"), "version", version)
+    rows = split_table(spark, folder).where("in_refit")
+    fits = write_and_read(fit_linear(rows, manifest["input_features"], KEYS), out_dir or job_output(spark, "linear_models"))
+    feats = ser.inference_features(hourly(spark, folder), KEYS).select("series_id", ser.TIME, *manifest["input_features"])
+    return sc.score_features(feats, manifest, fits=fits, keys=KEYS).select(
+        "series_id", ser.TIME, "forecast_for", "predicted_next_hour_cost", "registered_model", "version")

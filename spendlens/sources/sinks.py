@@ -6,7 +6,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists",
@@ -47,17 +48,25 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
-def append_new(df: DataFrame, path: str, key: Sequence[str], schema: str, staging: str) -> DataFrame:
+def day_number(time_col: str) -> Column:
+    """The UTC day of a time, counted from 1970; null times belong to day -1."""
+    return F.coalesce(F.floor(F.unix_micros(F.col(time_col)) / F.lit(86_400_000_000)), F.lit(-1)).cast("int")
+
+
+def append_new(df: DataFrame, path: str, key: Sequence[str], schema: str, staging: str, time_col: str | None = None) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not yet in the store at ``path``.
 
-    The new rows are first written to ``staging`` (a fresh folder of this run) and then
-    appended from there, so the append never re-reads the store it is changing and a lost
+    With ``time_col`` the store lies by day of that time, and rows with one key have one time: only the days of the new
+    rows are read, however long the store has grown.  The new rows are first written to ``staging`` (a fresh folder of
+    this run) and then appended from there, so the append never re-reads the store it is changing and a lost
     executor cannot turn the anti join into a different answer.  Rerunning with the same
     input appends nothing.  Returns the appended rows, read from the staging copy.
     """
-    spark = df.sparkSession
-    existing = read_if_exists(spark, path, schema).select(*key)
-    df.join(existing, list(key), "left_anti").write.parquet(staging)
-    fresh = spark.read.schema(schema).parquet(staging)
-    fresh.write.mode("append").parquet(path)
-    return fresh
+    spark, by, key = df.sparkSession, ["day"] if time_col else [], list(key)
+    existing = read_if_exists(spark, path, schema + ", day int" * len(by))
+    if time_col:
+        df = df.withColumn("day", day_number(time_col))
+        existing = existing.where(F.col("day").isin([r["day"] for r in df.select("day").distinct().collect()]))
+    fresh = write_and_read(df.join(existing.select(*by, *key), [*by, *key], "left_anti").select(*df.columns), staging)
+    write_table(fresh, path, by, mode="append")
+    return fresh.drop("day")

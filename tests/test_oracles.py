@@ -32,6 +32,8 @@ QUERIES = {
     "resource_cost_report": billing.resource_cost_report,
     "tag_cost_allocation": billing.tag_cost_allocation,
     "billing_report_run": billing.billing_report_run,
+    "fitted_model_scoring": predictions.fitted_model_scoring,
+    "nightly_monitoring": monitoring.nightly_monitoring,
     "hourly_validation": series.hourly_validation,
     "calendar_features": series.calendar_features,
     "next_hour_target": series.next_hour_target,
