@@ -18,10 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.bpe import byte_letters
-from spendlens.llm.common import documents, saved
+from spendlens.llm.common import documents, saved, slices
 
-#: Bytes of text aligned at once; a longer text is aligned alone.
-SLICE = 1 << 21
 #: How the byte-level vocabulary splits text (the published pattern, written so that it never backtracks far).
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -147,19 +145,6 @@ def aligned_texts(texts: list[str], a: ByteLevel, b: Pieces, labels: Lists) -> d
             "pairs": np.bincount(pair >> 40, minlength=n), "a": pair >> 20 & 0xFFFFF, "b": pair & 0xFFFFF, "times": times}
 
 
-def slices(texts: list[str]) -> Iterator[list[str]]:
-    """The texts in runs of about SLICE characters."""
-    held, size = [], 0
-    for t in texts:
-        held.append(t)
-        size += len(t)
-        if size >= SLICE:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
 _models: dict[int, tuple] = {}
 
 

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
+import numpy as np
 import regex
 
 NEVER = 1 << 60
@@ -21,11 +24,12 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: (The control characters 28-31 are white space to Python but not to the split pattern.)
 FRAGMENT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 START = None, ((b"", ()),)
-STATE, REST = -1, -2  # beside the bytes, the keys of a row
 #: States compiled by a task before it starts afresh.
-KEPT_STATES = 100_000
-#: Encoded fragments kept by a task; the store starts afresh beyond it.
+KEPT_STATES = 400_000
+#: Fragments whose encoding a task keeps; the store starts afresh beyond it.
 KEPT = 200_000
+#: Bytes of the longest word that is read beside others, byte by byte; longer ones are read alone.
+TOGETHER = 48
 
 
 def byte_letters() -> dict[str, int]:
@@ -57,7 +61,6 @@ class TokenAutomaton:
         self.special = special
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.starts = {t[:n] for t in self.ids for n in range(1, len(t))}
-        self.table = {START: self.row(START)}
         self.merge_rank: dict[tuple[int, int], int] = {}
         parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
@@ -76,8 +79,23 @@ class TokenAutomaton:
                     pieces.append((token, parts[token][0], used))
                     used, token = parts[token][0], parts[token][at]
                 side[pieces[0][0] if pieces else token] = [*pieces, (token, -1, used)]
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.restart()
         self.kept: dict[str, list[int]] = {}
+        self.sizes: dict[str, int] = {}
+
+    def restart(self) -> None:
+        """An empty table of transitions: only the start state is compiled.
+
+        The transitions of a state lie in pages of 16 bytes each; page 0 holds those not compiled yet.  Each names the
+        state after it and what it emits, a number in ``emitted``.
+        """
+        self.arcs: dict[tuple[int, int], bool] = {}
+        self.states, self.number = [], {}
+        self.emitted, self.emission, self.lengths = [], {}, np.zeros(0, np.int64)
+        self.pages, self.rest = np.zeros((1024, 16), np.int32), np.zeros(1024, np.int32)
+        self.to, self.out, self.used = np.full((1024, 16), -1, np.int32), np.zeros((1024, 16), np.int32), 1
+        self.emit(())
+        self.state(START)
 
     def arc(self, s: int, t: int) -> bool:
         """Whether the automaton has an arc from s to t; looked up once, then kept.
@@ -123,70 +141,150 @@ class TokenAutomaton:
         settled = out[-1] if out else settled
         return (settled if any(not tokens for _, tokens in ways) else None, ways), out
 
-    def path(self, word: bytes) -> list[int]:
-        """The one path that spells ``word``, read byte by byte from the table of transitions."""
-        at, out = self.table[START], []
+    def emit(self, tokens: tuple[int, ...]) -> int:
+        """The number of an emission; its length is the count that transitions carry."""
+        found = self.emission.get(tokens)
+        if found is None:
+            found = self.emission[tokens] = len(self.emitted)
+            self.emitted.append(tokens)
+        return found
+
+    def state(self, state: tuple) -> int:
+        """The number of a state, with what it still has to emit if the word ends there."""
+        found = self.number.get(state)
+        if found is None:
+            found = self.number[state] = len(self.states)
+            self.states.append(state)
+            if found == len(self.pages):
+                self.pages, self.rest = doubled(self.pages, 0), doubled(self.rest, 0)
+            self.rest[found] = self.emit(next(tokens for pending, tokens in state[1] if not pending))
+        return found
+
+    def compile(self, at: int, byte: int) -> None:
+        """Add the transition of a state by a byte on its first use."""
+        state, out = self.step(self.states[at], byte)
+        to = self.state(state)
+        page = self.pages[at, byte >> 4]
+        if not page:
+            if self.used == len(self.to):
+                self.to, self.out = doubled(self.to, -1), doubled(self.out, 0)
+            page = self.pages[at, byte >> 4] = self.used
+            self.used += 1
+        self.to[page, byte & 15], self.out[page, byte & 15] = to, self.emit(out)
+
+    def read(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Read all words at once, a byte of each in turn: per step, positions of words and the numbers of what they emit."""
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-size, kind="stable")
+        start, text = (np.cumsum(size) - size)[order], np.frombuffer(b"".join(words), np.uint8)
+        at = np.zeros(len(words), np.int32)
+        ending = np.cumsum(np.bincount(size, minlength=1)[::-1])[::-1]  # words of at least so many bytes
+        for i in range(size.max(initial=0)):
+            n = ending[i + 1]
+            byte, now = text[start[:n] + i], at[:n]
+            page = self.pages[now, byte >> 4]
+            lacking = self.to[page, byte & 15] < 0
+            if lacking.any():
+                for key in np.unique(now[lacking].astype(np.int64) << 8 | byte[lacking]).tolist():
+                    self.compile(key >> 8, key & 255)
+                page = self.pages[now, byte >> 4]
+            at[:n] = self.to[page, byte & 15]
+            out = self.out[page, byte & 15]
+            some = np.flatnonzero(out)
+            yield order[some], out[some]
+        yield order, self.rest[at]
+
+    def read_alone(self, word: bytes) -> list[int]:
+        """What one long word emits, in order."""
+        at, found, moves = 0, [], {}
         for byte in word:
-            move = at.get(byte)
+            move = moves.get((at, byte))
             if move is None:
-                move = self.extend(at, byte)
-            at, settled = move
-            if settled:
-                out += settled
-        out += at[REST]
-        return out
-
-    def extend(self, at: dict, byte: int) -> tuple[dict, tuple[int, ...]]:
-        """Compile the transition of a state by a byte on its first use."""
-        state, out = self.step(at[STATE], byte)
-        to = self.table.get(state)
-        if to is None:
-            if len(self.table) >= KEPT_STATES:
-                for old in self.table.values():  # rows refer to each other in circles: cut them, or they stay in memory
-                    old.clear()
-                self.table = {START: self.row(START)}
-                self.arcs.clear()
-            to = self.table[state] = self.row(state)
-        at[byte] = to, out
-        return at[byte]
-
-    @staticmethod
-    def row(state: tuple) -> dict:
-        """A state's row of the table; what it still has to give if the word ends here."""
-        return {STATE: state, REST: next(tokens for pending, tokens in state[1] if not pending)}
-
-    def fragment(self, text: str) -> list[int]:
-        """The encoding of one fragment, kept for its next use."""
-        if text.isalpha() or text[0] == " " and text[1:].isalpha():  # one word: nothing to split
-            found = self.path(text.encode())
-        else:
-            found = []
-            for k, part in enumerate(self.special_split.split(text) if self.special_split else [text]):
-                if k % 2:
-                    found.append(self.special[part])
+                if self.to[self.pages[at, byte >> 4], byte & 15] < 0:
+                    self.compile(at, byte)
+                page = self.pages[at, byte >> 4]
+                move = moves[at, byte] = int(self.to[page, byte & 15]), int(self.out[page, byte & 15])
+            at, out = move
+            if out:
+                found.append(out)
+        return [*found, int(self.rest[at])]
+
+    def emissions(self, fragments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """What the fragments emit: positions of fragments, ascending, and numbers of emissions.
+
+        A special token is an emission of its own.
+        """
+        if len(self.states) > KEPT_STATES:
+            self.restart()
+        words, owner, found, where = [], [], [], []
+        special = self.special_split and self.special_split.search("\n".join(fragments))
+        place = 0  # of a word among all: orders what is found
+        for i, text in enumerate(fragments):
+            if text.isalpha() or text[0] == " " and text[1:].isalpha():  # one word: nothing to split
+                parts = (text,)
+            elif special:
+                parts = [w for k, part in enumerate(self.special_split.split(text)) for w in ([part] if k % 2 else SPLIT.findall(part))]
+            else:
+                parts = SPLIT.findall(text)
+            for word in parts:
+                data = word.encode()
+                if special and word in self.special:
+                    found.append((place, [self.emit((self.special[word],))]))
+                elif len(data) > TOGETHER:
+                    found.append((place, self.read_alone(data)))
                 else:
-                    for word in SPLIT.findall(part):
-                        found += self.path(word.encode())
-        if len(self.kept) >= KEPT:
-            self.kept.clear()
-        if len(text) < 64:
-            self.kept[text] = found
-        return found
+                    words.append(data)
+                    where.append(place)
+                owner.append(i)
+                place += 1
+        where = np.array(where, np.int64)
+        steps = [(where[w], out) for w, out in self.read(words)]
+        steps += [(np.full(len(out), at), np.array(out, np.int32)) for at, out in found]
+        at, out = map(np.concatenate, zip(*steps))
+        order = np.argsort(at, kind="stable")
+        return np.array(owner, np.int64)[at[order]], out[order]
+
+    def learn(self, fragments: Iterable[str]) -> None:
+        """Encode the fragments that aren't in the store yet."""
+        wanted = set(fragments)
+        if len(self.kept) > KEPT:
+            self.kept = {f: self.kept[f] for f in wanted & self.kept.keys()}
+        if new := list(wanted - self.kept.keys()):
+            owner, out = self.emissions(new)
+            found = [self.emitted[o] for o in out.tolist()]
+            ends = np.cumsum(np.bincount(owner, minlength=len(new))).tolist()
+            self.kept.update((f, list(chain.from_iterable(found[a:b]))) for f, a, b in zip(new, [0, *ends], ends))
+
+    def measure(self, fragments: Iterable[str]) -> None:
+        """Count the tokens of the fragments that aren't in the store yet, from the counts on their transitions alone."""
+        wanted = set(fragments)
+        if len(self.sizes) > KEPT:
+            self.sizes = {f: self.sizes[f] for f in wanted & self.sizes.keys()}
+        if new := list(wanted - self.sizes.keys()):
+            owner, out = self.emissions(new)
+            fresh = [len(tokens) for tokens in self.emitted[len(self.lengths):]]
+            self.lengths = np.concatenate([self.lengths, np.array(fresh, np.int64)])
+            self.sizes.update(zip(new, np.bincount(owner, self.lengths[out], len(new)).astype(np.int64).tolist()))
+
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        """The ids of whole texts; strings of special tokens become those tokens."""
+        parts = [FRAGMENT.findall(t) for t in texts]
+        self.learn(chain.from_iterable(parts))
+        return [list(chain.from_iterable(map(self.kept.__getitem__, p))) for p in parts]
 
     def encode(self, text: str) -> list[int]:
-        """The ids of a whole text; strings of special tokens become those tokens."""
-        out: list[int] = []
-        kept = self.kept.get
-        for fragment in FRAGMENT.findall(text):
-            found = kept(fragment)
-            out += self.fragment(fragment) if found is None else found
-        return out
+        return self.encode_all([text])[0]
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the arcs of a path spell."""
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
+def doubled(array: np.ndarray, fill: int) -> np.ndarray:
+    """The array with as many new rows, all holding ``fill``."""
+    return np.concatenate([array, np.full_like(array, fill)])
+
+
 _compiled: dict[int, TokenAutomaton] = {}
 
 

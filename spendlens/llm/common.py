@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +36,19 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def slices(texts: list[str], size: int = 1 << 20) -> Iterator[list[str]]:
+    """The texts in runs of about ``size`` characters, so that what is made of them stays small; a longer text is alone."""
+    held, total = [], 0
+    for t in texts:
+        if held and total + len(t) > size:
+            yield held
+            held, total = [], 0
+        held.append(t)
+        total += len(t)
+    if held:
+        yield held
+
+
 def group_ids(*columns: np.ndarray) -> np.ndarray:
     """A number for each row, equal where all columns are equal."""
     order = np.lexsort(columns)

@@ -35,7 +35,7 @@ def test_encodes_and_decodes_as_the_library(content, library, text):
     assert model.encode(text) == ids
     assert model.decode(ids).decode(errors="replace") == library.decode(ids, skip_special_tokens=False)
     for chunk in (1, 3, 7):
-        assert tokens.count(model, text, chunk) == len(ids)
+        assert tokens.counts(model, [text, "", text], chunk) == [len(ids), 0, len(ids)]
 
 
 def test_tables(spark, content, library):
@@ -59,4 +59,5 @@ def test_replaced_tables_change_nothing(content, library, monkeypatch):
     text = "Unbelievable reinterpretations, 12345 naïve façades; tokenisation\n\n  indented words again and again " * 3
     model = bpe.TokenAutomaton(content)
     assert model.encode(text) == library.encode(text, add_special_tokens=False).ids
-    assert len(model.table) <= 8
+    assert [model.encode(w) for w in text.split()] == [library.encode(w).ids for w in text.split()]
+    assert len(model.states) < len(bpe.TokenAutomaton(content).states) + 200
