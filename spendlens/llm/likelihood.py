@@ -25,7 +25,7 @@ REST = 1 << 30  # a slice up to the end of any array
 
 def ngram_buckets(w: Column, buckets: int = BUCKETS) -> Column:
     """Bucket numbers of the character n-grams that end the words of the array ``w``."""
-    return F.transform(w, lambda x: F.pmod(F.xxhash64(F.right(x, F.lit(NGRAM))), F.lit(buckets)).cast("int"))
+    return F.transform(w, lambda x: F.pmod(F.xxhash64(F.right(x, F.lit(NGRAM))), F.lit(buckets)).cast("short"))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
@@ -34,8 +34,10 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> l
     ``trusted``: (doc_id).  All documents are counted in one pass, by sums per task and bucket.
     """
     chosen = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(1))
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
-    counts = (marked.select("trusted", F.explode(ngram_buckets(words(F.col("text")), buckets)).alias("bucket"))
+    # The join moves bucket numbers, not texts, and is of one kind at every size.
+    numbers = docs.select("doc_id", ngram_buckets(words(F.col("text")), buckets).alias("buckets"))
+    marked = numbers.join(chosen.hint("merge"), "doc_id", "left")
+    counts = (marked.select("trusted", F.explode("buckets").alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("trusted").alias("good")).collect())
     raw, good = [1] * buckets, [1] * buckets
     for r in counts:
