@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import decimal_text, iso_utc, nan_to_null, utc_date
@@ -433,3 +433,68 @@ def tag_costs(charges: DataFrame, tags: Sequence[str]) -> DataFrame:
     # One row per tag, currency and value: a window over the report, never over charges.
     total = F.sum("positive_cost").over(Window.partitionBy("tag", "BillingCurrency"))
     return per.withColumn("pct_of_positive_total", F.try_divide("positive_cost", total) * 100)
+
+
+def daily_cost_sketches(charges: DataFrame, keys: Sequence[str] = ("BillingCurrency", "ServiceName"), size: int = 1200) -> DataFrame:
+    """Per UTC day and group, a mergeable summary of its positive costs: their number and a KLL sketch.
+
+    A sketch of ``size`` holds a few tens of KB at most; its quantiles are off by about 0.4 % of the ranks.
+    """
+    c = F.col("BilledCost")
+    return (charges.where(F.col("ChargeDate").isNotNull() & (c > 0)).groupBy("ChargeDate", *keys)
+            .agg(F.count(F.lit(1)).alias("charge_count"), F.kll_sketch_agg_double(c, F.lit(size)).alias("sketch")))
+
+
+def trailing_quantiles(sketches: DataFrame, qs: dict[str, float], days: int = 30,
+                       keys: Sequence[str] = ("BillingCurrency", "ServiceName")) -> DataFrame:
+    """Per group and day with charges, quantiles (name: q) over the ``days`` days up to it, from the daily sketches alone.
+
+    Each sketch is sent to the days that it counts for and merged there, so the charges aren't read again.
+    """
+    spread = sketches.select(*keys, "charge_count", "sketch", F.posexplode(
+        F.sequence("ChargeDate", F.date_add("ChargeDate", days - 1))).alias("_age", "ChargeDate"))
+    merged = spread.groupBy(*keys, "ChargeDate").agg(
+        F.min("_age").alias("_age"), F.sum("charge_count").alias("charge_count"), F.kll_merge_agg_double("sketch").alias("sketch"))
+    return merged.where("_age = 0").select(
+        *keys, "ChargeDate", "charge_count", *[F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(n) for n, q in qs.items()])
+
+
+def daily_resource_sketches(charges: DataFrame, keys: Sequence[str] = ("ServiceName",), log_size: int = 14) -> DataFrame:
+    """Per UTC day and group, a theta sketch of its resources: exact up to 2**``log_size``, bounded beyond."""
+    return (charges.where("ChargeDate is not null and ResourceId is not null").groupBy("ChargeDate", *keys)
+            .agg(F.theta_sketch_agg("ResourceId", F.lit(log_size)).alias("sketch")))
+
+
+def resource_turnover(sketches: DataFrame, last_day: Column, keys: Sequence[str] = ("ServiceName",)) -> DataFrame:
+    """Per group and day up to ``last_day``, the resources that are new, kept and gone since the day before, from daily sketches."""
+    none = F.lit(None).cast("binary")
+    today = sketches.select(*keys, "ChargeDate", F.col("sketch").alias("now"), none.alias("before"))
+    next_day = sketches.select(*keys, F.date_add("ChargeDate", 1).alias("ChargeDate"), none.alias("now"), F.col("sketch").alias("before"))
+    both = today.unionByName(next_day).groupBy(*keys, "ChargeDate").agg(
+        F.first("now", ignorenulls=True).alias("now"), F.first("before", ignorenulls=True).alias("before"))
+    size = lambda two, one: F.coalesce(F.theta_sketch_estimate(two), F.theta_sketch_estimate(one), F.lit(0)).cast("long")
+    return both.where(F.col("ChargeDate") <= last_day).select(
+        *keys, "ChargeDate", size(F.theta_difference("now", "before"), F.col("now")).alias("new_resources"),
+        size(F.theta_intersection("now", "before"), none).alias("kept_resources"),
+        size(F.theta_difference("before", "now"), F.col("before")).alias("gone_resources"))
+
+
+def spend_drivers(charges: DataFrame, before: Column, after: Column) -> DataFrame:
+    """Why each service's cost changed between two periods: new, gone and kept resources, and charges without one.
+
+    ``before`` and ``after`` say which charges belong to a period; others are left out.  A resource is new, gone or kept within its
+    currency, whatever service it was charged to.  One row per currency, service and driver with charges.
+    """
+    within, cost = ["BillingCurrency", "ResourceId"], F.col("BilledCost")
+    marked = charges.select(*within, "ServiceName", "BilledCost", F.when(before, 0).when(after, 1).alias("_late")).where("_late is not null")
+    sums = lambda late: sum_or_zero(F.when(F.col("_late") == late, cost))
+    # One row per resource and service first: a resource's charges are summed before they are shuffled.
+    each = marked.groupBy(*within, "ServiceName").agg(
+        sums(0).alias("cost_before"), sums(1).alias("cost_after"), F.min("_late").alias("_first"), F.max("_late").alias("_last"))
+    life = each.where("ResourceId is not null").groupBy(*within).agg(F.min("_first").alias("_start"), F.max("_last").alias("_end"))
+    driver = (F.when(F.col("ResourceId").isNull(), "no_resource").when(F.col("_start") == 1, "new")
+              .when(F.col("_end") == 0, "gone").otherwise("kept"))
+    named = each.join(life, within, "left").withColumn("driver", driver)
+    return (named.groupBy("BillingCurrency", "ServiceName", "driver")
+            .agg(F.count("ResourceId").alias("resources"), F.sum("cost_before").alias("cost_before"), F.sum("cost_after").alias("cost_after"))
+            .withColumn("change", F.col("cost_after") - F.col("cost_before")))

@@ -203,3 +203,22 @@ def billing_report_run(spark: SparkSession, folder: str, columns: int = len(RAW_
             (whole & (F.abs(net - detail) <= 1e-8 + 1e-5 * F.abs(detail))).alias("reconciled"),
             F.lit(as_expected).alias("export_as_expected")))
     return reduce(DataFrame.unionByName, reports)
+
+
+def trailing_charge_quantiles(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Typical and extreme charge per currency and service over the 30 days up to each day, from stored daily summaries."""
+    sketches = write_and_read(ops.daily_cost_sketches(charges(spark, folder)), out_dir or job_output(spark, "daily_cost_sketches"), ["ChargeDate"])
+    return ops.trailing_quantiles(sketches, {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+
+
+def resource_turnover(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Resources that are new, kept and gone from one day to the next per service, from stored daily summaries."""
+    rows = charges(spark, folder)
+    sketches = write_and_read(ops.daily_resource_sketches(rows), out_dir or job_output(spark, "daily_resource_sketches"), ["ChargeDate"])
+    return ops.resource_turnover(sketches, global_stats(rows, day=F.max("ChargeDate"))["day"])
+
+
+def spend_change_drivers(spark: SparkSession, folder: str, before: str = "2026-03", after: str = "2026-04") -> DataFrame:
+    """What changed each service's bill from one month to another: new, gone and kept resources, and charges without one."""
+    month = F.date_format("ChargeDate", "yyyy-MM")
+    return ops.spend_drivers(charges(spark, folder), month == before, month == after)

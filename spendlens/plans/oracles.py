@@ -1170,10 +1170,34 @@ SELECT r.series_id, (SELECT count(*) FROM merged_log m WHERE m.series_id = r.ser
 FROM decisions r JOIN performance p USING (series_id) JOIN drift d USING (series_id)
 """)
 
+RESOURCE_TURNOVER_SQL = ENRICHED_CHARGES + """, days AS (
+  SELECT DISTINCT ServiceName, ResourceId, ChargeDate FROM enriched WHERE ChargeDate IS NOT NULL AND ResourceId IS NOT NULL),
+seen AS (SELECT ServiceName, ResourceId, ChargeDate, true AS today, false AS before FROM days
+         UNION ALL SELECT ServiceName, ResourceId, ChargeDate + 1, false, true FROM days),
+each AS (SELECT ServiceName, ResourceId, ChargeDate, bool_or(today) AS today, bool_or(before) AS before FROM seen GROUP BY ALL)
+SELECT ServiceName, ChargeDate, count(*) FILTER (WHERE today AND NOT before) AS new_resources,
+       count(*) FILTER (WHERE today AND before) AS kept_resources, count(*) FILTER (WHERE before AND NOT today) AS gone_resources
+FROM each WHERE ChargeDate <= (SELECT max(ChargeDate) FROM enriched) GROUP BY ServiceName, ChargeDate
+"""
+
+SPEND_CHANGE_DRIVERS_SQL = ENRICHED_CHARGES + """, months AS (
+  SELECT BillingCurrency, ServiceName, ResourceId, BilledCost, month(ChargeDate) = 4 AS late
+  FROM enriched WHERE ChargeDate BETWEEN DATE '2026-03-01' AND DATE '2026-04-30'),
+life AS (SELECT BillingCurrency, ResourceId, bool_and(late) AS is_new, bool_and(NOT late) AS gone FROM months GROUP BY ALL),
+named AS (SELECT m.*, CASE WHEN m.ResourceId IS NULL THEN 'no_resource' WHEN is_new THEN 'new' WHEN gone THEN 'gone' ELSE 'kept' END AS driver
+          FROM months m LEFT JOIN life USING (BillingCurrency, ResourceId))
+SELECT BillingCurrency, ServiceName, driver, count(DISTINCT ResourceId) AS resources,
+       coalesce(sum(BilledCost) FILTER (WHERE NOT late), 0) AS cost_before, coalesce(sum(BilledCost) FILTER (WHERE late), 0) AS cost_after,
+       coalesce(sum(BilledCost) FILTER (WHERE late), 0) - coalesce(sum(BilledCost) FILTER (WHERE NOT late), 0) AS change
+FROM named GROUP BY BillingCurrency, ServiceName, driver
+"""
+
 ORACLE_SQL |= {
     "resource_cost_report": RESOURCE_COST_REPORT_SQL,
     "tag_cost_allocation": TAG_COST_ALLOCATION_SQL,
     "billing_report_run": BILLING_REPORT_RUN_SQL,
+    "resource_turnover": RESOURCE_TURNOVER_SQL,
+    "spend_change_drivers": SPEND_CHANGE_DRIVERS_SQL,
     "fitted_model_scoring": FITTED_MODEL_SCORING_SQL,
     "nightly_monitoring": NIGHTLY_MONITORING_SQL,
 }

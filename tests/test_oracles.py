@@ -34,6 +34,8 @@ QUERIES = {
     "billing_report_run": billing.billing_report_run,
     "fitted_model_scoring": predictions.fitted_model_scoring,
     "nightly_monitoring": monitoring.nightly_monitoring,
+    "resource_turnover": billing.resource_turnover,
+    "spend_change_drivers": billing.spend_change_drivers,
     "hourly_validation": series.hourly_validation,
     "calendar_features": series.calendar_features,
     "next_hour_target": series.next_hour_target,
