@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.common import WORD, documents, saved, words
+from spendlens.llm.common import WORD, documents, saved, unused, words
 
 #: Documents in one range of a source's random order; each range is summed and sorted alone.
 RANGE_ROWS = 5_000
@@ -75,16 +75,17 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: each document once per epoch that takes it, with the columns of ``docs``.
 
     The document at a source's budget is cut: it gives its first words, joined by spaces.  Rows
-    that repeat a ``doc_id`` are treated alike.
+    that repeat a ``doc_id`` are treated alike; documents without words are never taken; other columns pass
+    whatever their names.
     """
-    plan = (mix(docs, **settings).where("taken > 0").groupBy(F.col("doc_id").alias("mixed_id"))
-            .agg(F.max("size").alias("mixed_size"), F.max("taken").alias("mixed_taken")))
-    copies = F.sequence(F.lit(0), F.ceil(F.col("mixed_taken") / F.col("mixed_size")) - 1)
-    left = F.col("mixed_taken") - F.col("mixed_copy") * F.col("mixed_size")
+    plan, copy = unused(docs, "mix_plan"), unused(docs, "mix_copy")
+    each = (mix(docs, **settings).where("taken > 0").groupBy(F.col("doc_id").alias("id"))
+            .agg(F.max("size").alias("size"), F.max("taken").alias("taken")).select(F.struct("id", "size", "taken").alias(plan)))
+    size, taken = F.col(plan)["size"], F.col(plan)["taken"]
+    left = taken - F.col(copy) * size
+    rows = docs.join(each, docs["doc_id"].eqNullSafe(F.col(plan)["id"])).withColumn(copy, F.explode(F.sequence(F.lit(0), F.ceil(taken / size) - 1)))
     cut = F.array_join(F.slice(words(F.col("text")), F.lit(1), left.cast("int")), " ")
-    rows = docs.join(plan, docs["doc_id"].eqNullSafe(plan["mixed_id"])).withColumn("mixed_copy", F.explode(copies))
-    rows = rows.withColumn("text", F.when(left < F.col("mixed_size"), cut).otherwise(F.col("text")))
-    return rows.select(*docs.columns)
+    return rows.withColumn("text", F.when(left < size, cut).otherwise(F.col("text"))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from spendlens.llm.common import by_partition, documents
 from spendlens.llm.windows import RollingHash, anchor_runs, kept_parts, later, spans_by_document, stretches
 
+#: Bits of a window's hash that are compared, beside all 64 of its anchor's: a multiple of 16.
+COMPARED = 48
 #: Words whose hash picks a window's anchor.
 ANCHOR_WORDS = 5
 
@@ -20,7 +22,7 @@ def window_runs(docs: DataFrame, window: int) -> DataFrame:
     """The Rabin-Karp hashes of all windows, one row per run of windows with one anchor.
 
     anchor, doc_id, start and count of the run, shift (distance of its first window to the anchor)
-    and ``hashes``, 4 bytes per window, which tell the windows around one anchor apart.  A run that
+    and ``hashes``, 6 bytes per window, which tell the windows around one anchor apart.  A run that
     repeats an earlier one of the same batch of documents needs no comparison: it has no hashes
     and is dealt out by its document.  So a passage found everywhere sends one row per batch to
     the task that compares it.
@@ -41,11 +43,11 @@ def window_runs(docs: DataFrame, window: int) -> DataFrame:
                 start, count, anchor = anchor_runs(at, window - short + 1)
                 parts.append((at[anchor].view(np.int64), np.full(len(start), doc_id), start, count, anchor - start,
                               rolling.spans(start, start + count + window - 1),
-                              (rolling.windows(window) >> np.uint64(32)).astype(np.uint32)))
+                              rolling.windows(window)[:, None].view(np.uint16)[:, -COMPARED // 16:]))
             if parts:
                 anchor, doc, start, count, shift, whole, hashes = map(np.concatenate, zip(*parts))
                 known = later([anchor, whole, count, shift], doc, start)
-                ends = np.r_[0, np.cumsum(np.where(known, 0, count * 4))].astype(np.int32)
+                ends = np.r_[0, np.cumsum(np.where(known, 0, count * COMPARED // 8))].astype(np.int32)
                 packed = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(
                     hashes[np.repeat(~known, count)].tobytes())])
                 yield from pa.table({"anchor": np.where(known, doc, anchor), "doc_id": doc, "start": start, "count": count,
@@ -68,7 +70,8 @@ def repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         runs = {c: v[shared] for c, v in rows.items()}
         row = np.repeat(np.arange(len(runs["count"])), runs["count"])
         step = np.arange(len(row)) - np.repeat(np.cumsum(runs["count"]) - runs["count"], runs["count"])
-        hashes = np.frombuffer(b"".join(runs["hashes"]), np.uint32)
+        parts = np.frombuffer(b"".join(runs["hashes"]), np.uint16).reshape(-1, COMPARED // 16).astype(np.int64)
+        hashes = sum(parts[:, i] << 16 * i for i in range(COMPARED // 16))
         at = runs["start"][row] + step
         again = later([hashes, runs["shift"][row] - step, runs["anchor"][row]], runs["doc_id"][row], at)
         on, size = stretches(again, row)

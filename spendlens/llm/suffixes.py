@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.common import by_partition, documents, group_ids, saved
+from spendlens.llm.common import by_partition, documents, group_ids, saved, unused
 from spendlens.llm.windows import RollingHash, anchor_runs, kept_parts, later, spans_by_document
 
 #: Bytes whose hash picks a window's anchor.
@@ -170,7 +170,11 @@ def without_repeated_strings(docs: DataFrame, window: int = 100) -> DataFrame:
 
 
 def cut_documents(docs: DataFrame, window: int = 100) -> DataFrame:
-    """``docs`` with repeated strings cut from their texts; a character is cut whole or not at all."""
+    """``docs`` with repeated strings cut from their texts; a character is cut whole or not at all.
+
+    Every row stays, with its other columns whatever their names.  Null texts and rows without an id stay as they are;
+    rows that repeat id and text are one document and are cut alike.
+    """
     import pyarrow as pa
 
     names = docs.columns
@@ -195,10 +199,11 @@ def cut_documents(docs: DataFrame, window: int = 100) -> DataFrame:
 
     def run(batches):
         for b in batches:
-            texts = pa.array(map(cut, b["text"].to_pylist(), b["strings_to_cut"].to_pylist()), pa.string())
+            texts = pa.array(map(cut, b["text"].to_pylist(), b[mark].to_pylist()), pa.string())
             yield pa.record_batch([texts if c == "text" else b[c] for c in names], names)
-    spans = repeated_strings(docs, window).select(F.col("doc_id").alias("cut_id"), F.col("spans").alias("strings_to_cut"))
-    return docs.join(spans, docs["doc_id"] == spans["cut_id"], "left").drop("cut_id").mapInArrow(run, docs.schema)
+    key, mark = unused(docs, "cut_id"), unused(docs, "strings_to_cut")
+    spans = repeated_strings(docs, window).select(F.col("doc_id").alias(key), F.col("spans").alias(mark))
+    return docs.join(spans, docs["doc_id"] == F.col(key), "left").drop(key).mapInArrow(run, docs.schema)
 
 
 def document_strings(spark: SparkSession, folder: str) -> DataFrame:

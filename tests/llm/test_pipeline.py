@@ -5,6 +5,21 @@ from tests.llm.helpers import docs
 from tests.llm.test_quality import labelled
 
 
+def test_stages_keep_columns_of_any_name(spark):
+    """Made-up rows, one of them twice, beside columns that the stages might use themselves; and no rows at all."""
+    text = "a passage of more than a hundred bytes that two of these made-up documents share, word for word and to the end of it."
+    rows = docs(spark, [(1, text), (2, "It begins anew: " + text), (2, "It begins anew: " + text), (3, None), (4, "")])
+    rows = rows.selectExpr("*", "doc_id as cut_id", "'x' as strings_to_cut", "1 as MIX_PLAN", "2 as mix_copy", "3 as spans")
+    stages = dict(corpus_pipeline.STAGES)
+    for frame in (rows, rows.limit(0)):
+        cut = stages["repeated strings"](spark, frame, "")
+        mixed = stages["mix"](spark, frame, "")
+        assert cut.columns == mixed.columns == rows.columns
+        texts = [r.text for r in cut.orderBy("doc_id").collect()]
+        assert texts == ([text, *["It begins anew: "] * 2, None, ""] if frame is rows else [])
+        assert {r.doc_id for r in mixed.collect()} == ({1, 2} if frame is rows else set())
+
+
 def test_stages_in_turn(spark, tmp_path):
     """Made-up documents: bad ones, a near copy, a shared passage; each stage does its part."""
     rng = random.Random(11)
