@@ -25,9 +25,9 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 FRAGMENT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 START = None, ((b"", ()),)
 #: States compiled by a task before it starts afresh.
-KEPT_STATES = 200_000
+KEPT_STATES = 100_000
 #: Fragments whose encoding a task keeps; the store starts afresh beyond it.
-KEPT = 200_000
+KEPT = 100_000
 #: Bytes of the longest word that is read beside others, byte by byte; longer ones are read alone.
 TOGETHER = 48
 

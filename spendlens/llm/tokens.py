@@ -16,6 +16,8 @@ from spendlens.llm.common import documents, slices
 
 #: Characters in one chunk of a text.
 CHUNK = 1 << 12
+#: Rows whose texts are turned into Python strings at once.
+ROWS = 500
 
 
 def vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -77,15 +79,15 @@ def per_text(docs: DataFrame, content: str, schema: str, rows: Callable[[TokenAu
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = automaton(content)
-        for batch in batches:
+        for part in (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS)):
             at = 0
-            for texts in slices(batch["text"].to_pylist()):
+            for texts in slices(part["text"].to_pylist()):
                 # The compiled tables hold many objects and no garbage: keep the collector off them.
                 gc.disable()
                 found = rows(model, texts)
                 gc.freeze()
                 gc.enable()
-                yield pa.record_batch([batch["doc_id"].slice(at, len(texts)), *map(pa.array, zip(*found))], ["doc_id", *names])
+                yield pa.record_batch([part["doc_id"].slice(at, len(texts)), *map(pa.array, zip(*found))], ["doc_id", *names])
                 at += len(texts)
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
