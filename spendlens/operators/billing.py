@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions import decimal_text, iso_utc, nan_to_null, utc_date
+from spendlens.functions import decimal_text, floor_to_seconds, iso_utc, nan_to_null, utc_date
 from spendlens.operators.common import global_stats, require_columns, stack, sum_or_zero
 from spendlens.operators.quantiles import exact_quantiles, join_on_keys
 
@@ -393,6 +393,19 @@ def daily_provider_cost(history: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("row_count")))
 
 
+def hourly_provider_cost(history: DataFrame) -> DataFrame:
+    """Cost of every UTC hour from a provider's first to its last charge; hours without charges cost 0.
+
+    Providers are named as in ``daily_provider_cost``.  Infinite costs make their hour infinite, or NaN when both signs meet.
+    """
+    hourly = (history.groupBy(F.upper(F.trim("provider")).alias("provider"), floor_to_seconds("time_bucket", 3600).alias("time_bucket"))
+              .agg(F.sum("cost_usd").alias("cost_usd")))
+    hours = F.sequence(F.min("time_bucket"), F.max("time_bucket"), F.expr("INTERVAL 1 HOUR"))
+    spine = hourly.groupBy("provider").agg(hours.alias("hours")).select("provider", F.explode("hours").alias("time_bucket"))
+    return join_on_keys(spine, hourly, ["provider", "time_bucket"]).select(
+        "provider", "time_bucket", F.coalesce("cost_usd", F.lit(0.0)).alias("cost_usd"))
+
+
 def cost_levels(charges: DataFrame, levels: dict[str, str]) -> DataFrame:
     """Cost by several dimensions at once, as levels: ``levels`` gives each level's name and column.
 

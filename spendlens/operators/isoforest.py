@@ -109,6 +109,8 @@ def isolation_forest(df: DataFrame, features: Sequence[str], keys: Sequence[str]
                 .withColumn("_h", F.xxhash64("series_id", time_col, "tree", F.lit(seed)))
                 .filter((F.pmod(F.col("_h"), F.lit(1_000_003)) / F.lit(1_000_003.0))
                         < F.least(F.lit(1.0), F.lit(3.0 * sample_size) / F.col("_n"))))
+    # The rows lie by series here, which would also do for the next steps: deal the samples out, or one task grows a series' whole forest.
+    per_tree = per_tree.repartition("series_id", "tree")
     ranked = per_tree.withColumn("_r", F.row_number().over(Window.partitionBy("series_id", "tree").orderBy("_h")))
     sample = ranked.filter(F.col("_r") <= sample_size).select("series_id", "tree", *cols)
     max_depth = int(math.ceil(math.log2(max(sample_size, 2))))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions import is_finite
+from spendlens.functions import floor_to_seconds, is_finite, non_negative_finite
 from spendlens.operators.common import global_stats
 from spendlens.operators.forecast import metric_aggregates
 
@@ -62,7 +62,7 @@ def latest_per_prediction(classified: DataFrame, feature: str = "estimated_cost_
     """The newest accepted record per id (ties: smaller actual, then smaller feature value)
     and how many older accepted copies it replaces.
 
-    A hash aggregation with a max over a struct, so a repeated id never needs a sort.
+    The newest record is the greatest struct of its id, found by partial results before the shuffle; rows are sorted by id for it.
     """
     accepted = classified.filter(F.col("reason").isNull())
     value = feature_value(feature)
@@ -229,3 +229,24 @@ def frame_parity(a: DataFrame, b: DataFrame, on: Sequence[str], value: str = "pr
                 F.max(F.when(both, diff)).alias("max_abs_diff"))
     return out.withColumn("parity", (F.col("mismatched_rows") == 0) & (F.col("only_in_a") == 0)
                           & (F.col("only_in_b") == 0))
+
+
+def collect_actuals(log: DataFrame, hourly: DataFrame, value: str = "estimated_cost_index") -> DataFrame:
+    """The cost that came about for every prediction still awaiting one: the value of the hour after the prediction.
+
+    One row per prediction id that isn't blank, from its newest awaiting record (a null time is oldest).  ``outcome`` is
+    'collected', 'conflicting' when the hour's rows differ in their usable values, or 'missing' without any.
+    """
+    newest = F.coalesce(F.unix_micros("prediction_timestamp_utc"), F.lit(-(2 ** 62)))
+    waiting = (log.filter((F.col("status") == "awaiting_actual") & (trimmed(F.col("prediction_id")) != ""))
+               .groupBy("prediction_id").agg(F.max_by(F.struct("series_id", "prediction_timestamp_utc", _pred().alias("predicted")), newest).alias("p"))
+               .select("prediction_id", "p.series_id", "p.predicted", F.timestamp_micros(
+                   F.unix_micros(floor_to_seconds("p.prediction_timestamp_utc", 3600)) + 3_600_000_000).alias("target_hour")))
+    seen = (hourly.filter(non_negative_finite(value)).groupBy("series_id", F.col("time_bucket").alias("target_hour"))
+            .agg(F.min(value).alias("lowest"), F.max(value).alias("highest")))
+    outcome = (F.when(F.col("lowest").isNull(), F.lit("missing"))
+               .when(F.col("lowest") != F.col("highest"), F.lit("conflicting")).otherwise(F.lit("collected")))
+    return (waiting.join(seen, ["series_id", "target_hour"], "left").withColumn("outcome", outcome)
+            .withColumn("actual_next_hour_cost", F.when(F.col("outcome") == "collected", F.col("lowest")))
+            .select("prediction_id", "series_id", "target_hour", "outcome", "actual_next_hour_cost",
+                    F.abs(F.col("predicted") - F.col("actual_next_hour_cost")).alias("absolute_error")))

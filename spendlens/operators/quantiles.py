@@ -29,7 +29,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: Column | str, qs:
     names = list(names or [f"q{i}" for i in range(len(qs))])
     ks = list(keys)
     v = F.col(value) if isinstance(value, str) else value
-    group = F.to_json(F.array(*[F.col(k) for k in ks])) if ks else F.lit("[]")
+    group = F.to_json(F.array(*[F.col(k).cast("string") for k in ks])) if ks else F.lit("[]")
     counted = (df.select(*ks, group.alias("_k"), v.alias("_v")).filter(F.col("_v").isNotNull())
                .groupBy("_k", *ks, "_v").agg(F.count(F.lit(1)).alias("_c")))
     # The partition numbers are read twice (block counts, then the picked ranks); the stored

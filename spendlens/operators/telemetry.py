@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions import floor_to_seconds, nan_to_null
+from spendlens.functions import finite, floor_to_seconds, nan_to_null
 from spendlens.operators.common import global_stats
+from spendlens.operators.quantiles import exact_quantiles
 
 SAMPLE_MEASURES = ["cpu_cores", "cpu_capacity_mhz", "cpu_usage_mhz", "cpu_usage_pct", "mem_capacity_kb", "mem_usage_kb",
                    "disk_read_kbps", "disk_write_kbps", "net_rx_kbps", "net_tx_kbps"]
@@ -190,3 +191,26 @@ def resample_hourly(series: DataFrame, keys: Sequence[str] = ("trace_set",), tim
     spine = (hourly.groupBy(*ks).agg(F.min("time_bucket").alias("lo"), F.max("time_bucket").alias("hi"))
              .select(*ks, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("time_bucket")))
     return spine.join(hourly, ks + ["time_bucket"], "left").select(*ks, "time_bucket", *HOURLY_MEASURES)
+
+
+def vm_headroom(samples: DataFrame, level: float = 0.95) -> DataFrame:
+    """What each VM has, what it needs for ``level`` of its samples, and what is spare (negative when it has too little).
+
+    NaN and infinite readings count as missing.  Both measures go through one exact quantile search, so a VM with a
+    large share of all samples is spread over many tasks.
+    """
+    vm = ["trace_set", "vm_id"]
+    rows = samples.filter(F.col("timestamp_ms").isNotNull()).select(
+        *vm, finite("cpu_cores").alias("cores"), (finite("mem_capacity_kb") / F.lit(KB_PER_GB)).alias("capacity"),
+        finite("cpu_usage_pct").alias("cpu"), (finite("mem_usage_kb") / F.lit(KB_PER_GB)).alias("memory"))
+    sizes = rows.groupBy(*vm).agg(F.count(F.lit(1)).alias("samples"), F.max("cores").cast("double").alias("cpu_cores"),
+                                  F.max("capacity").alias("memory_capacity_gb"))
+    readings = rows.select(*vm, F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("reading")) for m in ("cpu", "memory")])))
+    needs = exact_quantiles(readings, [*vm, "measure"], "reading", [level], ["need"]).groupBy(*vm).agg(
+        F.max(F.when(F.col("measure") == "cpu", F.col("need"))).alias("cpu_p95_pct"),
+        F.max(F.when(F.col("measure") == "memory", F.col("need"))).alias("memory_p95_gb"))
+    return sizes.join(needs, vm, "left").select(
+        *vm, "samples", "cpu_cores", "cpu_p95_pct", "memory_capacity_gb", "memory_p95_gb",
+        (F.col("cpu_cores") * (1 - F.col("cpu_p95_pct") / 100)).alias("spare_cores"),
+        (F.col("memory_capacity_gb") - F.col("memory_p95_gb")).alias("spare_memory_gb"))

@@ -41,12 +41,11 @@ def cost_history_ingest(spark: SparkSession, folder: str, out_dir: str | None =
     """Normalise the provider cost history and write it ordered by time; fail when no
     usable row remains."""
     history = ops.prepare_cost_history(read_table(spark, folder, "cost_history"))
+    if history.isEmpty():
+        raise ValueError("cost history has no row with both a valid time and a valid cost")
     out = out_dir or job_output(spark, "cost_history_normalised")
     write_table(history.orderBy("time_bucket"), out)
-    written = read_written(spark, out, history)
-    if written.isEmpty():
-        raise ValueError("cost history has no row with both a valid time and a valid cost")
-    return written.orderBy("time_bucket")
+    return read_written(spark, out, history).orderBy("time_bucket")  # files are read in any order
 
 
 def provider_cost_summary(spark: SparkSession, folder: str,

@@ -10,8 +10,9 @@ from spendlens.operators import drift as dr
 from spendlens.operators import monitoring as mon
 from spendlens.operators import predlog as pl
 from spendlens.operators.fingerprint import fingerprint
-from spendlens.operators.series import BASE_MEASURES, COST, TARGET
+from spendlens.operators.series import BASE_MEASURES, COST, TARGET, TIME, inference_features
 from spendlens.plans import forecasting as fjobs
+from spendlens.plans import telemetry as tjobs
 from spendlens.plans.predictions import FEATURE, KEYS, VERSION, champion, current_log, log, record_actuals
 from spendlens.plans.series import hourly, modelling_table, split_table
 from spendlens.session import job_output, materialize
@@ -88,6 +89,27 @@ def nightly_monitoring(spark: SparkSession, folder: str, store: str | None = Non
                                         "psi", "drift_status", "performance_status", "decision", "reasons"), f"{out}/report")
 
 
+def telemetry_to_decision(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Raw VM traces to a retraining decision per trace set: hourly signal, champion forecasts, their errors and input drift.
+
+    Writes the hourly series and every forecast with its actual where known.  Forecasts and errors span no gap, and
+    all forecasts count, not the newest alone.  A stored profile that fails its checks is refused.
+    """
+    out, by = out_dir or job_output(spark, "telemetry_to_decision"), ("trace_set",)
+    profile, baseline = _profile(spark, folder), champion(spark, folder)["production_test_mae"]
+    signal = tjobs.telemetry_hourly_signal(spark, folder, f"{out}/signal")
+    later = signal.select(*by, (F.col(TIME) - F.expr("INTERVAL 1 HOUR")).alias(TIME), F.col(COST).alias("actual_next_hour_cost"))
+    forecasts = write_and_read(
+        inference_features(signal, by).select(*by, TIME, F.col(COST).alias("predicted_next_hour_cost")).join(later, [*by, TIME], "left"),
+        f"{out}/forecasts")
+    drift = materialize(dr.drift_report(signal, forecasts.withColumnRenamed("predicted_next_hour_cost", "value"), profile, by))
+    performance = materialize(mon.performance_report(signal, forecasts, baseline, by))
+    return (mon.retraining_decision(drift, performance, by)
+            .join(drift.select(*by, F.col("sample_count").alias("forecasts"), "psi"), [*by])
+            .join(performance.select(*by, "sample_count", "mae"), [*by])
+            .select(*by, "forecasts", "sample_count", "mae", "psi", "drift_status", "performance_status", "decision", "reasons"))
+
+
 def _split_long(spark: SparkSession, folder: str, features) -> DataFrame:
     t = split_table(spark, folder)
     return t.select("series_id", F.col("split").alias("side"),

@@ -1201,3 +1201,107 @@ ORACLE_SQL |= {
     "fitted_model_scoring": FITTED_MODEL_SCORING_SQL,
     "nightly_monitoring": NIGHTLY_MONITORING_SQL,
 }
+
+VM_HEADROOM_SQL = """
+WITH s AS (
+  SELECT trace_set, vm_id, CASE WHEN isfinite(cpu_cores) THEN cpu_cores END AS cores, CASE WHEN isfinite(cpu_usage_pct) THEN cpu_usage_pct END AS cpu,
+         CASE WHEN isfinite(mem_capacity_kb) THEN mem_capacity_kb / 1024.0 ^ 2 END AS capacity,
+         CASE WHEN isfinite(mem_usage_kb) THEN mem_usage_kb / 1024.0 ^ 2 END AS memory
+  FROM vm_samples WHERE timestamp_ms IS NOT NULL)
+SELECT trace_set, vm_id, count(*) AS samples, max(cores) AS cpu_cores, quantile_cont(cpu, 0.95) AS cpu_p95_pct, max(capacity) AS memory_capacity_gb,
+       quantile_cont(memory, 0.95) AS memory_p95_gb, max(cores) * (1 - quantile_cont(cpu, 0.95) / 100) AS spare_cores,
+       max(capacity) - quantile_cont(memory, 0.95) AS spare_memory_gb
+FROM s GROUP BY trace_set, vm_id
+"""
+
+PROVIDER_SPEND_FORECAST_SQL = f"""
+WITH h AS ({COST_HISTORY_INGEST_SQL}),
+sums AS (SELECT upper(trim(provider)) AS provider, time_bucket(INTERVAL 1 HOUR, time_bucket) AS t, sum(cost_usd) AS c FROM h GROUP BY 1, 2),
+spine AS (SELECT provider, unnest(generate_series(min(t), max(t), INTERVAL 1 HOUR)) AS t FROM sums GROUP BY provider),
+hourly AS (SELECT s.provider, s.t, coalesce(c, 0) AS c, isfinite(coalesce(c, 0)) AND coalesce(c, 0) >= 0 AS usable
+           FROM spine s LEFT JOIN sums u ON s.provider IS NOT DISTINCT FROM u.provider AND s.t = u.t),
+pairs AS (SELECT *, CASE WHEN usable AND lead(usable) OVER w THEN lead(c) OVER w - c END AS err FROM hourly WINDOW w AS (PARTITION BY provider ORDER BY t)),
+stats AS (SELECT provider, count(*) AS hours, count(*) FILTER (WHERE usable) AS forecasts, count(err) AS scored, avg(abs(err)) AS mae,
+                 sqrt(avg(err ^ 2)) AS rmse, avg(err) AS bias, max(t) + INTERVAL 1 HOUR AS next_hour,
+                 arg_max_null(CASE WHEN usable THEN c END, t) AS next_hour_forecast, avg(c) FILTER (WHERE isfinite(c)) AS mean,
+                 stddev_pop(c) FILTER (WHERE isfinite(c)) AS std, max(c) FILTER (WHERE isfinite(c)) AS peak
+          FROM pairs GROUP BY provider),
+z AS (SELECT *, CASE WHEN std = 0 THEN 0 ELSE abs(peak - mean) / std END AS z, peak / greatest(mean, 1e-9) AS ratio FROM stats)
+SELECT provider, hours, forecasts, scored, mae, rmse, bias, next_hour, next_hour_forecast,
+       CASE WHEN peak IS NULL THEN 'none' WHEN z < 3 AND ratio < 2.5 THEN 'normal' WHEN z >= 6 OR ratio >= 5 THEN 'critical'
+            WHEN z >= 4 OR ratio >= 3 THEN 'high' ELSE 'moderate' END AS severity
+FROM z
+"""
+
+#: Every day's fit from all rows known before it; collinear inputs share the slope of one.
+NIGHTLY_REFIT_BACKTEST_SQL = FEATURES_SQL.rstrip() + """,
+hours AS (SELECT series_id, time_bucket AS t, estimated_cost_index AS x1, cost_lag_1 AS x2, target_next_hour_cost AS y, CAST(time_bucket AS DATE) AS day FROM features),
+forecast_days AS (SELECT DISTINCT series_id, day FROM hours),
+moments AS (SELECT d.series_id, d.day, avg(x1) AS m1, avg(x2) AS m2, avg(y) AS my, var_pop(x1) AS v1, var_pop(x2) AS v2,
+             covar_pop(x1, x2) AS v12, covar_pop(x1, y) AS c1, covar_pop(x2, y) AS c2
+      FROM forecast_days d JOIN hours h ON h.series_id = d.series_id AND h.t + INTERVAL 1 HOUR < d.day GROUP BY ALL HAVING count(*) >= 200),
+slopes AS (SELECT *, v1 * v2 - v12 * v12 > 1e-12 * v1 * v2 AS free,
+                  CASE WHEN free THEN (c1 * v2 - c2 * v12) / (v1 * v2 - v12 * v12) WHEN v1 > 0 THEN c1 / v1 ELSE 0 END AS b1,
+                  CASE WHEN free THEN (c2 * v1 - c1 * v12) / (v1 * v2 - v12 * v12) ELSE 0 END AS b2 FROM moments),
+forecast AS (SELECT h.*, my + b1 * (x1 - m1) + b2 * (x2 - m2) AS p FROM hours h JOIN slopes USING (series_id, day)),
+errors AS (SELECT series_id, count(DISTINCT day) AS days, count(*) AS forecasts, avg(abs(y - x1)) AS champion_mae, avg(abs(y - p)) AS challenger_mae,
+             count(*) FILTER (WHERE NOT (isfinite(p) AND p >= 0)) AS refused FROM forecast GROUP BY series_id)
+SELECT series_id, days, forecasts, champion_mae, challenger_mae, (champion_mae - challenger_mae) / nullif(champion_mae, 0) * 100 AS improvement_pct, refused,
+       CASE WHEN refused > 0 THEN 'reject_candidate' WHEN champion_mae <= 0 THEN 'invalid' WHEN forecasts < 30 THEN 'insufficient_data'
+            WHEN challenger_mae < champion_mae AND improvement_pct >= 2 THEN 'promote_candidate' ELSE 'reject_candidate' END AS decision
+FROM errors
+"""
+
+COLLECT_ACTUALS_SQL = """
+WITH awaiting AS (
+  SELECT DISTINCT ON (prediction_id) prediction_id, series_id, prediction.predicted_next_hour_cost AS p,
+         time_bucket(INTERVAL 1 HOUR, prediction_timestamp_utc) + INTERVAL 1 HOUR AS target_hour
+  FROM prediction_log WHERE status = 'awaiting_actual' AND regexp_matches(prediction_id, '\\S')
+  ORDER BY prediction_id, prediction_timestamp_utc DESC NULLS LAST),
+found AS (SELECT a.*, count(DISTINCT h.estimated_cost_index) AS n, min(h.estimated_cost_index) AS v
+          FROM awaiting a LEFT JOIN hourly_signals h ON h.series_id = a.series_id AND h.time_bucket = a.target_hour
+            AND isfinite(h.estimated_cost_index) AND h.estimated_cost_index >= 0 GROUP BY ALL)
+SELECT prediction_id, series_id, target_hour, CASE n WHEN 0 THEN 'missing' WHEN 1 THEN 'collected' ELSE 'conflicting' END AS outcome,
+       CASE n WHEN 1 THEN v END AS actual_next_hour_cost, CASE n WHEN 1 THEN abs(p - v) END AS absolute_error
+FROM found
+"""
+
+#: The monitoring reports over forecasts made from the trace sets' hourly signal.
+TELEMETRY_TO_DECISION_SQL = TELEMETRY_HOURLY_SIGNAL_SQL.replace("SELECT s.trace_set", ", signal AS (SELECT s.trace_set", 1) + """),
+good AS (SELECT * FROM signal WHERE """ + " AND ".join(f"isfinite({m}) AND {m} >= 0" for m in (
+    "cpu_mean", "memory_mean_gb", "disk_activity_kbps", "network_activity_kbps", "active_vms", "resource_cost_index", "estimated_cost_index")) + """),
+champion AS (SELECT DISTINCT registered_model, version, production_test_mae AS base FROM model_versions WHERE alias = 'champion'),
+profile AS (SELECT DISTINCT ON (d.registered_model) d.* FROM drift_profiles d JOIN champion c
+            ON d.registered_model = c.registered_model AND d.model_version = c.version WHERE feature = 'estimated_cost_index'),
+forecasts AS (SELECT g.trace_set, g.estimated_cost_index AS p, n.estimated_cost_index AS a,
+                     len(list_filter(internal_bin_edges, lambda e: e <= g.estimated_cost_index)) + 1 AS bin
+              FROM profile, good g JOIN good b ON b.trace_set = g.trace_set AND b.time_bucket = g.time_bucket - INTERVAL 1 HOUR
+              LEFT JOIN signal n ON n.trace_set = g.trace_set AND n.time_bucket = g.time_bucket + INTERVAL 1 HOUR),
+sets AS (SELECT t.trace_set, count(f.p) AS forecasts, count(f.a) AS sample_count, avg(abs(f.a - f.p)) AS mae
+         FROM (SELECT DISTINCT trace_set FROM signal) t LEFT JOIN forecasts f USING (trace_set) GROUP BY t.trace_set),
+bins AS (SELECT trace_set, forecasts, unnest(expected_bin_proportions) AS e, generate_subscripts(expected_bin_proportions, 1) AS bin FROM sets, profile),
+shares AS (SELECT b.trace_set, greatest(b.e, 1e-6) AS e, greatest(count(f.p) / b.forecasts, 1e-6) AS s
+           FROM bins b LEFT JOIN forecasts f ON f.trace_set = b.trace_set AND f.bin = b.bin GROUP BY b.trace_set, b.bin, b.e, b.forecasts),
+psi AS (SELECT trace_set, sum((s - e) * ln(s / e)) AS psi FROM shares GROUP BY trace_set),
+status AS (
+  SELECT t.*, CASE WHEN forecasts >= minimum_production_samples THEN p.psi END AS psi,
+         CASE WHEN forecasts < minimum_production_samples THEN 'insufficient_data' WHEN p.psi < moderate THEN 'stable'
+              WHEN p.psi < significant THEN 'moderate' ELSE 'significant' END AS drift_status,
+         CASE WHEN sample_count < 30 THEN 'insufficient_data' WHEN mae > 1.2 * base THEN 'degraded' ELSE 'stable' END AS performance_status
+  FROM sets t LEFT JOIN psi p USING (trace_set), profile, champion)
+SELECT *, CASE WHEN drift_status = 'significant' OR performance_status = 'degraded' THEN 'trigger_retraining'
+               WHEN drift_status = 'moderate' THEN 'monitor_closely'
+               WHEN drift_status = 'insufficient_data' AND performance_status = 'insufficient_data' THEN 'wait_for_data' ELSE 'no_retraining' END AS decision,
+       CASE WHEN decision = 'trigger_retraining' THEN list_filter([CASE WHEN drift_status = 'significant' THEN 'drift_significant' END,
+                 CASE WHEN performance_status = 'degraded' THEN 'performance_degraded' END], lambda r: r IS NOT NULL)
+            WHEN decision = 'monitor_closely' THEN ['drift_moderate'] ELSE [] END AS reasons
+FROM status
+"""
+
+ORACLE_SQL |= {
+    "vm_headroom": VM_HEADROOM_SQL,
+    "provider_spend_forecast": PROVIDER_SPEND_FORECAST_SQL,
+    "nightly_refit_backtest": NIGHTLY_REFIT_BACKTEST_SQL,
+    "collect_actuals": COLLECT_ACTUALS_SQL,
+    "telemetry_to_decision": TELEMETRY_TO_DECISION_SQL,
+}

@@ -203,3 +203,15 @@ def fitted_model_scoring(spark: SparkSession, folder: str, version: str = "3", o
     feats = ser.inference_features(hourly(spark, folder), KEYS).select("series_id", ser.TIME, *manifest["input_features"])
     return sc.score_features(feats, manifest, fits=fits, keys=KEYS).select(
         "series_id", ser.TIME, "forecast_for", "predicted_next_hour_cost", "registered_model", "version")
+
+
+def collect_actuals(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Find the actual cost of every prediction still awaiting one, and write those found as arriving actuals.
+
+    An actual counts as received when its hour is over, so a rerun writes the same rows and ``record_actuals`` takes each once.
+    """
+    out = out_dir or job_output(spark, "collect_actuals")
+    found = write_and_read(pl.collect_actuals(log(spark, folder), hourly(spark, folder), FEATURE), f"{out}/outcomes")
+    received = (F.col("target_hour") + F.expr("INTERVAL 1 HOUR")).alias("received_timestamp_utc")
+    write_table(found.where("outcome = 'collected'").select("prediction_id", "actual_next_hour_cost", received), f"{out}/actual_costs")
+    return found

@@ -27,13 +27,14 @@ def vm_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def vm_feature_index(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Per-VM activity features and weighted cost index, written as the VM feature table."""
-    feats = tel.vm_features(tel.vm_summary(samples(spark, folder)))
+    # The index needs the bounds over all VMs first: one row per VM is stored, so that the samples are read once.
+    feats = tel.vm_features(materialize(tel.vm_summary(samples(spark, folder))))
     return write_and_read(feats, out_dir or job_output(spark, "vm_features"))
 
 
 def vm_cost_index_summary(spark: SparkSession, folder: str) -> DataFrame:
     # One row per VM, read several times by the summary: cut its lineage once.
-    feats = materialize(tel.vm_features(tel.vm_summary(samples(spark, folder)))).withColumn("_all", F.lit(1))
+    feats = materialize(tel.vm_features(materialize(tel.vm_summary(samples(spark, folder))))).withColumn("_all", F.lit(1))
     out = ser.value_summary(feats, "vm_cost_index", ["_all"])
     return out.select("count", "min", "mean", "median", "max", "std", "near_zero_count")
 
@@ -61,3 +62,8 @@ def telemetry_hourly_signal(spark: SparkSession, folder: str, out_dir: str | Non
         "trace_set", "series_id"), ("series_id",)).withColumnRenamed("series_id", "trace_set")
     written = write_and_read(hourly, f"{out}/hourly", ["trace_set"])
     return written.select("trace_set", "time_bucket", *tel.HOURLY_MEASURES)
+
+
+def vm_headroom(spark: SparkSession, folder: str) -> DataFrame:
+    """Rightsizing report: the CPU and memory each VM needs at the 95th percentile, and what is spare."""
+    return tel.vm_headroom(samples(spark, folder))

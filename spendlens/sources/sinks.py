@@ -3,6 +3,7 @@ so the caller's action reads the files instead of recomputing the plan."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -48,6 +49,37 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
         raise
 
 
+#: Which load supplied a day's rows: ``turn`` counts the loads, ``delivery`` is what the caller calls its source.
+LOADED_DAYS = "load string, turn int, delivery int, day date"
+
+
+def load_delivery(df: DataFrame, store: str, delivery: int, day: str) -> None:
+    """Let the rows of ``df`` replace those stored for every ``day`` that it contains; null is a day of its own.
+
+    Only these days are written, each as a new version.  They count from the moment their list is appended, so a load that
+    breaks off changes nothing and readers never see half a day.  Loading the same rows again leaves the same table.
+    Run one load at a time.
+    """
+    spark, load = df.sparkSession, f"load-{uuid.uuid4().hex}"
+    path, days = f"{store}/rows/load={load}", f"{store}/days"
+    write_table(df, path, [day])
+    turn = (read_if_exists(spark, days, LOADED_DAYS).agg(F.max("turn")).first()[0] or 0) + 1
+    new = read_written(spark, path, df).select(F.lit(load).alias("load"), F.lit(turn).alias("turn"), F.lit(delivery).alias("delivery"), F.col(day).alias("day"))
+    write_table(new.distinct(), days, mode="append")
+
+
+def delivered(spark: SparkSession, store: str, like: DataFrame, day: str) -> DataFrame:
+    """The stored rows, each day's from the newest load that contained it, with the ``delivery`` they came from.
+
+    ``like`` has the stored columns.  The list of days has a row per day and load; matching it skips the folders of loads that
+    later ones replaced altogether.
+    """
+    newest = (read_if_exists(spark, f"{store}/days", LOADED_DAYS).groupBy("day")
+              .agg(F.max(F.struct("turn", "load", "delivery")).alias("n")).select("day", "n.load", "n.delivery"))
+    rows = spark.read.schema(like.withColumn("load", F.lit("")).schema).parquet(f"{store}/rows")
+    return rows.join(newest, (rows["load"] == newest["load"]) & rows[day].eqNullSafe(newest["day"])).select(*[rows[c] for c in like.columns], "delivery")
+
+
 def day_number(time_col: str) -> Column:
     """The UTC day of a time, counted from 1970; null times belong to day -1."""
     return F.coalesce(F.floor(F.unix_micros(F.col(time_col)) / F.lit(86_400_000_000)), F.lit(-1)).cast("int")

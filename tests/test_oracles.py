@@ -34,6 +34,7 @@ QUERIES = {
     "billing_report_run": billing.billing_report_run,
     "fitted_model_scoring": predictions.fitted_model_scoring,
     "nightly_monitoring": monitoring.nightly_monitoring,
+    "telemetry_to_decision": monitoring.telemetry_to_decision,
     "resource_turnover": billing.resource_turnover,
     "spend_change_drivers": billing.spend_change_drivers,
     "hourly_validation": series.hourly_validation,
@@ -55,13 +56,17 @@ QUERIES = {
     "clean_feature_values": predictions.clean_feature_values,
     "prediction_parity": predictions.prediction_parity,
     "attach_actuals": predictions.attach_actuals,
+    "collect_actuals": predictions.collect_actuals,
     "vm_summary": telemetry.vm_summary,
+    "vm_headroom": telemetry.vm_headroom,
     "vm_buckets": telemetry.vm_buckets,
     "stream_vm_buckets": streams.stream_vm_buckets,
     "forecasting_features": series.forecasting_features,
     "chronological_split": series.chronological_split,
     "split_summary": series.split_summary,
     "persistence_backtest": forecasting.persistence_backtest,
+    "nightly_refit_backtest": forecasting.nightly_refit_backtest,
+    "provider_spend_forecast": forecasting.provider_spend_forecast,
     "rolling_mean_backtest": forecasting.rolling_mean_backtest,
     "generalization_gap": forecasting.generalization_gap,
     "rolling_error": forecasting.rolling_error,
