@@ -1,7 +1,6 @@
 """Quality rules in SQL functions alone: simple counts, then a log-likelihood ratio of n-grams.
 
-The last characters of every word, which tell inflected prose from shouting, markup and noise, are
-hashed to buckets.  Two multinomials over the
+All words and all pairs of neighbouring words are hashed to buckets.  Two multinomials over the
 buckets are compared: one of documents known to be good, one of the raw corpus.  A document is kept
 if its n-grams are, on average, not much less likely in the good text than in the raw text.
 """
@@ -17,15 +16,16 @@ from spendlens.llm.common import documents, words
 
 BUCKETS = 10_000
 #: Lowest mean log ratio of a kept document.
-THRESHOLD = -0.25
-NGRAM = 3
+THRESHOLD = -0.05
 SYMBOL = r"[#*$%&|<>]"
 REST = 1 << 30  # a slice up to the end of any array
 
 
 def ngram_buckets(w: Column, buckets: int = BUCKETS) -> Column:
-    """Bucket numbers of the character n-grams that end the words of the array ``w``."""
-    return F.transform(w, lambda x: F.pmod(F.xxhash64(F.right(x, F.lit(NGRAM))), F.lit(buckets)).cast("short"))
+    """Bucket numbers of all words of the array ``w`` and of all pairs of neighbours."""
+    bucket = lambda *parts: F.pmod(F.xxhash64(*parts), F.lit(buckets)).cast("short")
+    firsts = F.slice(w, F.lit(1), F.greatest(F.size(w) - 1, F.lit(0)))
+    return F.concat(F.transform(w, lambda a: bucket(a)), F.zip_with(firsts, F.slice(w, 2, REST), lambda a, b: bucket(a, b)))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import xxhash
 
 from spendlens.llm import likelihood, quality
 from tests.llm.helpers import docs, table
@@ -66,6 +67,30 @@ def test_rules_match_plain_counts(spark):
     assert {r.log_ratio for r in likelihood.apply_rules(odd, labels.limit(0)).collect()} == {0.0}
 
 
+def plain_ngrams(text):
+    """Buckets of all words and pairs: chained hashes, as signed numbers."""
+    words = (text or "").encode().split()
+    one = [xxhash.xxh64_intdigest(w, 42) for w in words]
+    two = [xxhash.xxh64_intdigest(b, h) for h, b in zip(one, words[1:])]
+    return [(h - (h >> 63 << 64)) % likelihood.BUCKETS for h in one + two]
+
+
+def test_log_ratios_match_plain_sums(spark):
+    rows, labels = labelled(spark, random.Random(11), 90)
+    rows = rows.unionByName(docs(spark, [(500, None), (501, "one"), (502, "é 🙂 é"), (503, "k " * 5_000)]))
+    texts = {r.doc_id: r.text for r in rows.collect()}
+    trusted = {r.doc_id for r in labels.where("quality = 1").collect()}
+    raw, good = Counter(range(likelihood.BUCKETS)), Counter(range(likelihood.BUCKETS))
+    for i, text in texts.items():
+        raw.update(plain_ngrams(text))
+        good.update(plain_ngrams(text) if i in trusted else [])
+    share = good.total() / raw.total()
+    found = table(likelihood.apply_rules(rows, labels.where("quality = 1")))
+    for i, text in texts.items():
+        parts = [np.log(good[b] / raw[b] / share) for b in plain_ngrams(text)]
+        assert np.isclose(found[i].log_ratio, np.mean(parts) if parts else 0, atol=1e-9)
+
+
 def test_every_trusted_document_counts(spark):
     docs = spark.range(20_500).selectExpr("id as doc_id", "concat('w', id % 1000) as text")
     assert max(map(abs, likelihood.log_ratios(docs, docs))) < 1e-9
