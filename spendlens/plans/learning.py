@@ -48,10 +48,10 @@ def fit_candidates(spark: SparkSession, folder: str, trees: int = ml.TREES) -> D
     return metrics
 
 
-def _validation(fitted: ml.Fitted, table: DataFrame) -> DataFrame:
-    """The scored validation rows; those of a failed fit have null predictions."""
+def _scored(fitted: ml.Fitted, table: DataFrame, split: str) -> DataFrame:
+    """The scored rows of a split; those of a failed fit have null predictions."""
     scored = table.withColumn(ml.PREDICTION, F.lit(None).cast("double")) if fitted.scored is None else fitted.scored
-    return scored.filter(F.col("split") == "validation")
+    return scored.filter(F.col("split") == split)
 
 
 def _status(fitted: ml.Fitted):
@@ -67,7 +67,7 @@ def compare_feature_sets(spark: SparkSession, folder: str, trees: int = ml.TREES
     for name, feats in FEATURE_SETS.items():
         cand = ml.Candidate(f"gbt_{name}", ml.gbt(trees, rows=0.8, cols="0.8"), feats)
         fitted = ml.fit_candidate(cand, table, F.col("split") == "train")
-        v = _validation(fitted, table)
+        v = _scored(fitted, table, "validation")
         parts.append(v.groupBy("series_id").agg(
             F.avg(F.abs(F.col(TARGET) - F.col(ml.PREDICTION))).alias("validation_mae"),
             F.avg(F.abs(F.col(TARGET) - F.col(COST))).alias("persistence_mae"),
@@ -97,7 +97,7 @@ def hyperparameter_search(spark: SparkSession, folder: str, trials: int = 30, se
         cand = ml.Candidate(f"trial_{i}", ml.gbt(cfg["trees"], cfg["depth"], cfg["rate"], cfg["rows"],
                                                  f"{cfg['cols']:.3f}", 42, cfg["min_instances"], cfg["min_gain"]))
         fitted = ml.fit_candidate(cand, table, F.col("split") == "train")
-        v = _validation(fitted, table)
+        v = _scored(fitted, table, "validation")
         parts.append(v.agg(F.avg(F.abs(F.col(TARGET) - F.col(ml.PREDICTION))).alias("validation_mae"))
                      .select(F.lit(i).alias("trial"), *[F.lit(val).alias(k) for k, val in cfg.items()],
                              _status(fitted), "validation_mae"))
@@ -119,7 +119,8 @@ def select_challenger(spark: SparkSession, folder: str, trees: int = ml.TREES) -
 
 def refit_gain(spark: SparkSession, folder: str, trees: int = ml.TREES) -> DataFrame:
     """Test metrics of the sampled boosted-tree learner fitted on train only and refitted on
-    train + validation, and the percent gain of each over the other and over persistence."""
+    train + validation, and the percent gain of each over the other and over persistence.
+    The metrics of a fit that fails are null."""
     table = materialize(split_table(spark, folder))
     cand = ml.Candidate("gbt_sampled", ml.gbt(trees, rows=0.8, cols="0.8"))
     test = F.col("split") == "test"
@@ -127,7 +128,7 @@ def refit_gain(spark: SparkSession, folder: str, trees: int = ml.TREES) -> DataF
     frames = {}
     for label, rows in [("train_only", F.col("split") == "train"), ("refit", F.col("in_refit"))]:
         fitted = ml.fit_candidate(cand, table, rows)
-        frames[label] = fitted.scored.filter(test).groupBy("series_id").agg(
+        frames[label] = _scored(fitted, table, "test").groupBy("series_id").agg(
             F.avg(err).alias(f"{label}_mae"), F.sqrt(F.avg(err * err)).alias(f"{label}_rmse"))
     persistence = table.filter(test).groupBy("series_id").agg(
         F.avg(F.abs(F.col(TARGET) - F.col(COST))).alias("persistence_mae"))

@@ -282,3 +282,25 @@ def test_failed_fits_keep_their_rows(spark, monkeypatch, failing):
     for name, r in (sets | trials).items():
         assert (r.status, r.validation_mae) == (("failed", None) if fails(name) else ("ok", 0.5))
     assert sum(r.is_best for r in trials.values()) == (failing[0] != "gbt_")
+
+
+@pytest.mark.parametrize("fails", [False, True])
+def test_refit_gain_compares_both_fits(spark, monkeypatch, fails):
+    from spendlens.plans import learning as jobs
+
+    # Made-up errors on the test split: persistence 4, fitted on train alone 2, refitted 1.
+    table = spark.createDataFrame([("a", "test", False, 10.0, 6.0), ("a", "train", True, 3.0, 3.0)],
+                                  f"series_id string, split string, in_refit boolean, {ml.TARGET} double, {jobs.COST} double")
+    answers = iter([ml.Fitted("", table.withColumn(ml.PREDICTION, F.lit(8.0)), None, None),
+                    ml.Fitted("", None if fails else table.withColumn(ml.PREDICTION, F.lit(11.0)), None, "made-up failure")])
+    monkeypatch.setattr(jobs, "split_table", lambda *_: table)
+    monkeypatch.setattr(ml, "fit_candidate", lambda *_: next(answers))
+    r = jobs.refit_gain(spark, "").collect()[0]
+    assert (r.persistence_mae, r.train_only_mae, r.train_only_gain_over_persistence_pct) == (4, 2, 50)
+    assert (r.refit_mae, r.refit_gain_pct, r.refit_gain_over_persistence_pct) == ((None,) * 3 if fails else (1, 50, 75))
+
+
+def test_trees_of_a_series_grow_in_tasks_of_their_own(spark):
+    rows = spark.range(40).selectExpr("string(id % 2) as series_id", "timestamp_seconds(id * 3600) as time_bucket", "double(id) as x")
+    plan = iso.isolation_forest(rows, ["x"], trees=8)._jdf.queryExecution().executedPlan().toString()
+    assert any("hashpartitioning(series_id" in line and "tree" in line for line in plan.splitlines())
