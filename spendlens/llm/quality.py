@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.common import documents, saved
+from spendlens.operators.quantiles import exact_quantiles
 
-#: Labelled documents that a fit uses, at most: those with the smallest hashes of their ids.
-MOST_LABELLED = 20_000
 #: Documents of the other class that each document is compared with.
 RIVALS = 4
 #: A document with this score lies on the cut.
@@ -51,14 +50,27 @@ def measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("text", F.col("text").cast("binary")).mapInArrow(run, schema)
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """The rows with their ``place`` in the hash order of their class, counted from 0.
+
+    Each of 1,024 equal ranges of hashes is numbered apart and starts after the rows of those before it.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64("doc_id")).withColumn("range", F.shiftright("hash", 54))
+    earlier = Window.partitionBy("quality").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (hashed.groupBy("quality", "range").count()
+              .select("quality", "range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start")))
+    order = Window.partitionBy("quality", "range").orderBy("hash", "doc_id")
+    return (hashed.withColumn("place", F.row_number().over(order) - 1).join(F.broadcast(starts), ["quality", "range"])
+            .select("quality", "x", (F.col("start") + F.col("place")).alias("place")))
+
+
 def preference_pairs(rows: DataFrame, rivals: int = RIVALS) -> DataFrame:
     """Differences of measures between good and bad documents: label 1 if the first is the better.
 
     Either class is numbered in hash order and meets ``rivals`` neighbours of the other in that
     order, so the pairs grow with the documents, not with their product.
     """
-    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = rows.withColumn("place", F.row_number().over(order) - 1)
+    ranked = numbered(rows)
     sizes = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
     rare = min(sizes, key=sizes.get)
     least = sizes[rare]
@@ -84,15 +96,15 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(gap, -30, 30)) * (1 - CUT_SCORE) / CUT_SCORE))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> QualityModel:
-    """Fit on up to ``most`` labelled documents (doc_id, quality 0 or 1).
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all labelled documents (doc_id, quality 0 or 1).
 
     The cut is the quantile of the fitted scores at the share of bad labels.  Without documents of both classes nothing can be ranked, and every text scores 0.5.
     """
     chosen = (labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("int"))
-              .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    # At most `most` rows of two numbers, whatever the input, so they fit any executor.
-    rows = saved(measured(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")), "measures")
+              .dropDuplicates(["doc_id"]))
+    # Measured before the join, so that many labels shuffle the measures and not the texts.
+    rows = saved(measured(docs.select("doc_id", "text")).join(chosen, "doc_id"), "measures")
     classes = rows.select("quality").distinct().count()
     if classes < 2:
         return QualityModel(np.zeros(len(measures(b""))), float(np.log(CUT_SCORE / (1 - CUT_SCORE))), 1.0)
@@ -101,7 +113,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -
     score = F.aggregate(F.zip_with("x", F.array(*map(F.lit, weights.tolist())), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
     scored = rows.select("quality", score.alias("s"))
     bad, spread = scored.agg(F.avg(1 - F.col("quality")), F.stddev("s")).first()
-    cut = scored.agg(F.percentile("s", bad)).first()[0]
+    cut = exact_quantiles(scored, [], "s", [bad]).first()[0]
     return QualityModel(weights, cut, max(spread, 1e-9) / 4)
 
 

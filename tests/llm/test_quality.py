@@ -3,6 +3,8 @@ from collections import Counter
 
 import numpy as np
 import xxhash
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from spendlens.llm import likelihood, quality
 from tests.llm.helpers import docs, table
@@ -40,6 +42,24 @@ def test_no_classes_to_rank(spark):
         assert np.isclose([r.score for r in quality.quality_scores(some, model).collect()], 0.5).all()
 
 
+def test_every_labelled_document_is_learned_from(spark):
+    # Made-up texts; the bad ones come last in the order of hashes.
+    place = F.row_number().over(Window.orderBy(F.xxhash64("id")))
+    rows = spark.range(20_400).select(F.col("id").alias("doc_id"), (place <= 20_000).cast("int").alias("quality"))
+    texts = rows.withColumn("text", F.expr("if(quality = 1, concat('lorem ipsum ', doc_id), concat('LOREM %%% ', doc_id))"))
+    scores = quality.quality_scores(texts, quality.fit_quality(texts.drop("quality"), rows)).join(rows, "doc_id")
+    assert scores.where("quality = 0 and predicted = 0").count() > 350
+    assert scores.where("quality = 1 and predicted = 1").count() > 19_900
+
+
+def test_places_follow_the_hashes_of_each_class(spark):
+    rows = spark.range(5_000).selectExpr("id as doc_id", "int(id % 3 = 0) as quality", "array(double(id)) as x")
+    found = {(r.quality, r.place): r.x[0] for r in quality.numbered(rows).collect()}
+    for k in (0, 1):
+        ids = [r.doc_id for r in rows.where(F.col("quality") == k).orderBy(F.xxhash64("doc_id")).collect()]
+        assert [found[k, i] for i in range(len(ids))] == ids
+
+
 def plain_counts(text):
     words = (text or "").encode().split()
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
