@@ -1,11 +1,9 @@
 """Isolation forest (Liu, Ting and Zhou, 2008) per series, grown and applied in parallel.
 
-Each tree is grown from ``sample_size`` rows of one series chosen by a hash rank (so the
-choice is reproducible and needs no driver-side sampling), with random split features and
-split points and a depth limit of ceil(log2(sample_size)).  Trees of a series are grown in
-parallel, one pandas group per (series, tree); every tree holds at most
-2 * sample_size - 1 nodes, so the forest of a series has a fixed size bound.  Scoring
-co-groups each series' rows with its forest: s(x) = 2 ** (-E[h(x)] / c(sample_size)).
+Each tree is grown from ``sample_size`` random rows of one series, with random split features
+and split points and a depth limit of ceil(log2(sample_size)).  The trees of a series are dealt
+out in blocks.  A task grows the trees of a block together, level by level, and sends only the
+summed path lengths of the series' rows on, not the trees.  s(x) = 2 ** (-E[h(x)] / c(sample_size)).
 The top ``contamination`` share of each series' scores is flagged.
 """
 
@@ -23,6 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 EULER_GAMMA = 0.5772156649015329
+#: Trees that one task grows together.
+TREES_AT_ONCE = 100
+#: Rows that are followed through the trees together.
+ROWS_AT_ONCE = 2_000
 
 
 def average_path(n: int | np.ndarray) -> np.ndarray:
@@ -35,57 +37,48 @@ def average_path(n: int | np.ndarray) -> np.ndarray:
     return out
 
 
-def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict[str, list]:
-    """Grow one isolation tree; nodes are stored in flat arrays (feature -1 marks a leaf)."""
-    feature, threshold, left, right, size = [], [], [], [], []
-
-    def node(rows: np.ndarray, depth: int) -> int:
-        idx = len(feature)
-        feature.append(-1)
-        threshold.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        size.append(len(rows))
-        if depth >= max_depth or len(rows) <= 1:
-            return idx
-        lo, hi = x[rows].min(axis=0), x[rows].max(axis=0)
-        usable = np.flatnonzero(hi > lo)
-        if usable.size == 0:
-            return idx
-        f = int(rng.choice(usable))
-        t = float(rng.uniform(lo[f], hi[f]))
-        go_left = x[rows, f] < t
-        feature[idx], threshold[idx] = f, t
-        left[idx] = node(rows[go_left], depth + 1)
-        right[idx] = node(rows[~go_left], depth + 1)
-        return idx
-
-    node(np.arange(len(x)), 0)
-    return {"feature": feature, "threshold": threshold, "left": left, "right": right, "size": size}
-
-
-def path_lengths(x: np.ndarray, tree: dict) -> np.ndarray:
-    """h(x) for every row: edges to the leaf plus c(leaf size)."""
-    feature = np.asarray(tree["feature"])
-    threshold = np.asarray(tree["threshold"])
-    left = np.asarray(tree["left"])
-    right = np.asarray(tree["right"])
-    size = np.asarray(tree["size"])
-    at = np.zeros(len(x), dtype=int)
-    depth = np.zeros(len(x))
-    active = feature[at] >= 0
-    while active.any():
-        rows = np.flatnonzero(active)
-        f = feature[at[rows]]
-        go_left = x[rows, f] < threshold[at[rows]]
-        at[rows] = np.where(go_left, left[at[rows]], right[at[rows]])
-        depth[rows] += 1
-        active = feature[at] >= 0
-    return depth + average_path(size[at])
-
-
-TREE_SCHEMA = ("series_id string, tree int, feature array<int>, threshold array<double>, left array<int>, "
-               "right array<int>, size array<int>")
+def grow_trees(x: np.ndarray, trees: int, sample_size: int, max_depth: int, rng: np.random.Generator) -> tuple[np.ndarray, ...]:
+    """Grow isolation trees on samples of ``x``: feature, threshold, left child and path length of all nodes.
+
+    The first ``trees`` nodes are the roots.  A right child follows its left one; a leaf is its own left child.
+    """
+    m = min(sample_size, len(x))
+    rows = np.concatenate([x[rng.choice(len(x), m, replace=False, shuffle=False)] for _ in range(trees)])
+    sizes, first, levels = np.full(trees, m), 0, []
+    for depth in range(max_depth + 1):
+        nodes = np.arange(len(sizes))
+        starts = np.cumsum(sizes) - sizes
+        lo, hi = np.minimum.reduceat(rows, starts), np.maximum.reduceat(rows, starts)
+        chance = np.where(hi > lo, rng.random(lo.shape), -1.0)
+        feature = chance.argmax(axis=1)
+        inner = (chance.max(axis=1) >= 0) & (depth < max_depth)
+        lo, hi = lo[nodes, feature], hi[nodes, feature]
+        threshold = rng.uniform(lo, hi)
+        threshold = np.where(threshold > lo, threshold, hi)  # neither side is empty
+        place = np.cumsum(inner) - 1
+        left = first + np.where(inner, len(nodes) + 2 * place, nodes)
+        levels.append((feature, np.where(inner, threshold, np.inf), left, depth + average_path(sizes)))
+        first += len(nodes)
+        node = np.repeat(nodes, sizes)
+        rows, node = rows[inner[node]], node[inner[node]]
+        if not len(rows):
+            break
+        child = 2 * place[node] + (rows[np.arange(len(rows)), feature[node]] >= threshold[node])
+        rows, sizes = rows[np.argsort(child, kind="stable")], np.bincount(child)
+    return tuple(map(np.concatenate, zip(*levels)))
+
+
+def path_lengths(x: np.ndarray, forest: tuple[np.ndarray, ...], trees: int, max_depth: int) -> np.ndarray:
+    """Sum of h(x) over the trees for every row: edges to the leaf plus c(leaf size)."""
+    feature, threshold, left, length = forest
+    out = []
+    for start in range(0, len(x), ROWS_AT_ONCE):
+        part = x[start:start + ROWS_AT_ONCE]
+        row, at = np.arange(len(part))[:, None], np.tile(np.arange(trees), (len(part), 1))
+        for _ in range(max_depth):
+            at = left[at] + (part[row, feature[at]] >= threshold[at])
+        out.append(length[at].sum(axis=1))
+    return np.concatenate(out)
 
 
 def isolation_forest(df: DataFrame, features: Sequence[str], keys: Sequence[str] = ("series_id",),
@@ -102,42 +95,33 @@ def isolation_forest(df: DataFrame, features: Sequence[str], keys: Sequence[str]
     for c in cols:
         finite = finite & F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(F.col(c)) != F.lit(float("inf")))
     rows = df.filter(finite)
-    n = F.count(F.lit(1)).over(Window.partitionBy("series_id"))
-    # Oversample by a hash threshold, then keep the sample_size lowest hashes per tree.
-    per_tree = (rows.withColumn("_n", n)
-                .select("series_id", time_col, *cols, "_n", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-                .withColumn("_h", F.xxhash64("series_id", time_col, "tree", F.lit(seed)))
-                .filter((F.pmod(F.col("_h"), F.lit(1_000_003)) / F.lit(1_000_003.0))
-                        < F.least(F.lit(1.0), F.lit(3.0 * sample_size) / F.col("_n"))))
-    # The rows lie by series here, which would also do for the next steps: deal the samples out, or one task grows a series' whole forest.
-    per_tree = per_tree.repartition("series_id", "tree")
-    ranked = per_tree.withColumn("_r", F.row_number().over(Window.partitionBy("series_id", "tree").orderBy("_h")))
-    sample = ranked.filter(F.col("_r") <= sample_size).select("series_id", "tree", *cols)
+    rows = rows.select("series_id", time_col, *cols)
     max_depth = int(math.ceil(math.log2(max(sample_size, 2))))
+    blocks = F.explode(F.sequence(F.lit(0), F.lit((trees - 1) // TREES_AT_ONCE)))
+    # The rows lie by series here, which would also do for the next step: deal the blocks out, or one task grows a series' whole forest.
+    dealt = rows.withColumn("tree_block", blocks).repartition("series_id", "tree_block")
+
+    def ordered(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf.sort_values([time_col, *cols], ignore_index=True)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        sid, tree_id = pdf["series_id"].iloc[0], int(pdf["tree"].iloc[0])
-        rng = np.random.default_rng([seed, tree_id, zlib.crc32(str(sid).encode("utf-8"))])
-        t = grow_tree(pdf[cols].to_numpy(dtype="float64"), rng, max_depth)
-        return pd.DataFrame([{"series_id": sid, "tree": tree_id, **t}])
-
-    forest = sample.groupBy("series_id", "tree").applyInPandas(grow, TREE_SCHEMA)
-
-    def score(rows_pdf: pd.DataFrame, trees_pdf: pd.DataFrame) -> pd.DataFrame:
-        if rows_pdf.empty:
-            return rows_pdf.assign(anomaly_score=pd.Series(dtype="float64"), is_anomaly=pd.Series(dtype="bool"))
-        x = rows_pdf[cols].to_numpy(dtype="float64")
-        depth = np.zeros(len(x))
-        for _, t in trees_pdf.iterrows():
-            depth += path_lengths(x, t)
-        mean_depth = depth / max(len(trees_pdf), 1)
-        psi = min(sample_size, len(x))
+        sid, block = pdf["series_id"].iloc[0], int(pdf["tree_block"].iloc[0])
+        rng = np.random.default_rng([seed, block, zlib.crc32(str(sid).encode("utf-8"))])
+        x = ordered(pdf)[cols].to_numpy(dtype="float64")
+        mine = min(TREES_AT_ONCE, trees - block * TREES_AT_ONCE)
+        forest = grow_trees(x, mine, sample_size, max_depth, rng)
+        return pd.DataFrame({"series_id": [sid], "tree_block": [block], "lengths": [path_lengths(x, forest, mine, max_depth)]})
+
+    paths = dealt.groupBy("series_id", "tree_block").applyInPandas(grow, "series_id string, tree_block int, lengths array<double>")
+
+    def score(rows_pdf: pd.DataFrame, paths_pdf: pd.DataFrame) -> pd.DataFrame:
+        rows_pdf = ordered(rows_pdf)  # as the path lengths are
+        mean_depth = np.sum(paths_pdf.sort_values("tree_block")["lengths"].to_list(), axis=0) / trees
+        psi = min(sample_size, len(rows_pdf))
         s = np.power(2.0, -mean_depth / max(float(average_path(np.array([psi]))[0]), 1e-12))
         threshold = np.quantile(s, 1.0 - contamination)
         return rows_pdf.assign(anomaly_score=s, is_anomaly=s > threshold)
 
-    schema = rows.select("series_id", time_col, *cols).schema.simpleString()[len("struct<"):-1]
+    schema = rows.schema.simpleString()[len("struct<"):-1]
     out_schema = f"{schema},anomaly_score double,is_anomaly boolean"
-    scored = (rows.select("series_id", time_col, *cols).groupBy("series_id")
-              .cogroup(forest.groupBy("series_id")).applyInPandas(score, out_schema))
-    return scored
+    return rows.groupBy("series_id").cogroup(paths.groupBy("series_id")).applyInPandas(score, out_schema)

@@ -5,6 +5,7 @@ import datetime as dt
 import random
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -304,3 +305,18 @@ def test_trees_of_a_series_grow_in_tasks_of_their_own(spark):
     rows = spark.range(40).selectExpr("string(id % 2) as series_id", "timestamp_seconds(id * 3600) as time_bucket", "double(id) as x")
     plan = iso.isolation_forest(rows, ["x"], trees=8)._jdf.queryExecution().executedPlan().toString()
     assert any("hashpartitioning(series_id" in line and "tree" in line for line in plan.splitlines())
+
+
+def test_isolation_trees_grown_together_split_their_samples():
+    x = np.random.default_rng(3).normal(size=(500, 3)).round(1)
+    feature, threshold, left, length = forest = iso.grow_trees(x, 20, 64, 6, np.random.default_rng(4))
+    slow = np.zeros(len(x))
+    for r, row in enumerate(x):
+        for at in range(20):
+            while left[at] != at:
+                at = left[at] + (row[feature[at]] >= threshold[at])
+            slow[r] += length[at]
+    assert iso.path_lengths(x, forest, 20, 6) == pytest.approx(slow)
+    assert len(left) == 20 + 2 * np.isfinite(threshold).sum() and length.max() <= 6 + iso.average_path(59)
+    same = iso.grow_trees(np.ones((9, 2)), 5, 64, 6, np.random.default_rng(4))
+    assert len(same[0]) == 5 and same[3] == pytest.approx(iso.average_path(np.full(5, 9)))
