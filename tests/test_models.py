@@ -320,3 +320,17 @@ def test_isolation_trees_grown_together_split_their_samples():
     assert len(left) == 20 + 2 * np.isfinite(threshold).sum() and length.max() <= 6 + iso.average_path(59)
     same = iso.grow_trees(np.ones((9, 2)), 5, 64, 6, np.random.default_rng(4))
     assert len(same[0]) == 5 and same[3] == pytest.approx(iso.average_path(np.full(5, 9)))
+
+
+def test_contrast_covers_normal_and_flagged_hours(spark, monkeypatch):
+    from spendlens.plans import learning as jobs
+
+    monkeypatch.setattr(jobs, "hourly", lambda *_: ramp(spark, 60))
+    flagged = {r.time_bucket for r in jobs.isolation_forest_scan(spark, "").collect() if r.is_anomaly}
+    cpu = {r.time_bucket: r.cpu_mean for r in ramp(spark, 60).collect()}
+    found = {(r.group, r.feature): r for r in jobs.anomaly_contrast(spark, "").collect()}
+    assert len(found) == 14 and 0 < len(flagged) <= 3
+    for group, hours in (("anomaly", flagged), ("normal", cpu.keys() - flagged)):
+        values, r = [cpu[h] for h in hours], found[group, "cpu_mean"]
+        assert (r.rows, r.min, r.max) == (len(values), min(values), max(values))
+        assert (r["mean"], r.median) == (pytest.approx(np.mean(values)), pytest.approx(np.median(values)))
