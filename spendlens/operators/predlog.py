@@ -166,17 +166,18 @@ def attach_actuals(log: DataFrame, actuals: DataFrame) -> DataFrame:
     value) wins; an applied actual carries the prediction of the newest awaiting record
     and the absolute error.
 
-    The log is reduced to one row per id before the join, and the actuals are ranked per
+    A log without series gives null ones.  It is reduced to one row per id before the join, and the actuals are ranked per
     id; both sides are hash-partitioned on the id, so the join adds no exchange.
     """
     awaiting = F.col("status") == "awaiting_actual"
     # Newest awaiting record per id (a null time is oldest).  max_by keeps a fixed-width
     # buffer, so this stays a hash aggregation with map-side partial results.
     order = F.when(awaiting, F.coalesce(F.unix_micros("prediction_timestamp_utc"), F.lit(-(2 ** 62))))
+    series = F.col("series_id") if "series_id" in log.columns else F.lit(None).cast("string")
     per_id = log.groupBy("prediction_id").agg(
         F.bool_or(awaiting).alias("_awaiting"),
         F.max_by(_pred(), order).alias("_p"), F.max_by(F.col("prediction_timestamp_utc"), order).alias("_t"),
-        F.max_by(F.col("series_id"), order).alias("_s"))
+        F.max_by(series, order).alias("_s"))
     a = F.col("actual_next_hour_cost")
     valid = a.isNotNull() & ~F.isnan(a) & (a >= 0)
     ranked = actuals.withColumn("_valid", valid).withColumn(
