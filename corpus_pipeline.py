@@ -14,7 +14,7 @@ from spendlens.llm.common import documents, saved
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return quality.good_documents(docs, quality.fit_quality(docs, quality.training_labels(spark, folder)))
+    return quality.good_documents(docs, quality.fit_quality(docs, quality.labels(spark, folder)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

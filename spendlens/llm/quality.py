@@ -143,9 +143,13 @@ def good_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.mapInArrow(run, docs.schema)
 
 
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """The labels that may be learned from: one in five documents is held out to test the fit."""
-    return spark.read.parquet(f"{folder}/labels.parquet").where(~held_out(F.col("doc_id")))
+    """The labels to learn from where the fit is tested: one in five documents is held out."""
+    return labels(spark, folder).where(~held_out(F.col("doc_id")))
 
 
 def held_out(doc_id):

@@ -40,3 +40,12 @@ def test_stages_in_turn(spark, tmp_path):
     assert len(kept["repeated strings"][501]) < 60
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.where("not intact or n_tokens = 0").count() == 0 and result.count() >= len(kept["mix"])
+
+
+def test_quality_stage_learns_from_every_label(spark, tmp_path, monkeypatch):
+    spark.range(50).selectExpr("id AS doc_id", "int(id % 2) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    seen = []
+    monkeypatch.setattr(corpus_pipeline.quality, "fit_quality", lambda docs, labels: seen.append(labels.count()))
+    monkeypatch.setattr(corpus_pipeline.quality, "good_documents", lambda docs, model: docs)
+    corpus_pipeline.keep_good(spark, None, str(tmp_path))
+    assert seen == [50]
