@@ -24,7 +24,7 @@ EULER_GAMMA = 0.5772156649015329
 #: Trees that one task grows together.
 TREES_AT_ONCE = 100
 #: Rows that are followed through the trees together.
-ROWS_AT_ONCE = 2_000
+ROWS_AT_ONCE = 200
 
 
 def average_path(n: int | np.ndarray) -> np.ndarray:
@@ -74,10 +74,11 @@ def path_lengths(x: np.ndarray, forest: tuple[np.ndarray, ...], trees: int, max_
     out = []
     for start in range(0, len(x), ROWS_AT_ONCE):
         part = x[start:start + ROWS_AT_ONCE]
-        row, at = np.arange(len(part))[:, None], np.tile(np.arange(trees), (len(part), 1))
+        values, row = part.ravel(), np.repeat(np.arange(len(part)) * part.shape[1], trees)
+        at = np.tile(np.arange(trees), len(part))
         for _ in range(max_depth):
-            at = left[at] + (part[row, feature[at]] >= threshold[at])
-        out.append(length[at].sum(axis=1))
+            at = left.take(at) + (values.take(row + feature.take(at)) >= threshold.take(at))
+        out.append(length.take(at).reshape(-1, trees).sum(axis=1))
     return np.concatenate(out)
 
 
