@@ -10,6 +10,7 @@ encoding; reading the labels of a path back gives the bytes again.
 from __future__ import annotations
 
 import json
+import marshal
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -25,7 +26,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 FRAGMENT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 START = None, ((b"", ()),)
 #: States compiled by a task before it starts afresh.
-KEPT_STATES = 100_000
+KEPT_STATES = 400_000
 #: Fragments whose encoding a task keeps; the store starts afresh beyond it.
 KEPT = 100_000
 #: Bytes of the longest word that is read beside others, byte by byte; longer ones are read alone.
@@ -151,10 +152,11 @@ class TokenAutomaton:
 
     def state(self, state: tuple) -> int:
         """The number of a state, with what it still has to emit if the word ends there."""
-        found = self.number.get(state)
+        packed = marshal.dumps(state, 2)  # a few bytes in place of many objects; equal states pack alike
+        found = self.number.get(packed)
         if found is None:
-            found = self.number[state] = len(self.states)
-            self.states.append(state)
+            found = self.number[packed] = len(self.states)
+            self.states.append(packed)
             if found == len(self.pages):
                 self.pages, self.rest = doubled(self.pages, 0), doubled(self.rest, 0)
             self.rest[found] = self.emit(next(tokens for pending, tokens in state[1] if not pending))
@@ -162,7 +164,7 @@ class TokenAutomaton:
 
     def compile(self, at: int, byte: int) -> None:
         """Add the transition of a state by a byte on its first use."""
-        state, out = self.step(self.states[at], byte)
+        state, out = self.step(marshal.loads(self.states[at]), byte)
         to = self.state(state)
         page = self.pages[at, byte >> 4]
         if not page:
