@@ -90,7 +90,7 @@ class TokenAutomaton:
         The transitions of a state lie in pages of 16 bytes each; page 0 holds those not compiled yet.  Each names the
         state after it and what it emits, a number in ``emitted``.
         """
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
         self.states, self.number = [], {}
         self.emitted, self.emission, self.lengths = [], {}, np.zeros(0, np.int64)
         self.pages, self.rest = np.zeros((1024, 16), np.int32), np.zeros(1024, np.int32)
@@ -104,7 +104,7 @@ class TokenAutomaton:
         A merge cuts it if both of its pieces lie at the border at the merge's turn.  Of two
         equal pairs BPE merges the left one first, hence the uneven comparisons.
         """
-        known = self.arcs.get((s, t))
+        known = self.arcs.get(s << 32 | t)
         if known is None:
             known = True
             for u, made_u, used_u in self.right[s]:
@@ -112,7 +112,7 @@ class TokenAutomaton:
                     rank = self.merge_rank.get((u, v), NEVER)
                     if made_u < rank < used_u and made_v < rank <= used_v:
                         known = False
-            self.arcs[s, t] = known
+            self.arcs[s << 32 | t] = known
         return known
 
     def step(self, state: tuple, byte: int) -> tuple[tuple, tuple[int, ...]]:
@@ -158,7 +158,7 @@ class TokenAutomaton:
             found = self.number[packed] = len(self.states)
             self.states.append(packed)
             if found == len(self.pages):
-                self.pages, self.rest = doubled(self.pages, 0), doubled(self.rest, 0)
+                self.pages, self.rest = longer(self.pages, 0), longer(self.rest, 0)
             self.rest[found] = self.emit(next(tokens for pending, tokens in state[1] if not pending))
         return found
 
@@ -169,7 +169,7 @@ class TokenAutomaton:
         page = self.pages[at, byte >> 4]
         if not page:
             if self.used == len(self.to):
-                self.to, self.out = doubled(self.to, -1), doubled(self.out, 0)
+                self.to, self.out = longer(self.to, -1), longer(self.out, 0)
             page = self.pages[at, byte >> 4] = self.used
             self.used += 1
         self.to[page, byte & 15], self.out[page, byte & 15] = to, self.emit(out)
@@ -282,9 +282,9 @@ class TokenAutomaton:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
-def doubled(array: np.ndarray, fill: int) -> np.ndarray:
-    """The array with as many new rows, all holding ``fill``."""
-    return np.concatenate([array, np.full_like(array, fill)])
+def longer(array: np.ndarray, fill: int) -> np.ndarray:
+    """The array with a quarter more rows, all holding ``fill``."""
+    return np.concatenate([array, np.full_like(array[:len(array) // 4], fill)])
 
 
 _compiled: dict[int, TokenAutomaton] = {}
