@@ -14,6 +14,7 @@ import marshal
 import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from threading import Timer
 
 import numpy as np
 import regex
@@ -29,6 +30,8 @@ START = None, ((b"", ()),)
 KEPT_STATES = 400_000
 #: Fragments whose encoding a task keeps; the store starts afresh beyond it.
 KEPT = 100_000
+#: How long a Python worker keeps an automaton that no task uses.
+IDLE_SECONDS = 2.0
 #: Bytes of the longest word that is read beside others, byte by byte; longer ones are read alone.
 TOGETHER = 48
 
@@ -63,23 +66,12 @@ class TokenAutomaton:
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
         self.starts = {t[:n] for t in self.ids for n in range(1, len(t))}
         self.merge_rank: dict[tuple[int, int], int] = {}
-        parts: dict[int, tuple[int, int, int]] = {}
+        self.parts: dict[int, tuple[int, int, int]] = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
             u, v = map(spell, merge.split(" ") if isinstance(merge, str) else merge)
             pair = self.ids[u], self.ids[v]
             self.merge_rank[pair] = rank
-            parts.setdefault(self.ids[u + v], (rank, *pair))
-        # The pieces that end (begin) a token while it is built, each with the ranks of the merges
-        # that make it and use it up: the sides on which a gadget can cut arcs.
-        self.right: dict[int, list[tuple[int, int, int]]] = {}
-        self.left: dict[int, list[tuple[int, int, int]]] = {}
-        for side, at in ((self.right, 2), (self.left, 1)):
-            for token in self.ids.values():
-                pieces, used = [], NEVER
-                while token in parts:
-                    pieces.append((token, parts[token][0], used))
-                    used, token = parts[token][0], parts[token][at]
-                side[pieces[0][0] if pieces else token] = [*pieces, (token, -1, used)]
+            self.parts.setdefault(self.ids[u + v], (rank, *pair))
         self.restart()
         self.kept: dict[str, list[int]] = {}
         self.sizes: dict[str, int] = {}
@@ -98,6 +90,18 @@ class TokenAutomaton:
         self.emit(())
         self.state(START)
 
+    def border(self, token: int, side: int) -> list[tuple[int, int, int]]:
+        """The pieces that begin (side 1) or end (side 2) a token while it is built.
+
+        Each has the ranks of the merges that make it and use it up: the side on which a gadget can cut arcs.
+        """
+        pieces, used = [], NEVER
+        while token in self.parts:
+            made = self.parts[token]
+            pieces.append((token, made[0], used))
+            used, token = made[0], made[side]
+        return [*pieces, (token, -1, used)]
+
     def arc(self, s: int, t: int) -> bool:
         """Whether the automaton has an arc from s to t; looked up once, then kept.
 
@@ -106,9 +110,9 @@ class TokenAutomaton:
         """
         known = self.arcs.get(s << 32 | t)
         if known is None:
-            known = True
-            for u, made_u, used_u in self.right[s]:
-                for v, made_v, used_v in self.left[t]:
+            known, after = True, self.border(t, 1)
+            for u, made_u, used_u in self.border(s, 2):
+                for v, made_v, used_v in after:
                     rank = self.merge_rank.get((u, v), NEVER)
                     if made_u < rank < used_u and made_v < rank <= used_v:
                         known = False
@@ -288,12 +292,23 @@ def longer(array: np.ndarray, fill: int) -> np.ndarray:
 
 
 _compiled: dict[int, TokenAutomaton] = {}
+_expiry: list[Timer] = []
 
 
 def automaton(vocabulary: str) -> TokenAutomaton:
-    """The compiled automaton of a vocabulary; a Python worker compiles it once."""
+    """The compiled automaton of a vocabulary; a Python worker compiles it once for tasks that follow each other."""
+    while _expiry:
+        _expiry.pop().cancel()
     key = hash(vocabulary)
     if key not in _compiled:
         _compiled.clear()
         _compiled[key] = TokenAutomaton(vocabulary)
     return _compiled[key]
+
+
+def done() -> None:
+    """A task has ended: free the automaton's memory for other work unless the next task asks for it soon."""
+    timer = Timer(IDLE_SECONDS, _compiled.clear)
+    timer.daemon = True
+    timer.start()
+    _expiry.append(timer)

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.bpe import FRAGMENT, TokenAutomaton, automaton
+from spendlens.llm.bpe import FRAGMENT, TokenAutomaton, automaton, done
 from spendlens.llm.common import documents, slices
 
 #: Characters in one chunk of a text.
@@ -89,6 +89,7 @@ def per_text(docs: DataFrame, content: str, schema: str, rows: Callable[[TokenAu
                 gc.enable()
                 yield pa.record_batch([part["doc_id"].slice(at, len(texts)), *map(pa.array, zip(*found))], ["doc_id", *names])
                 at += len(texts)
+        done()
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {schema}")
@@ -125,6 +126,7 @@ def decoded(ids: DataFrame, content: str) -> DataFrame:
         for batch in batches:
             texts = [model.decode(i or []).decode(errors="replace") for i in batch["ids"].to_pylist()]
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": pa.array(texts, pa.string())})
+        done()
     return ids.select("doc_id", "ids").mapInArrow(run, f"doc_id {ids.schema['doc_id'].dataType.simpleString()}, text string")
 
 

@@ -1,5 +1,6 @@
 import os
 import random
+import time
 from hashlib import sha256
 
 import pytest
@@ -61,3 +62,16 @@ def test_replaced_tables_change_nothing(content, library, monkeypatch):
     assert model.encode(text) == library.encode(text, add_special_tokens=False).ids
     assert [model.encode(w) for w in text.split()] == [library.encode(w).ids for w in text.split()]
     assert len(model.states) < len(bpe.TokenAutomaton(content).states) + 200
+
+
+def test_idle_automaton_is_freed(content, monkeypatch):
+    from spendlens.llm import bpe
+    monkeypatch.setattr(bpe, "IDLE_SECONDS", 0.2)
+    model = bpe.automaton(content)
+    bpe.done()
+    assert bpe.automaton(content) is model  # the next task came in time
+    time.sleep(0.5)
+    assert bpe.automaton(content) is model  # and is still at work
+    bpe.done()
+    time.sleep(0.5)
+    assert not bpe._compiled
