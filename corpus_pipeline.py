@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm import mixing, quality, simhash, suffixes, tokens
-from spendlens.llm.common import documents, saved
+from spendlens.llm.common import documents, packed, saved
+
+#: Files that each core writes of a stage's documents before neighbouring partitions share one.
+FILES_PER_CORE = 10
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -18,7 +21,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return simhash.without_near_duplicates(docs)
+    return packed(simhash.without_near_duplicates(docs), FILES_PER_CORE)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,7 +29,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return mixing.mixed_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return packed(mixing.mixed_documents(docs), FILES_PER_CORE).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

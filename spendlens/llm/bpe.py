@@ -19,6 +19,8 @@ from threading import Timer
 import numpy as np
 import regex
 
+from spendlens.llm.common import hand_back_memory
+
 NEVER = 1 << 60
 #: How byte-level vocabularies split text before merging (the published pattern).
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -306,9 +308,15 @@ def automaton(vocabulary: str) -> TokenAutomaton:
     return _compiled[key]
 
 
+def forget() -> None:
+    """Free the compiled automaton, and the memory that encoding left unused."""
+    _compiled.clear()
+    hand_back_memory()
+
+
 def done() -> None:
     """A task has ended: free the automaton's memory for other work unless the next task asks for it soon."""
-    timer = Timer(IDLE_SECONDS, _compiled.clear)
+    timer = Timer(IDLE_SECONDS, forget)
     timer.daemon = True
     timer.start()
     _expiry.append(timer)

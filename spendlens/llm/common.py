@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ from spendlens.session import job_output
 WORD = r"[^\x20\x09-\x0D]+"
 #: The one-character separators between words, for ``split``.
 SPACE = r"[\x20\x09-\x0D]"
+#: Partitions that share a file at most.
+PACKED = 8
 
 
 def words(text: Column) -> Column:
@@ -21,6 +24,18 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
 
 
+def packed(df: DataFrame, per_core: int = 4) -> DataFrame:
+    """The rows in fewer partitions, for tables that are written after a shuffle.
+
+    Each partition becomes a file, and every file costs several calls and, on a local disk, several processes.  At most
+    ``PACKED`` neighbours share one, and each core still gets ``per_core``: more for tables with texts, whose tasks take
+    memory by their size.
+    """
+    spark = df.sparkSession
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.coalesce(max(-(-shuffled // PACKED), per_core * spark.sparkContext.defaultParallelism))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a frame that several jobs reuse to the cluster's shared folder and read it back.
 
@@ -32,6 +47,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hand_back_memory() -> None:
+    """Give the system the memory that this Python worker has freed but still holds."""
+    import pyarrow as pa
+    pa.default_memory_pool().release_unused()
+    library = ctypes.CDLL(None)
+    if hasattr(library, "malloc_trim"):  # the GNU C library keeps freed memory below live objects until it is told
+        library.malloc_trim(0)
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of the table is called that."""
     taken = {c.lower() for c in df.columns}
@@ -98,16 +122,16 @@ def components(edges: DataFrame, name: str = "components") -> DataFrame:
         return tuple(e.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    edges, before = saved(edges, name), None
+    edges, before = saved(packed(edges), name), None
     while (now := checksum(edges)) != before:
         before = now
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (both.join(smallest(both), "a").where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
         small = large.join(smallest(large), "a")
-        edges = saved(small.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
-                                                     F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-                      .select("e.a", "e.b").where("a > b").distinct(), name)
+        stars = small.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
+                                               F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
+        edges = saved(packed(stars.select("e.a", "e.b").where("a > b").distinct()), name)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.common import by_partition, components, documents, group_ids, roots_of, saved
+from spendlens.llm.common import by_partition, components, documents, group_ids, packed, roots_of, saved
 
 FAN_OUT = 8          # children of a node
 FRONTIER = 200_000   # node pairs compared at once
@@ -169,7 +169,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 3, root_rows:
     results; other columns are ignored; an empty table gives no rows.
     """
     prints = saved(fingerprints(docs, shingle), "fingerprints")
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
+    distinct = saved(packed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))), "distinct-fingerprints")
 
     def link(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
         a, b = linked(group_ids(rows["mask"], rows["pattern"]), rows["fingerprint"].view(np.uint64), most)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.bpe import FRAGMENT, TokenAutomaton, automaton, done
-from spendlens.llm.common import documents, slices
+from spendlens.llm.common import documents, hand_back_memory, slices
 
 #: Characters in one chunk of a text.
 CHUNK = 1 << 12
@@ -89,6 +89,8 @@ def per_text(docs: DataFrame, content: str, schema: str, rows: Callable[[TokenAu
                 gc.enable()
                 yield pa.record_batch([part["doc_id"].slice(at, len(texts)), *map(pa.array, zip(*found))], ["doc_id", *names])
                 at += len(texts)
+                del found
+                hand_back_memory()
         done()
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -1,6 +1,7 @@
 import random
 
 import corpus_pipeline
+from spendlens.llm.common import components
 from tests.llm.helpers import docs
 from tests.llm.test_quality import labelled
 
@@ -49,3 +50,16 @@ def test_quality_stage_learns_from_every_label(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline.quality, "good_documents", lambda docs, model: docs)
     corpus_pipeline.keep_good(spark, None, str(tmp_path))
     assert seen == [50]
+
+
+def test_shuffled_tables_take_few_files(spark):
+    """Links and made-up documents over 100 partitions: neighbours share files."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "100")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    cores = session.sparkContext.defaultParallelism
+    classes = components(session.range(1000).selectExpr("id AS a", "id + 1000 AS b"))
+    assert len(classes.inputFiles()) <= 4 * cores and classes.count() == 1000
+    rows = docs(session, [(i, f"made-up text {i} of a few words") for i in range(1000)])
+    out = corpus_pipeline.saved(dict(corpus_pipeline.STAGES)["mix"](session, rows, ""), "test")
+    assert len(out.inputFiles()) <= corpus_pipeline.FILES_PER_CORE * cores and out.count() >= 1000

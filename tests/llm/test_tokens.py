@@ -75,3 +75,17 @@ def test_idle_automaton_is_freed(content, monkeypatch):
     bpe.done()
     time.sleep(0.5)
     assert not bpe._compiled
+
+
+def test_idle_worker_hands_memory_back(content, monkeypatch):
+    from spendlens.llm import bpe
+    used = lambda: int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+    monkeypatch.setattr(bpe, "IDLE_SECONDS", 0.2)
+    bpe.automaton(content)
+    parts = [bytearray(10_000) for _ in range(20_000)]
+    last = parts[-1]  # keeps the memory below it from going back by itself
+    full = used()
+    del parts
+    bpe.done()
+    time.sleep(1)
+    assert len(last) and used() < full - 150
